@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from kassa.operators import anomalies as anomaly_ops
 from kassa.plans import anomalies, backfill, catalogue, daily, ingest, staff, studies, weekly
 from kassa.sources.tables import Tables
-from tests.conftest import assert_same_rows
+from tests.conftest import DATA_DIR, assert_same_rows, duck_over
 
 SQL_DIR = Path(ingest.__file__).parent
 
@@ -76,8 +77,19 @@ def test_every_sql_file_has_a_case():
     assert names <= set(CASES), names - set(CASES)
 
 
+DUCKS = {}
+
+
+def _duck(folder):
+    if folder not in DUCKS:
+        DUCKS[folder] = duck_over(folder)
+    return DUCKS[folder]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", AVAILABLE)
-def test_query_matches_sql(spark, duck, sf_dir, name):
-    got = CASES[name](spark, sf_dir).toPandas()
-    expected = duck.sql((SQL_DIR / f"{name}.sql").read_text()).df()
+def test_query_matches_sql(spark, name, tables):
+    folder = os.path.join(DATA_DIR, tables)
+    got = CASES[name](spark, folder).toPandas()
+    expected = _duck(folder).sql((SQL_DIR / f"{name}.sql").read_text()).df()
     assert_same_rows(got, expected)
