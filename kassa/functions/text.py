@@ -50,16 +50,17 @@ def lookup_monthly(col: Column, markers: Iterable[str] = settings.VARIANT_MARKER
     return strip_ws(remove_markers(col, markers))
 
 
+def any_of_pattern(words: Iterable[str]) -> str:
+    """A Java regex matching any of ``words`` as plain substrings (case-sensitive)."""
+    return "|".join(quote_regex(w) for w in words)
+
+
 def contains_any(col: Column, words: Iterable[str]) -> Column:
-    """True when ``col`` contains any of ``words`` (plain substrings)."""
+    """True when ``col`` contains any of ``words`` (plain substrings); one regex, one expression."""
     words = list(words)
     if not words:
         return F.lit(False)
-    out = None
-    for w in words:
-        term = col.contains(w)
-        out = term if out is None else (out | term)
-    return out
+    return col.rlike(any_of_pattern(words))
 
 
 def contains_ignore_case(col: Column, word: str) -> Column:
@@ -93,16 +94,22 @@ def excluded_monthly(
     return F.coalesce(hit, F.lit(False))
 
 
-def keyword_category(col: Column, rules=settings.KEYWORD_RULES, fallback=settings.FALLBACK_CATEGORY):
-    """(category, subcategory) columns from ordered substring rules on the lower-cased name."""
+def keyword_rule(col: Column, rules=settings.KEYWORD_RULES) -> Column:
+    """1-based index of the first rule whose words occur in the lower-cased name; len(rules)+1 if none."""
     low = F.lower(col)
-    cat = None
-    sub = None
-    for category, subcategory, words in rules:
+    idx = None
+    for i, (_, _, words) in enumerate(rules, start=1):
         cond = contains_any(low, words)
-        cat = F.when(cond, F.lit(category)) if cat is None else cat.when(cond, F.lit(category))
-        sub = F.when(cond, F.lit(subcategory)) if sub is None else sub.when(cond, F.lit(subcategory))
-    return cat.otherwise(F.lit(fallback[0])), sub.otherwise(F.lit(fallback[1]))
+        idx = F.when(cond, i) if idx is None else idx.when(cond, i)
+    return idx.otherwise(len(rules) + 1)
+
+
+def keyword_category(col: Column, rules=settings.KEYWORD_RULES, fallback=settings.FALLBACK_CATEGORY):
+    """(category, subcategory) columns from ordered substring rules on the lower-cased name."""
+    rule = keyword_rule(col, rules)
+    cats = F.array(*[F.lit(c) for c, _, _ in rules], F.lit(fallback[0]))
+    subs = F.array(*[F.lit(s) for _, s, _ in rules], F.lit(fallback[1]))
+    return F.element_at(cats, rule), F.element_at(subs, rule)
 
 
 def substrings(col: Column) -> Column:

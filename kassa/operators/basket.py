@@ -111,20 +111,26 @@ def upsell_gap(profiles: DataFrame, rates: DataFrame | None = None, q: float = 0
     ).select(F.when(F.col("_n") >= 2, F.col("_pq")).otherwise(F.col("_max")).alias("benchmark"))
     price = profiles.agg(
         F.sum(exact("food_rev")).alias("_rev"), F.sum(exact("food_qty")).alias("_qty"),
-    ).select(F.when(F.coalesce(F.col("_qty"), F.lit(0)) != 0, (F.col("_rev") / F.col("_qty")).cast("double"))
+    ).select(F.when(F.coalesce(F.col("_qty"), F.lit(0)) != 0,
+                    F.col("_rev").cast("double") / F.col("_qty").cast("double"))
              .otherwise(F.lit(default_price)).alias("price"))
     g = rates.crossJoin(bench).crossJoin(price)
     gap = F.greatest(F.lit(0.0), (F.col("benchmark") - F.col("food_pct")) / 100.0 * F.col("drink_orders") * F.col("price"))
     return g.select("store", "drink_orders", "food_pct", "benchmark", "price", gap.alias("gap"))
 
 
-def attach_trend(lines: DataFrame, dim: DataFrame, week_start, top_tier_gap: float = 500.0,
-                 network_limit: float = 1000.0) -> DataFrame:
+def weekly_profiles(lines: DataFrame, dim: DataFrame, week_start) -> tuple:
+    """Order profiles of the current and the prior week."""
     p = WeekPeriods.of(week_start)
-    cur_profiles = order_profiles(lines, dim, *p.cur)
+    return order_profiles(lines, dim, *p.cur), order_profiles(lines, dim, *p.pri)
+
+
+def attach_trend(lines: DataFrame, dim: DataFrame, week_start, top_tier_gap: float = 500.0,
+                 network_limit: float = 1000.0, profiles: tuple | None = None) -> DataFrame:
+    cur_profiles, pri_profiles = profiles or weekly_profiles(lines, dim, week_start)
     cur_rates = attach_rates(cur_profiles)
     gaps = upsell_gap(cur_profiles, cur_rates).select("store", "gap")
-    pri = attach_rates(order_profiles(lines, dim, *p.pri)).select(
+    pri = attach_rates(pri_profiles).select(
         "store", F.col("food_pct").alias("pri_food_pct"), F.col("topping_pct").alias("pri_topping_pct"))
     t = cur_rates.join(gaps, "store").join(pri, "store", "left").fillna(0.0, ["pri_food_pct", "pri_topping_pct"])
     t = t.filter(~(is_unknown("store") & (F.col("drink_orders") == 0)))
@@ -139,18 +145,17 @@ def attach_trend(lines: DataFrame, dim: DataFrame, week_start, top_tier_gap: flo
         "network_gap", (F.col("network_gap") > network_limit).alias("network_flag"))
 
 
-def addon_rate(lines: DataFrame, dim: DataFrame, week_start) -> DataFrame:
+def addon_rate(lines: DataFrame, dim: DataFrame, week_start, profiles: tuple | None = None) -> DataFrame:
     """Share of all in-store orders with both a drink and food or dessert, this week and last."""
-    p = WeekPeriods.of(week_start)
+    cur_profiles, pri_profiles = profiles or weekly_profiles(lines, dim, week_start)
 
-    def rate(date_from, date_to, suffix):
-        prof = order_profiles(lines, dim, date_from, date_to)
+    def rate(prof, suffix):
         return prof.groupBy(F.col("store_name").alias("store")).agg(
             F.count(F.lit(1)).alias(f"orders{suffix}"),
             F.count_if(F.col("has_drink") & F.col("has_food_dessert")).alias(f"addon{suffix}"))
 
-    cur = rate(*p.cur, "")
-    pri = rate(*p.pri, "_pri")
+    cur = rate(cur_profiles, "")
+    pri = rate(pri_profiles, "_pri")
     t = cur.join(pri, "store", "left")
     pri_pct = F.when(F.col("orders_pri") > 0, F.col("addon_pri") / F.col("orders_pri") * 100.0).otherwise(F.lit(0.0))
     return t.select(

@@ -75,10 +75,16 @@ def weekly_store_revenue(daily: DataFrame, p: WeekPeriods) -> DataFrame:
     )
 
 
-def store_week_matrix(lines: DataFrame, week_start) -> DataFrame:
+def window_daily(lines: DataFrame, week_start) -> DataFrame:
+    """Daily channel sales of the 35-day window; shareable by every weekly sales table."""
     p = WeekPeriods.of(week_start)
-    window_lines = lines.filter(p.in_window(F.col("date")))
-    stores = weekly_store_revenue(daily_channel_sales(window_lines), p).filter(F.col("in_weeks"))
+    return daily_channel_sales(lines.filter(p.in_window(F.col("date"))))
+
+
+def store_week_matrix(lines: DataFrame, week_start, daily: DataFrame | None = None) -> DataFrame:
+    p = WeekPeriods.of(week_start)
+    daily = window_daily(lines, week_start) if daily is None else daily
+    stores = weekly_store_revenue(daily, p).filter(F.col("in_weeks"))
     stores = stores.filter(~(is_unknown("store") & (F.col("cur") == 0) & (F.col("pri") == 0)))
     total = stores.agg(F.sum("cur").alias("_total"))
     cur, pri, base = F.col("cur"), F.col("pri"), F.col("base")
@@ -104,22 +110,27 @@ def store_callouts(matrix: DataFrame, k: int = 3) -> DataFrame:
     return grow.select(*cols).unionByName(act.select(*cols))
 
 
-def executive_snapshot(lines: DataFrame, week_start) -> DataFrame:
+def executive_snapshot(lines: DataFrame, week_start, daily: DataFrame | None = None) -> DataFrame:
     """Chain headline rows: revenue (with trend), and orders and ticket when both weeks have orders."""
     p = WeekPeriods.of(week_start)
-    window_lines = lines.filter(p.in_window(F.col("date")))
-    daily = daily_channel_sales(window_lines)
+    daily = window_daily(lines, week_start) if daily is None else daily
     d = F.col("date")
     rev = daily.agg(
         F.coalesce(F.sum(F.when(p.in_cur(d), F.col("revenue"))), F.lit(0)).cast("double").alias("cur"),
         F.coalesce(F.sum(F.when(p.in_pri(d), F.col("revenue"))), F.lit(0)).cast("double").alias("pri"),
         (F.coalesce(F.sum(F.when(p.in_base(d), F.col("revenue"))), F.lit(0)).cast("double") / 4.0).alias("base"),
     )
-    cur_stats = order_stats(window_lines, *p.cur).filter(F.col("store").isNull()).select(
-        F.col("orders").alias("cur_orders"), F.col("avg_ticket").alias("cur_ticket"))
-    pri_stats = order_stats(window_lines, *p.pri).filter(F.col("store").isNull()).select(
-        F.col("orders").alias("pri_orders"), F.col("avg_ticket").alias("pri_ticket"))
-    one = rev.crossJoin(cur_stats).crossJoin(pri_stats)
+    per_store = two_week_order_stats(lines, p)
+    chain = per_store.agg(
+        F.coalesce(F.sum("orders_cur"), F.lit(0)).cast("bigint").alias("cur_orders"),
+        F.coalesce(F.sum(exact("revenue_cur")), F.lit(0)).cast("double").alias("_cur_rev"),
+        F.coalesce(F.sum("orders_pri"), F.lit(0)).cast("bigint").alias("pri_orders"),
+        F.coalesce(F.sum(exact("revenue_pri")), F.lit(0)).cast("double").alias("_pri_rev"))
+    chain = chain.select(
+        "cur_orders", "pri_orders",
+        F.when(F.col("cur_orders") > 0, F.col("_cur_rev") / F.col("cur_orders")).otherwise(F.lit(0.0)).alias("cur_ticket"),
+        F.when(F.col("pri_orders") > 0, F.col("_pri_rev") / F.col("pri_orders")).otherwise(F.lit(0.0)).alias("pri_ticket"))
+    one = rev.crossJoin(chain)
     cur, pri, base = F.col("cur"), F.col("pri"), F.col("base")
     revenue_row = one.select(
         F.lit("revenue").alias("metric"), cur, pri, base,
@@ -167,9 +178,11 @@ def traffic_ticket_drivers(lines: DataFrame, week_start) -> DataFrame:
         traffic_driver(o, t).alias("driver"))
 
 
-def weekday_weekend_split(lines: DataFrame, week_start, weekend_from: int = 4) -> DataFrame:
+def weekday_weekend_split(lines: DataFrame, week_start, weekend_from: int = 4,
+                          daily: DataFrame | None = None) -> DataFrame:
     p = WeekPeriods.of(week_start)
-    daily = daily_channel_sales(lines.filter(p.in_two_weeks(F.col("date"))))
+    daily = daily_channel_sales(lines.filter(p.in_two_weeks(F.col("date")))) if daily is None else daily
+    daily = daily.filter(p.in_two_weeks(F.col("date")))
     d = F.col("date")
     weekend = F.weekday(d) >= weekend_from
     rev = F.col("revenue")
@@ -192,9 +205,10 @@ def weekday_weekend_split(lines: DataFrame, week_start, weekend_from: int = 4) -
         day_pattern(dg, eg).alias("pattern"))
 
 
-def channel_mix(lines: DataFrame, week_start) -> DataFrame:
+def channel_mix(lines: DataFrame, week_start, daily: DataFrame | None = None) -> DataFrame:
     p = WeekPeriods.of(week_start)
-    daily = daily_channel_sales(lines.filter(p.in_two_weeks(F.col("date"))))
+    daily = daily_channel_sales(lines.filter(p.in_two_weeks(F.col("date")))) if daily is None else daily
+    daily = daily.filter(p.in_two_weeks(F.col("date")))
     d = F.col("date")
     c = daily.groupBy("payment_type").agg(
         F.coalesce(F.sum(F.when(p.in_cur(d), F.col("revenue"))), F.lit(0)).cast("double").alias("cur"),
@@ -206,9 +220,10 @@ def channel_mix(lines: DataFrame, week_start) -> DataFrame:
         pct_change(cur, pri).alias("pct_pri"))
 
 
-def store_channel_mix(lines: DataFrame, week_start) -> DataFrame:
+def store_channel_mix(lines: DataFrame, week_start, daily: DataFrame | None = None) -> DataFrame:
     p = WeekPeriods.of(week_start)
-    daily = daily_channel_sales(lines.filter(p.in_two_weeks(F.col("date"))))
+    daily = daily_channel_sales(lines.filter(p.in_two_weeks(F.col("date")))) if daily is None else daily
+    daily = daily.filter(p.in_two_weeks(F.col("date")))
     d = F.col("date")
     cells = daily.filter(p.in_cur(d)).groupBy("store", "payment_type").agg(
         F.sum("revenue").cast("double").alias("revenue"))

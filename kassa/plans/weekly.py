@@ -126,12 +126,15 @@ def store_week_scorecard(spark: SparkSession, root: str, week_start=WEEK) -> Dat
     return _scorecard(lines, dim, week_start)
 
 
-def _scorecard(lines: DataFrame, dim: DataFrame, week_start) -> DataFrame:
+def _scorecard(lines: DataFrame, dim: DataFrame, week_start, matrix: DataFrame | None = None,
+               cur_profiles: DataFrame | None = None) -> DataFrame:
     p = WeekPeriods.of(week_start)
-    matrix = sales.store_week_matrix(lines, week_start).select("store", "cur", "pct_pri", "status")
+    matrix = sales.store_week_matrix(lines, week_start) if matrix is None else matrix
+    matrix = matrix.select("store", "cur", "pct_pri", "status")
     drivers = sales.traffic_ticket_drivers(lines, week_start).select("store", "cur_orders", "driver")
     baskets = basket.store_basket(lines, week_start).select("store", "cur_basket")
-    gaps = basket.upsell_gap(basket.order_profiles(lines, dim, *p.cur)).select("store", "food_pct", "gap")
+    cur_profiles = basket.order_profiles(lines, dim, *p.cur) if cur_profiles is None else cur_profiles
+    gaps = basket.upsell_gap(cur_profiles).select("store", "food_pct", "gap")
     return matrix.join(drivers, "store", "left").join(baskets, "store", "left").join(gaps, "store", "left").select(
         "store", "cur", "pct_pri", "status", "cur_orders", "driver", "cur_basket", "food_pct", "gap")
 
@@ -139,31 +142,35 @@ def _scorecard(lines: DataFrame, dim: DataFrame, week_start) -> DataFrame:
 def weekly_tables(spark: SparkSession, root: str, week_start=WEEK, persist: bool = True) -> dict:
     """Every table of the weekly report, keyed by name, over one read of the 35-day window."""
     t, lines, dim = _window(spark, root, week_start)
-    if persist:
-        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    keep = (lambda df: df.persist(StorageLevel.MEMORY_AND_DISK)) if persist else (lambda df: df)
+    lines = keep(lines)
     p = WeekPeriods.of(week_start)
-    enriched = catalog.enrich_weekly(lines.filter(p.in_two_weeks(F.col("date"))), dim).select(
-        *catalog.WEEKLY_ENRICHED_COLUMNS)
+    # Shared intermediates: per-day channel cells, enriched lines and order profiles are
+    # aggregates (or the two-week slice) of the window, reused by several tables.
+    daily = keep(sales.window_daily(lines, week_start))
+    enriched = keep(catalog.enrich_weekly(lines.filter(p.in_two_weeks(F.col("date"))), dim).select(
+        *catalog.WEEKLY_ENRICHED_COLUMNS))
+    profiles = tuple(keep(x) for x in basket.weekly_profiles(lines, dim, week_start))
     mix = health.product_mix_weekly(enriched, week_start)
-    matrix = sales.store_week_matrix(lines, week_start)
+    matrix = sales.store_week_matrix(lines, week_start, daily)
     rows, aliases = t.rota_rows, t.store_aliases
     return {
-        "executive_snapshot": sales.executive_snapshot(lines, week_start),
+        "executive_snapshot": sales.executive_snapshot(lines, week_start, daily),
         "store_week_matrix": matrix,
         "store_callouts": sales.store_callouts(matrix),
         "traffic_ticket_drivers": sales.traffic_ticket_drivers(lines, week_start),
-        "weekday_weekend_split": sales.weekday_weekend_split(lines, week_start),
-        "channel_mix": sales.channel_mix(lines, week_start),
-        "store_channel_mix": sales.store_channel_mix(lines, week_start),
+        "weekday_weekend_split": sales.weekday_weekend_split(lines, week_start, daily=daily),
+        "channel_mix": sales.channel_mix(lines, week_start, daily),
+        "store_channel_mix": sales.store_channel_mix(lines, week_start, daily),
         "store_basket": basket.store_basket(lines, week_start),
         "chain_basket": basket.chain_basket(lines, week_start),
-        "attach_trend": basket.attach_trend(lines, dim, week_start),
-        "addon_rate": basket.addon_rate(lines, dim, week_start),
+        "attach_trend": basket.attach_trend(lines, dim, week_start, profiles=profiles),
+        "addon_rate": basket.addon_rate(lines, dim, week_start, profiles=profiles),
         "category_mix_weekly": health.category_mix_weekly(enriched, week_start),
         "subcategory_mix_weekly": health.subcategory_mix_weekly(enriched, week_start),
         "product_mix_weekly": mix,
         "menu_signals_weekly": health.menu_signals_weekly(mix),
-        "store_week_scorecard": _scorecard(lines, dim, week_start),
+        "store_week_scorecard": _scorecard(lines, dim, week_start, matrix, profiles[0]),
         "anomaly_findings_with_staff": anomalies.anomaly_findings(lines, rows, aliases, week_start),
     }
 

@@ -23,7 +23,18 @@ def _stockout_gaps_core(spark, root):
     return anomaly_ops.stockout_gaps_raw(Tables(spark, root).txn_lines, "2026-03-23")
 
 
+def _low_sales_days_core(spark, root):
+    return anomaly_ops.low_sales_days_raw(Tables(spark, root).txn_lines, "2026-03-23")
+
+
+def _cash_ratio_alerts_core(spark, root):
+    return anomaly_ops.cash_ratio_alerts_raw(Tables(spark, root).txn_lines, "2026-03-23")
+
+
 CASES = {
+    "staff_on_duty": staff.staff_on_duty,
+    "low_sales_days_core": _low_sales_days_core,
+    "cash_ratio_alerts_core": _cash_ratio_alerts_core,
     "daily_channel_sales": daily.daily_channel_sales,
     "daily_channel_sales_dense": daily.daily_channel_sales_dense,
     "daily_product_sales": daily.daily_product_sales,
