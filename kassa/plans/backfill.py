@@ -42,11 +42,11 @@ def append_legacy_backfill(spark: SparkSession, root: str, daily_table: str, cov
     Gaps are computed from the table as it is before the append and checkpointed, so the
     append cannot feed back into them. Returns the stored table read back.
     """
-    existing = spark.read.schema(DAILY_SALES).parquet(daily_table)
+    existing = spark.read.schema(DAILY_SALES).parquet(daily_table).select(*DAILY_SALES.fieldNames())
     _, _, gaps = _parts(spark, root, existing)
     padding = backfill.online_padding(gaps, existing)
     rows = gaps.unionByName(padding).checkpoint(eager=True)
     if coverage_path is not None:
         backfill.backfill_coverage(gaps).write.parquet(coverage_path)
     append_rows(rows, daily_table)
-    return spark.read.schema(DAILY_SALES).parquet(daily_table)
+    return spark.read.schema(DAILY_SALES).parquet(daily_table).select(*DAILY_SALES.fieldNames())
