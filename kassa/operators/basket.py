@@ -65,16 +65,12 @@ def chain_basket(lines: DataFrame, week_start) -> DataFrame:
         (F.col("cur_basket") - F.col("pri_basket")).alias("diff"))
 
 
-def order_profiles(lines: DataFrame, dim: DataFrame, date_from, date_to, rules=None) -> DataFrame:
-    """One row per in-store sale order: drink, food/dessert and topping content."""
-    rules = settings.basket_rules() if rules is None else rules
-    kept = in_store_lines(lines.filter(date_range_filter(F.col("date"), date_from, date_to)), keep_returns=False)
-    kept = kept.filter(F.col("order_number").isNotNull())
+def _profiles(kept: DataFrame, dim: DataFrame, rules, keys) -> DataFrame:
     enriched = enrich_weekly(kept, dim, rules)
     cat = F.col("category")
     drink = cat == "Drink"
     food = cat.isin("Food", "Dessert")
-    return enriched.groupBy("store_name", "order_number").agg(
+    return enriched.groupBy(*keys).agg(
         F.coalesce(F.max(drink), F.lit(False)).alias("has_drink"),
         F.coalesce(F.sum(F.when(drink, exact("qty"))).cast("double"), F.lit(0.0)).alias("drink_qty"),
         F.coalesce(F.max(food), F.lit(False)).alias("has_food_dessert"),
@@ -84,6 +80,29 @@ def order_profiles(lines: DataFrame, dim: DataFrame, date_from, date_to, rules=N
     )
 
 
+def _sale_lines(lines: DataFrame, cond) -> DataFrame:
+    kept = in_store_lines(lines.filter(cond), keep_returns=False)
+    return kept.filter(F.col("order_number").isNotNull())
+
+
+def order_profiles(lines: DataFrame, dim: DataFrame, date_from, date_to, rules=None) -> DataFrame:
+    """One row per in-store sale order: drink, food/dessert and topping content."""
+    rules = settings.basket_rules() if rules is None else rules
+    kept = _sale_lines(lines, date_range_filter(F.col("date"), date_from, date_to))
+    return _profiles(kept, dim, rules, ["store_name", "order_number"])
+
+
+def weekly_profiles(lines: DataFrame, dim: DataFrame, week_start, rules=None) -> tuple:
+    """Order profiles of the current and the prior week, computed in one pass keyed by week."""
+    rules = settings.basket_rules() if rules is None else rules
+    p = WeekPeriods.of(week_start)
+    kept = _sale_lines(lines, p.in_two_weeks(F.col("date")))
+    kept = kept.withColumn("_week", F.when(p.in_cur(F.col("date")), F.lit("cur")).otherwise(F.lit("pri")))
+    both = _profiles(kept, dim, rules, ["_week", "store_name", "order_number"])
+    return (both.filter(F.col("_week") == "cur").drop("_week"),
+            both.filter(F.col("_week") == "pri").drop("_week"))
+
+
 def attach_rates(profiles: DataFrame) -> DataFrame:
     drinks = profiles.filter(F.col("has_drink"))
     s = drinks.groupBy(F.col("store_name").alias("store")).agg(
@@ -119,12 +138,6 @@ def upsell_gap(profiles: DataFrame, rates: DataFrame | None = None, q: float = 0
     return g.select("store", "drink_orders", "food_pct", "benchmark", "price", gap.alias("gap"))
 
 
-def weekly_profiles(lines: DataFrame, dim: DataFrame, week_start) -> tuple:
-    """Order profiles of the current and the prior week."""
-    p = WeekPeriods.of(week_start)
-    return order_profiles(lines, dim, *p.cur), order_profiles(lines, dim, *p.pri)
-
-
 def attach_trend(lines: DataFrame, dim: DataFrame, week_start, top_tier_gap: float = 500.0,
                  network_limit: float = 1000.0, profiles: tuple | None = None) -> DataFrame:
     cur_profiles, pri_profiles = profiles or weekly_profiles(lines, dim, week_start)
