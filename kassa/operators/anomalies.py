@@ -182,24 +182,28 @@ def gap_summary(gaps: DataFrame) -> DataFrame:
     return per_store.unionByName(overall)
 
 
-def _staffed(df: DataFrame, lines: DataFrame, rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    return attach_staff(df, unpivot_rota(rows), aliases, "store", "date")
+def _staffed(df: DataFrame, lines: DataFrame, rows: DataFrame, aliases: DataFrame, week_start) -> DataFrame:
+    """Attach staff, matched once for every trading store-day of the week (a small table)."""
+    p = WeekPeriods.of(week_start)
+    days = lines.filter(p.in_cur(F.col("date"))).select(
+        text.strip_ws(F.col("store_name")).alias("store_name"), "date")
+    return attach_staff(df, unpivot_rota(rows), aliases, "store", "date", days=days)
 
 
 def low_sales_days(lines, rows, aliases, week_start, **kw) -> DataFrame:
-    return _staffed(low_sales_days_raw(lines, week_start, **kw), lines, rows, aliases)
+    return _staffed(low_sales_days_raw(lines, week_start, **kw), lines, rows, aliases, week_start)
 
 
 def cash_ratio_alerts(lines, rows, aliases, week_start, **kw) -> DataFrame:
-    return _staffed(cash_ratio_alerts_raw(lines, week_start, **kw), lines, rows, aliases)
+    return _staffed(cash_ratio_alerts_raw(lines, week_start, **kw), lines, rows, aliases, week_start)
 
 
 def sales_gaps(lines, rows, aliases, week_start, **kw) -> DataFrame:
-    return _staffed(sales_gaps_raw(lines, week_start, **kw), lines, rows, aliases)
+    return _staffed(sales_gaps_raw(lines, week_start, **kw), lines, rows, aliases, week_start)
 
 
 def stockout_gaps(lines, rows, aliases, week_start, **kw) -> DataFrame:
-    return _staffed(stockout_gaps_raw(lines, week_start, **kw), lines, rows, aliases)
+    return _staffed(stockout_gaps_raw(lines, week_start, **kw), lines, rows, aliases, week_start)
 
 
 def anomaly_findings(lines: DataFrame, rows: DataFrame, aliases: DataFrame, week_start) -> DataFrame:
@@ -223,5 +227,5 @@ def anomaly_findings(lines: DataFrame, rows: DataFrame, aliases: DataFrame, week
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
-    return _staffed(union, lines, rows, aliases).select(
+    return _staffed(union, lines, rows, aliases, week_start).select(
         "kind", "store", "date", "gap_start", "measure", "label", "staff")

@@ -62,20 +62,21 @@ def label_matches(cands: DataFrame, labels: DataFrame) -> DataFrame:
         F.min("tier").alias("tier"))
 
 
-def attach_staff(findings: DataFrame, schedule: DataFrame, aliases: DataFrame,
-                 store_col: str = "store", date_col: str = "date") -> DataFrame:
-    """Add ``staff`` to rows keyed by a store and a date.
+def staff_for_days(days: DataFrame, schedule: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``staff`` for each distinct (store_name, date) of ``days``.
 
     ``schedule`` holds unpivoted rota rows (date, store, shift, employee, ordinal, snapshot_date,
     sheet_id, row_no). Entries are 'employee (shift)' (or just the employee when the shift is
-    blank), distinct, in rota order, joined by ', '.
+    blank), distinct, in rota order, joined by ', '. A day with no entry is 'Unscheduled'; with
+    an empty schedule every day is '—'.
     """
-    keys = findings.select(F.col(store_col).alias("store_name"), F.col(date_col).alias("date")).distinct()
+    keys = days.select("store_name", "date").distinct()
     sched = schedule.select(
         "date", _norm(F.col("store")).alias("label"), "shift", "employee", "ordinal", "snapshot_date",
         "sheet_id", "row_no")
     labels = sched.select("label").distinct()
-    matches = label_matches(store_candidates(keys.select("store_name").distinct(), aliases.select("alias", "store", "kind")), labels)
+    names = keys.select("store_name").distinct()
+    matches = label_matches(store_candidates(names, aliases.select("alias", "store", "kind")), labels)
     hits = keys.join(matches, "store_name").join(sched, ["label", "date"])
     best = Window.partitionBy("store_name", "date")
     hits = hits.withColumn("_best", F.min("tier").over(best)).filter(F.col("tier") == F.col("_best"))
@@ -90,14 +91,26 @@ def attach_staff(findings: DataFrame, schedule: DataFrame, aliases: DataFrame,
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(F.col("_rank"), F.col("entry")))),
                                  lambda x: x["entry"]), ", ").alias("_staff"))
     empty = schedule.limit(1).agg(F.count(F.lit(1)).alias("_n"))
-    out = findings.join(
-        listed.withColumnRenamed("store_name", store_col).withColumnRenamed("date", date_col),
-        [store_col, date_col], "left").crossJoin(empty)
+    out = keys.join(listed, ["store_name", "date"], "left").crossJoin(empty)
     staff = F.when(F.col("_n") == 0, F.lit(EMPTY_SCHEDULE)).otherwise(F.coalesce(F.col("_staff"), F.lit(NO_STAFF)))
-    return out.withColumn("staff", staff).drop("_staff", "_n")
+    return out.select("store_name", "date", staff.alias("staff"))
+
+
+def attach_staff(findings: DataFrame, schedule: DataFrame, aliases: DataFrame, store_col: str = "store",
+                 date_col: str = "date", days: DataFrame | None = None) -> DataFrame:
+    """Add ``staff`` to rows keyed by a store and a date.
+
+    ``days`` (store_name, date) may list a superset of the findings' keys, e.g. every store-day
+    of the week; then the findings themselves are computed only once, in the final join.
+    """
+    if days is None:
+        days = findings.select(F.col(store_col).alias("store_name"), F.col(date_col).alias("date"))
+    staff = staff_for_days(days, schedule, aliases).withColumnRenamed("store_name", store_col).withColumnRenamed(
+        "date", date_col)
+    return findings.join(staff, [store_col, date_col], "left")
 
 
 def staff_on_duty(lines: DataFrame, rows: DataFrame, aliases: DataFrame, date_from, date_to) -> DataFrame:
     """Every (store_name, date) with a line in range, with the staff on its rota."""
-    days = lines.filter(date_range_filter(F.col("date"), date_from, date_to)).select("store_name", "date").distinct()
-    return attach_staff(days, unpivot_rota(rows), aliases, "store_name", "date").select("store_name", "date", "staff")
+    days = lines.filter(date_range_filter(F.col("date"), date_from, date_to)).select("store_name", "date")
+    return staff_for_days(days, unpivot_rota(rows), aliases)
