@@ -1,10 +1,14 @@
 """Anomalies of a week: low-sales days, cash-share drops, sales gaps and stock-out gaps.
 
-Gaps are found with ``lag`` over a window partitioned by store and date, so each window task
-holds one store-day. Revenue inside a gap uses a running sum instead of a range join: collapse
-the store-day's lines to one row per timestamp, take the cumulative sum ``c``, and for two
-consecutive markers the revenue strictly between them is ``c - r - lag(c)`` of the later one.
-Sums are decimal, so the subtraction is exact.
+Gaps between consecutive sale (or marker) times are found without ordering a store-day's lines
+in one task. Lines are first aggregated, map-side, into fixed time buckets as wide as the gap
+threshold: two times in one bucket are closer than the threshold, so a gap can only run from
+the last marker of one bucket to the first marker of a later one. Windows then order at most
+one row per bucket of a store-day (24 for hour-long gaps), however busy the store. Revenue
+strictly inside a gap is the revenue after the last marker of the start bucket, plus the whole
+buckets in between (a running sum over buckets), plus the revenue before the first marker of
+the end bucket. Sums are decimal, so the result is exact; the tests check it against a range
+join.
 """
 
 from __future__ import annotations
@@ -101,35 +105,50 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
-def sales_gaps_raw(lines: DataFrame, week_start, minutes: int = DEFAULTS.gap_minutes) -> DataFrame:
-    p = WeekPeriods.of(week_start)
-    stamps = _trimmed_sales(lines.filter(p.in_cur(F.col("date")))).select("store", "date", "datetime").distinct()
-    w = Window.partitionBy("store", "date").orderBy("datetime")
-    g = stamps.withColumn("gap_start", F.lag("datetime").over(w)).filter(F.col("gap_start").isNotNull())
-    g = g.withColumn("_us", micros_between(F.col("gap_start"), F.col("datetime")))
-    g = g.filter(F.col("_us") >= minutes * MICROS_PER_MINUTE)
-    return g.select("store", "date", "gap_start", F.col("datetime").alias("gap_end"),
-                    F.floor(F.col("_us") / MICROS_PER_MINUTE).cast("bigint").alias("gap_min"))
+def _bucketed(sales: DataFrame, is_marker: Column, store: str, width_us: int) -> DataFrame:
+    day_start = F.col("date").cast("timestamp_ntz")
+    return sales.select(
+        store, "date", "datetime", exact("revenue").alias("_r"), F.coalesce(is_marker, F.lit(False)).alias("_m"),
+        F.floor(micros_between(day_start, F.col("datetime")) / F.lit(width_us)).cast("bigint").alias("_b"))
 
 
 def marker_gaps(sales: DataFrame, is_marker: Column, store: str, minutes: int) -> DataFrame:
     """Gaps of at least ``minutes`` between consecutive marker times per store-day.
 
-    ``sales`` are the lines whose revenue counts; returns store, date, gap_start, gap_end,
-    the gap in microseconds and the exact revenue strictly inside the gap.
+    ``sales`` are the lines whose revenue counts. Returns store, date, gap_start, gap_end, the gap
+    in microseconds (``_us``) and the exact revenue strictly inside the gap (``inside``).
     """
-    stamps = sales.groupBy(store, "date", "datetime").agg(
-        exact_sum("revenue").alias("_r"), F.max(is_marker).alias("_m"))
-    running = Window.partitionBy(store, "date").orderBy("datetime").rowsBetween(Window.unboundedPreceding, 0)
-    stamps = stamps.withColumn("_c", F.sum("_r").over(running))
-    marks = stamps.filter(F.col("_m"))
-    w = Window.partitionBy(store, "date").orderBy("datetime")
-    marks = marks.select(
-        store, "date", F.lag("datetime").over(w).alias("gap_start"), F.col("datetime").alias("gap_end"),
-        (F.col("_c") - F.col("_r") - F.lag("_c").over(w)).alias("inside"))
-    marks = marks.filter(F.col("gap_start").isNotNull())
-    marks = marks.withColumn("_us", micros_between(F.col("gap_start"), F.col("gap_end")))
-    return marks.filter(F.col("_us") >= minutes * MICROS_PER_MINUTE)
+    width = minutes * MICROS_PER_MINUTE
+    t = _bucketed(sales, is_marker, store, width)
+    keys = [store, "date", "_b"]
+    buckets = t.groupBy(*keys).agg(
+        F.sum("_r").alias("_tot"),
+        F.min(F.when(F.col("_m"), F.col("datetime"))).alias("_first"),
+        F.max(F.when(F.col("_m"), F.col("datetime"))).alias("_last"))
+    marks = buckets.filter(F.col("_first").isNotNull()).select(*keys, "_first", "_last")
+    zero = F.lit(0).cast("decimal(38,6)")
+    edges = t.join(marks, keys).groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(F.col("datetime") < F.col("_first"), F.col("_r"))), zero).alias("_before"),
+        F.coalesce(F.sum(F.when(F.col("datetime") > F.col("_last"), F.col("_r"))), zero).alias("_after"))
+    running = Window.partitionBy(store, "date").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    rows = buckets.withColumn("_cum", F.sum("_tot").over(running))
+    rows = rows.filter(F.col("_first").isNotNull()).join(edges, keys)
+    w = Window.partitionBy(store, "date").orderBy("_b")
+    between = F.col("_cum") - F.col("_tot") - F.lag("_cum").over(w)
+    g = rows.select(
+        store, "date", F.lag("_last").over(w).alias("gap_start"), F.col("_first").alias("gap_end"),
+        (F.lag("_after").over(w) + between + F.col("_before")).cast("decimal(38,6)").alias("inside"))
+    g = g.filter(F.col("gap_start").isNotNull())
+    g = g.withColumn("_us", micros_between(F.col("gap_start"), F.col("gap_end")))
+    return g.filter(F.col("_us") >= width)
+
+
+def sales_gaps_raw(lines: DataFrame, week_start, minutes: int = DEFAULTS.gap_minutes) -> DataFrame:
+    p = WeekPeriods.of(week_start)
+    sales = _trimmed_sales(lines.filter(p.in_cur(F.col("date"))))
+    g = marker_gaps(sales, F.lit(True), "store", minutes)
+    return g.select("store", "date", "gap_start", "gap_end",
+                    F.floor(F.col("_us") / MICROS_PER_MINUTE).cast("bigint").alias("gap_min"))
 
 
 def stockout_gaps_raw(lines: DataFrame, week_start, keyword: str = DEFAULTS.stockout_keyword,
