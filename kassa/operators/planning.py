@@ -58,8 +58,9 @@ def _long(wide: DataFrame, keys, per_standard: dict, standards=DEFAULTS.standard
     return wide.select(*keys, rows.alias("_r")).select(*keys, "_r.*")
 
 
-def batch_recommendations(demand: DataFrame, days: int = DEFAULTS.days) -> DataFrame:
-    wide = recommendations_wide(demand, days)
+def batch_recommendations(demand: DataFrame, days: int = DEFAULTS.days, wide: DataFrame | None = None) -> DataFrame:
+    """One row per group and standard; pass ``wide`` to reuse already computed recommendations."""
+    wide = recommendations_wide(demand, days) if wide is None else wide
     return _long(wide, GROUP, {"recommended": ""})
 
 

@@ -83,7 +83,7 @@ def batch_backtest(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
 def batch_plan(spark: SparkSession, root: str) -> DataFrame:
     demand = slot_demand(spark, root)
     wide = planning.recommendations_wide(demand)
-    recs = planning.batch_recommendations(demand)
+    recs = planning.batch_recommendations(demand, wide=wide)
     return planning.batch_plan(demand, recs, planning.batch_backtest(demand, wide))
 
 
@@ -91,7 +91,8 @@ def cooking_plan(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """The planning study end to end; the plan grid is written for the planning page."""
     demand = slot_demand(spark, root).checkpoint(eager=True)
     wide = planning.recommendations_wide(demand)
-    plan = planning.batch_plan(demand, planning.batch_recommendations(demand), planning.batch_backtest(demand, wide))
+    plan = planning.batch_plan(demand, planning.batch_recommendations(demand, wide=wide),
+                               planning.batch_backtest(demand, wide))
     out_dir = out_dir or new_run_folder(spark, "cooking-plan")
     plan.write.parquet(f"{out_dir}/plan")
     return spark.read.parquet(f"{out_dir}/plan")
