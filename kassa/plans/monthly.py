@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from kassa.functions.periods import MonthPeriods
@@ -59,8 +60,16 @@ def cut_candidates(spark: SparkSession, root: str, month=MONTH,
 
 
 def monthly_tables(spark: SparkSession, root: str, month=MONTH,
-                   t: MonthlySignalThresholds = MonthlySignalThresholds()) -> dict:
+                   t: MonthlySignalThresholds = MonthlySignalThresholds(), persist: bool = True) -> dict:
+    """Every table of the monthly report over one read of the two months.
+
+    With ``persist`` the two months of lines and their enrichment (name cleaning and the
+    hierarchy join, done once per line) are kept for all seven tables; the caller unpersists.
+    """
     lines, enriched = _inputs(spark, root, month)
+    if persist:
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+        enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
     perf = health.product_performance_monthly(enriched, lines, month)
     return {
         "month_summary": health.month_summary(enriched, lines, month),

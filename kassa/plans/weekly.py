@@ -140,7 +140,11 @@ def _scorecard(lines: DataFrame, dim: DataFrame, week_start, matrix: DataFrame |
 
 
 def weekly_tables(spark: SparkSession, root: str, week_start=WEEK, persist: bool = True) -> dict:
-    """Every table of the weekly report, keyed by name, over one read of the 35-day window."""
+    """Every table of the weekly report, keyed by name, over one read of the 35-day window.
+
+    With ``persist`` the window and the shared intermediates stay cached for all tables; the
+    caller unpersists them (or clears the cache) when the report is done.
+    """
     t, lines, dim = _window(spark, root, week_start)
     keep = (lambda df: df.persist(StorageLevel.MEMORY_AND_DISK)) if persist else (lambda df: df)
     lines = keep(lines)
