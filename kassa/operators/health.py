@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kassa import settings
 from kassa.functions.money import exact, pct_change, share, trunc_long
 from kassa.functions.periods import MonthPeriods, WeekPeriods
+from kassa.operators.sales import period_compare
 from kassa.settings import MonthlySignalThresholds, WeeklySignalThresholds
 
 
@@ -39,9 +40,9 @@ def _with_total_share(g: DataFrame, empty) -> DataFrame:
 
 def category_mix_weekly(enriched: DataFrame, week_start) -> DataFrame:
     p = WeekPeriods.of(week_start)
-    g = _with_total_share(_mix(weekly_mix_lines(enriched), ["category"], p.in_cur, p.in_pri), 0.0)
-    return g.select("category", "cur", "pri", "cur_qty", (F.col("cur") - F.col("pri")).alias("diff"), "share",
-                    pct_change(F.col("cur"), F.col("pri")).alias("pct_pri"))
+    g = period_compare(weekly_mix_lines(enriched), ["category"], "revenue", p.in_cur, p.in_pri, qty="qty",
+                       keep_positive=True)
+    return g.select("category", "cur", "pri", "cur_qty", "diff", "share", "pct_pri")
 
 
 def subcategory_mix_weekly(enriched: DataFrame, week_start) -> DataFrame:

@@ -20,6 +20,33 @@ def is_unknown(store) -> F.Column:
     return F.col(store).startswith(settings.UNKNOWN_PREFIX)
 
 
+def period_compare(df: DataFrame, keys, measure: str, in_cur, in_pri, qty: str | None = None,
+                   keep_positive: bool = False) -> DataFrame:
+    """The shared comparison: per key, current and prior sums of ``measure`` (0 when missing),
+    difference, share of the current total (0 when that total <= 0) and percent change against
+    the prior (null when the prior is 0). ``in_cur`` / ``in_pri`` map the date column to flags.
+
+    One conditional aggregation: the input is scanned and shuffled once.
+    """
+    d = F.col("date")
+    aggs = [
+        F.coalesce(F.sum(F.when(in_cur(d), exact(measure))), F.lit(0)).cast("double").alias("cur"),
+        F.coalesce(F.sum(F.when(in_pri(d), exact(measure))), F.lit(0)).cast("double").alias("pri"),
+        F.max(in_cur(d) | in_pri(d)).alias("_seen"),
+    ]
+    if qty is not None:
+        aggs.append(F.coalesce(F.sum(F.when(in_cur(d), exact(qty))), F.lit(0)).cast("double").alias("cur_qty"))
+    g = df.filter(in_cur(d) | in_pri(d)).groupBy(*keys).agg(*aggs).filter(F.col("_seen")).drop("_seen")
+    if keep_positive:
+        g = g.filter((F.col("cur") > 0) | (F.col("pri") > 0))
+    total = g.agg(F.sum("cur").alias("_total"))
+    cur, pri = F.col("cur"), F.col("pri")
+    extra = ["cur_qty"] if qty is not None else []
+    return g.crossJoin(total).select(
+        *keys, "cur", "pri", *extra, (cur - pri).alias("diff"), share(cur, F.col("_total")).alias("share"),
+        pct_change(cur, pri).alias("pct_pri"))
+
+
 def period_tags(lines: DataFrame, week_start) -> DataFrame:
     """Dates of the 35-day window that have lines, with their period flags and line counts."""
     p = WeekPeriods.of(week_start)
@@ -208,16 +235,7 @@ def weekday_weekend_split(lines: DataFrame, week_start, weekend_from: int = 4,
 def channel_mix(lines: DataFrame, week_start, daily: DataFrame | None = None) -> DataFrame:
     p = WeekPeriods.of(week_start)
     daily = daily_channel_sales(lines.filter(p.in_two_weeks(F.col("date")))) if daily is None else daily
-    daily = daily.filter(p.in_two_weeks(F.col("date")))
-    d = F.col("date")
-    c = daily.groupBy("payment_type").agg(
-        F.coalesce(F.sum(F.when(p.in_cur(d), F.col("revenue"))), F.lit(0)).cast("double").alias("cur"),
-        F.coalesce(F.sum(F.when(p.in_pri(d), F.col("revenue"))), F.lit(0)).cast("double").alias("pri"))
-    total = c.agg(F.sum("cur").alias("_total"))
-    cur, pri = F.col("cur"), F.col("pri")
-    return c.crossJoin(total).select(
-        "payment_type", cur, pri, (cur - pri).alias("diff"), share(cur, F.col("_total")).alias("share"),
-        pct_change(cur, pri).alias("pct_pri"))
+    return period_compare(daily, ["payment_type"], "revenue", p.in_cur, p.in_pri)
 
 
 def store_channel_mix(lines: DataFrame, week_start, daily: DataFrame | None = None) -> DataFrame:
