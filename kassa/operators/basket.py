@@ -93,7 +93,10 @@ def order_profiles(lines: DataFrame, dim: DataFrame, date_from, date_to, rules=N
 
 
 def weekly_profiles(lines: DataFrame, dim: DataFrame, week_start, rules=None) -> tuple:
-    """Order profiles of the current and the prior week, computed in one pass keyed by week."""
+    """Order profiles of the current and the prior week, computed in one pass keyed by week.
+
+    Meant to be persisted by the caller (the weekly report does), so both weeks are enriched once.
+    """
     rules = settings.basket_rules() if rules is None else rules
     p = WeekPeriods.of(week_start)
     kept = _sale_lines(lines, p.in_two_weeks(F.col("date")))
@@ -103,6 +106,13 @@ def weekly_profiles(lines: DataFrame, dim: DataFrame, week_start, rules=None) ->
             both.filter(F.col("_week") == "pri").drop("_week"))
 
 
+def _separate_weeks(lines: DataFrame, dim: DataFrame, week_start) -> tuple:
+    """Profiles of each week computed on its own lines: cheaper than the one-pass form when the
+    result is not persisted, since every reference then re-reads only its own week."""
+    p = WeekPeriods.of(week_start)
+    return order_profiles(lines, dim, *p.cur), order_profiles(lines, dim, *p.pri)
+
+
 def attach_rates(profiles: DataFrame) -> DataFrame:
     drinks = profiles.filter(F.col("has_drink"))
     s = drinks.groupBy(F.col("store_name").alias("store")).agg(
@@ -140,7 +150,7 @@ def upsell_gap(profiles: DataFrame, rates: DataFrame | None = None, q: float = 0
 
 def attach_trend(lines: DataFrame, dim: DataFrame, week_start, top_tier_gap: float = 500.0,
                  network_limit: float = 1000.0, profiles: tuple | None = None) -> DataFrame:
-    cur_profiles, pri_profiles = profiles or weekly_profiles(lines, dim, week_start)
+    cur_profiles, pri_profiles = profiles or _separate_weeks(lines, dim, week_start)
     cur_rates = attach_rates(cur_profiles)
     gaps = upsell_gap(cur_profiles, cur_rates).select("store", "gap")
     pri = attach_rates(pri_profiles).select(
@@ -160,7 +170,7 @@ def attach_trend(lines: DataFrame, dim: DataFrame, week_start, top_tier_gap: flo
 
 def addon_rate(lines: DataFrame, dim: DataFrame, week_start, profiles: tuple | None = None) -> DataFrame:
     """Share of all in-store orders with both a drink and food or dessert, this week and last."""
-    cur_profiles, pri_profiles = profiles or weekly_profiles(lines, dim, week_start)
+    cur_profiles, pri_profiles = profiles or _separate_weeks(lines, dim, week_start)
 
     def rate(prof, suffix):
         return prof.groupBy(F.col("store_name").alias("store")).agg(
