@@ -108,7 +108,7 @@ def weekly_profiles(lines: DataFrame, dim: DataFrame, week_start, rules=None) ->
 
 def _separate_weeks(lines: DataFrame, dim: DataFrame, week_start) -> tuple:
     """Profiles of each week computed on its own lines: cheaper than the one-pass form when the
-    result is not persisted, since every reference then re-reads only its own week."""
+    result is not persisted, since every use of a week then re-reads only that week."""
     p = WeekPeriods.of(week_start)
     return order_profiles(lines, dim, *p.cur), order_profiles(lines, dim, *p.pri)
 
