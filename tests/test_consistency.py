@@ -101,3 +101,14 @@ def test_month_summary_from_enriched_lines(spark, sf_dir):
     assert s.cur_items == math.trunc(cur.qty.sum())
     by = cur.dropna(subset=["product_en"]).groupby("product_en").revenue.sum()
     assert s.active == int((by > 1e-9).sum())
+
+
+def test_schedule_fallback_reads_each_sheets_latest_download(spark, sf_dir):
+    from kassa.plans import staff
+
+    rows = staff.rota_unpivot(spark, sf_dir).toPandas()
+    latest = rows.groupby("sheet_id").snapshot_date.transform("max")
+    want = rows[(rows.snapshot_date == latest)]
+    want = want[(want.date.astype(str) >= "2026-03-01") & (want.date.astype(str) <= "2026-03-29")]
+    got = staff.schedule_with_fallback(spark, sf_dir, use_snapshots=False).toPandas()
+    assert_same_rows(got, want[["date", "store", "shift", "employee"]].reset_index(drop=True))
