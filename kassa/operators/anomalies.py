@@ -21,7 +21,7 @@ from kassa.functions.money import exact, exact_sum
 from kassa.functions.periods import WeekPeriods, date_range_filter
 from kassa.settings import AnomalyThresholds
 from kassa.sources.rota import unpivot_rota
-from kassa.operators.staff import attach_staff
+from kassa.operators.staff import staff_for_days
 
 DEFAULTS = AnomalyThresholds()
 MICROS_PER_MINUTE = 60_000_000
@@ -201,12 +201,22 @@ def gap_summary(gaps: DataFrame) -> DataFrame:
     return per_store.unionByName(overall)
 
 
-def _staffed(df: DataFrame, lines: DataFrame, rows: DataFrame, aliases: DataFrame, week_start) -> DataFrame:
-    """Attach staff, matched once for every trading store-day of the week (a small table)."""
+def week_staff(lines: DataFrame, rows: DataFrame, aliases: DataFrame, week_start) -> DataFrame:
+    """Staff for every trading store-day of the week (store name trimmed): a small table that
+    every finding of the week can join."""
     p = WeekPeriods.of(week_start)
     days = lines.filter(p.in_cur(F.col("date"))).select(
         text.strip_ws(F.col("store_name")).alias("store_name"), "date")
-    return attach_staff(df, unpivot_rota(rows), aliases, "store", "date", days=days)
+    return staff_for_days(days, unpivot_rota(rows), aliases)
+
+
+def with_staff(findings: DataFrame, staff_days: DataFrame) -> DataFrame:
+    return findings.join(staff_days.withColumnRenamed("store_name", "store"), ["store", "date"], "left")
+
+
+def _staffed(df: DataFrame, lines: DataFrame, rows: DataFrame, aliases: DataFrame, week_start) -> DataFrame:
+    """Attach staff, matched once for every trading store-day of the week (a small table)."""
+    return with_staff(df, week_staff(lines, rows, aliases, week_start))
 
 
 def low_sales_days(lines, rows, aliases, week_start, **kw) -> DataFrame:
@@ -225,8 +235,10 @@ def stockout_gaps(lines, rows, aliases, week_start, **kw) -> DataFrame:
     return _staffed(stockout_gaps_raw(lines, week_start, **kw), lines, rows, aliases, week_start)
 
 
-def anomaly_findings(lines: DataFrame, rows: DataFrame, aliases: DataFrame, week_start) -> DataFrame:
-    """All findings of the week in one list; staff is matched once for the union."""
+def anomaly_findings(lines: DataFrame, rows: DataFrame, aliases: DataFrame, week_start,
+                     staff_days: DataFrame | None = None) -> DataFrame:
+    """All findings of the week in one list; staff is matched once for the union (or taken from
+    ``staff_days``, the result of ``week_staff``)."""
     none_ts = F.lit(None).cast("timestamp_ntz")
     none_s = F.lit(None).cast("string")
     parts = [
@@ -246,5 +258,6 @@ def anomaly_findings(lines: DataFrame, rows: DataFrame, aliases: DataFrame, week
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
-    return _staffed(union, lines, rows, aliases, week_start).select(
+    staff_days = week_staff(lines, rows, aliases, week_start) if staff_days is None else staff_days
+    return with_staff(union, staff_days).select(
         "kind", "store", "date", "gap_start", "measure", "label", "staff")

@@ -158,6 +158,7 @@ def weekly_tables(spark: SparkSession, root: str, week_start=WEEK, persist: bool
     mix = health.product_mix_weekly(enriched, week_start)
     matrix = sales.store_week_matrix(lines, week_start, daily)
     rows, aliases = t.rota_rows, t.store_aliases
+    staff_days = keep(anomalies.week_staff(lines, rows, aliases, week_start))
     return {
         "executive_snapshot": sales.executive_snapshot(lines, week_start, daily),
         "store_week_matrix": matrix,
@@ -175,7 +176,12 @@ def weekly_tables(spark: SparkSession, root: str, week_start=WEEK, persist: bool
         "product_mix_weekly": mix,
         "menu_signals_weekly": health.menu_signals_weekly(mix),
         "store_week_scorecard": _scorecard(lines, dim, week_start, matrix, profiles[0]),
-        "anomaly_findings_with_staff": anomalies.anomaly_findings(lines, rows, aliases, week_start),
+        "low_sales_days": anomalies.with_staff(anomalies.low_sales_days_raw(lines, week_start), staff_days),
+        "cash_baseline": anomalies.cash_baseline(lines, week_start),
+        "cash_ratio_alerts": anomalies.with_staff(anomalies.cash_ratio_alerts_raw(lines, week_start), staff_days),
+        "sales_gaps": anomalies.with_staff(anomalies.sales_gaps_raw(lines, week_start), staff_days),
+        "stockout_gaps": anomalies.with_staff(anomalies.stockout_gaps_raw(lines, week_start), staff_days),
+        "anomaly_findings_with_staff": anomalies.anomaly_findings(lines, rows, aliases, week_start, staff_days),
     }
 
 

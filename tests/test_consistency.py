@@ -20,7 +20,8 @@ def week_tables(spark, sf_dir):
                                   "weekday_weekend_split", "channel_mix", "store_channel_mix", "store_basket",
                                   "chain_basket", "attach_trend", "addon_rate", "category_mix_weekly",
                                   "subcategory_mix_weekly", "product_mix_weekly", "menu_signals_weekly",
-                                  "store_week_scorecard", "anomaly_findings_with_staff"])
+                                  "store_week_scorecard", "anomaly_findings_with_staff", "low_sales_days",
+                                  "cash_baseline", "cash_ratio_alerts", "sales_gaps", "stockout_gaps"])
 def test_report_tables_equal_the_standalone_jobs(spark, sf_dir, week_tables, name):
     standalone = getattr(weekly, name, None) or getattr(anomalies, name)
     assert_same_rows(week_tables[name], standalone(spark, sf_dir).toPandas())
