@@ -8,10 +8,11 @@ H, so some segment holds the same shingles in both documents, or the same but on
    decides how many segments to use and how many of them tolerate one difference.
 2. Each document is indexed under the subset it has in every segment; in tolerant segments also under the subset
    less each one shingle (``index_keys``).
-3. Documents under one key are candidates. A few are paired with each other. In a large group all are compared with
-   one hub only. What is left to find there are links of documents that the hub does not link, and two linked documents
-   of which one is not linked to the hub must differ from the hub in a common shingle. So the group is indexed again by
-   those differences, which also tells copies of one passage apart from copies of one document.
+3. Documents under one key are candidates. A few are paired with each other, and since two linked documents agree in
+   all segments but H, a pair that meets too seldom is dropped. In a large group all are compared with one hub only. What is
+   left to find there are links of documents that the hub does not link. Two linked documents of which one is not linked to
+   the hub must differ from the hub in a common shingle. So the group is indexed again by what sets it apart from the
+   hub, which also tells copies of one passage from copies of one document.
 4. Candidates are verified on their full sets, and links are joined into components.
 
 No link is lost, and no group is expanded into all of its pairs.
@@ -31,14 +32,14 @@ from pyspark.sql import functions as F
 
 from kassa.llm.components import connected_components
 from kassa.llm.tables import batches, rows, stored, table
-from kassa.llm.words import as_bytes, mix, shingle_set
+from kassa.llm.words import as_bytes, mix, shingle_sets
 
-FEW = 12  # members of a key that are paired with each other
+FEW = 24  # members of a key that are paired with each other
 LEVELS = 4  # after so many hubs, the groups left are paired in full
 COMMON = 0.1  # share of a text that unrelated documents also hold, for weighing candidates
 CANDIDATE = 20.0  # index rows that cost as much as one candidate
 
-_SEGMENT, _SINGLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0x94D049BB133111EB)
+_HALF, _SEGMENT, _SINGLE = np.uint64(32), np.uint64(0x9E3779B97F4A7C15), np.uint64(0x94D049BB133111EB)
 
 
 def most_different(sizes: int, percent: int) -> int:
@@ -70,118 +71,162 @@ def allocation(band: int, percent: int) -> tuple[int, int]:
     return best[1], best[2]
 
 
-def index_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The keys of one set, given as sorted distinct hashes: two linked sets have at least one in common."""
-    size, out = len(shingles), []
-    if not size:
-        return shingles
-    band, mixed = size.bit_length(), mix(shingles)
-    smaller = -(-percent * size // 100)
-    for b, differ in ((band, most_different(size + 100 * size // percent, percent)), (band - 1, most_different(2 * size, percent))):
-        if b < band and smaller >= 1 << b:
-            continue  # no partner is as small as the band below
-        count, tolerant = allocation(b, percent)
-        own = np.uint64(b * 0xBF58476D1CE4E5B9 % 2**64)  # keeps the keys of bands apart
-        segment = ((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(segment, prepend=np.uint64(2**63)))
-        lengths = np.diff(starts, append=size)
-        subsets = np.add.reduceat(mixed, starts)
+def _segment_keys(shingles: np.ndarray, band: int, count: int, tolerant: int, differ: int) -> tuple[np.ndarray, int]:
+    """Keys of a set in one band, and its weight: it agrees with a partner in (weight - H) / 2 segments at least."""
+    apart = np.uint64(band * 0xBF58476D1CE4E5B9 % 2**64)  # keeps the keys of bands apart
+    segment = ((shingles >> _HALF) * np.uint64(count)) >> _HALF
+    starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]])) if len(shingles) else np.empty(0, int)
+    mixed = mix(shingles)
+    if not len(starts):
+        return mixed, 0
+    tags = segment[starts] * _SEGMENT + apart
+    subsets = np.add.reduceat(mixed, starts) + tags
+    weight, keys = len(starts), subsets
+    if tolerant:
+        lengths = np.diff(starts, append=len(shingles))
         near = (segment[starts] < tolerant) & (lengths > 1)
-        tag = segment[starts] * _SEGMENT + own
-        out.append(subsets + tag)
-        if near.any():
-            each = np.repeat(near, lengths)
-            out.append(np.repeat(subsets + tag, lengths)[each] - mixed[each])
-        if len(starts) + near.sum() <= differ:
-            # too few segments have shingles: the first few shingles, each by itself, then find what segments miss
-            out.append(mixed[: differ + 1] * _SINGLE + own)
-    return np.unique(mix(np.concatenate(out)))
+        each = np.repeat(near, lengths)
+        keys, weight = np.concatenate([subsets, np.repeat(subsets, lengths)[each] - mixed[each]]), weight + int(near.sum())
+    return keys, weight if weight > differ else 0
 
 
-def differing_keys(hub: int, centre: np.ndarray, shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the shingles in which a set differs from its hub's, own ones first, as many as a partner may lack."""
-    own = np.setdiff1d(shingles, centre, assume_unique=True)
-    lacks = np.setdiff1d(centre, shingles, assume_unique=True)
-    size = len(shingles)
-    first = np.concatenate([own, lacks])[: most_different(size + 100 * size // percent, percent) + 1]
-    return mix(first * _SINGLE + mix(np.array([hub], np.int64).view(np.uint64))[0])
+def _single_keys(shingles: np.ndarray, band: int, differ: int) -> np.ndarray:
+    """The first few shingles by themselves. They find the partner of a set whose shingles lie in too few segments."""
+    return mix(shingles[: differ + 1]) * _SINGLE + np.uint64(band * 0xBF58476D1CE4E5B9 % 2**64)
 
 
-INDEX = pa.schema([("key", pa.int64()), ("doc", pa.int64()), ("size", pa.int32()), ("settled", pa.bool_())])
-PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("hub", pa.bool_())])
-VERDICTS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("linked", pa.bool_()), ("size", pa.int32()), ("keys", pa.list_(pa.int64()))])
+def _bands(size: int, percent: int) -> list[tuple[int, int]]:
+    """Bands in which a set of some size can meet a partner, and the most shingles in which they then differ."""
+    band = size.bit_length()
+    out = [(band, most_different(size + 100 * size // percent, percent))]
+    if -(-percent * size // 100) < 1 << (band - 1):
+        out.append((band - 1, most_different(2 * size, percent)))
+    return out
+
+
+def index_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of one set, given as sorted distinct hashes, and the weight that goes with each.
+
+    Two linked sets have at least one key in common.
+    """
+    out, weights = [shingles[:0]], [0]
+    for band, differ in _bands(len(shingles), percent) if len(shingles) else ():
+        keys, weight = _segment_keys(shingles, band, *allocation(band, percent), differ)
+        if not weight:
+            keys = np.concatenate([keys, _single_keys(shingles, band, differ)])
+        out.append(keys)
+        weights.append(weight)
+    return mix(np.concatenate(out)), np.repeat(np.array(weights, np.int32), [len(k) for k in out])
+
+
+def differing_keys(hub: int, centre: np.ndarray, shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and weights of a set by what sets it apart from its hub.
+
+    Only the shingles that the hub lacks are cut into segments, more of them, as they are fewer. If they fill too few,
+    the first differences by themselves are keys as well, those that the hub lacks before those that only it has.
+    """
+    own = shingles[~np.isin(shingles, centre, assume_unique=True)]
+    out, weights = [shingles[:0]], [0]
+    for band, differ in _bands(len(shingles), percent):
+        keys, weight = _segment_keys(own, band, -(-6 * (1 << band) // 10), 0, differ)
+        if not weight:
+            lacks = centre[~np.isin(centre, shingles, assume_unique=True)]
+            keys = np.concatenate([keys, _single_keys(np.concatenate([own, lacks]), band, differ)])
+        out.append(keys)
+        weights.append(weight)
+    return mix(np.concatenate(out) + mix(np.array([hub], np.int64).view(np.uint64))), np.repeat(np.array(weights, np.int32), [len(k) for k in out])
+
+
+# An index row with a negative weight only tells the size of a document, as does a pair of a document with itself.
+INDEX = pa.schema([("key", pa.int64()), ("doc", pa.int64()), ("size", pa.int32()), ("weight", pa.int32()), ("settled", pa.bool_())])
+PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("hub", pa.bool_()), ("times", pa.int32()), ("needed", pa.int32())])
+VERDICTS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("linked", pa.bool_()), ("size", pa.int32()), ("keys", pa.list_(pa.int64())), ("weights", pa.list_(pa.int32()))])
 
 
 def _indexed(words: int, percent: int):
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            for at in range(0, batch.num_rows, 256):
-                keys, docs, sizes = [], [], []
-                for doc, text in rows(batch.slice(at, 256)):
-                    found = shingle_set(text, words)
-                    keys.append(index_keys(found, percent))
-                    docs.append(doc)
-                    sizes.append(len(found))
-                counts = [len(k) for k in keys]
-                if sum(counts):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(docs, np.int64), counts)), pa.array(np.repeat(np.array(sizes, np.int32), counts)), pa.array(np.zeros(sum(counts), bool))], schema=INDEX)
+            for at in range(0, batch.num_rows, 128):
+                docs, texts = zip(*rows(batch.slice(at, 128)), strict=True)
+                sets = shingle_sets(texts, words)
+                keys, weights = zip(*(index_keys(found, percent) for found in sets), strict=True)
+                docs, sizes, counts = np.array(docs, np.int64), np.array([len(s) for s in sets], np.int32), [len(k) for k in keys]
+                every = [np.concatenate([*keys, mix(docs.view(np.uint64))]).view(np.int64), np.concatenate([np.repeat(docs, counts), docs]), np.concatenate([np.repeat(sizes, counts), sizes]), np.concatenate([*weights, np.full(len(docs), -1, np.int32)])]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, every), pa.array(np.zeros(len(every[0]), bool))], schema=INDEX)
     return run
 
 
 def _paired(percent: int, few: int | None):
-    """Candidates of an index sorted by key, settled and doc. Holds at most a batch and the members of one small group."""
-    def pairs(key, doc, size, settled) -> list[tuple]:
-        starts = np.flatnonzero(np.diff(key, prepend=key[0] - 1))
+    """Candidates of an index sorted by key, settled and doc. Holds at most a batch and the members of one small group.
+
+    Pairs come with how often they met and how often linked ones must have, unless they also met in a large group.
+    """
+    def pairs(key, doc, size, weight, settled) -> list[tuple]:
+        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         counts = np.diff(starts, append=len(key))
         left = np.repeat(starts + counts, counts) - np.arange(len(key)) - 1  # members after this one
         large = np.repeat(counts > few, counts) if few else np.zeros(len(key), bool)
-        unsettled = ~np.repeat(settled[starts], counts)
         out = []
         step, rest = 1, np.flatnonzero(~large & ~settled & (left > 0))
         while len(rest):
             other = rest + step
-            fits = 100 * np.minimum(size[rest], size[other]).astype(np.int64) >= percent * np.maximum(size[rest], size[other]).astype(np.int64)
-            out.append((np.minimum(doc[rest], doc[other])[fits], np.maximum(doc[rest], doc[other])[fits], False))
+            small, big = np.minimum(size[rest], size[other]).astype(np.int64), np.maximum(size[rest], size[other]).astype(np.int64)
+            needed = (np.maximum(weight[rest], weight[other]) - most_different(small + big, percent) + 1) // 2
+            fits = 100 * small >= percent * big
+            out.append((np.minimum(doc[rest], doc[other])[fits], np.maximum(doc[rest], doc[other])[fits], needed[fits]))
             step += 1
             rest = rest[left[rest] >= step]
-        hubs = np.repeat(doc[starts], counts)
-        out.append((hubs[large & unsettled], doc[large & unsettled], True))
+        around = large & ~np.repeat(settled[starts], counts)
+        out.append((np.repeat(doc[starts], counts)[around], doc[around], None))
         return out
 
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, bool)]
+        held = [np.empty(0, f.type.to_pandas_dtype()) for f in INDEX]
         hub = None  # key and first member of a large group that runs on, and whether all of it is settled
         for batch in source:
             now = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
             found = []
+            alone = now[3] < 0
+            if alone.any():
+                yield pa.RecordBatch.from_arrays([pa.array(now[1][alone]), pa.array(now[1][alone]), pa.array(np.zeros(alone.sum(), bool)), pa.array(now[2][alone]), pa.array(np.zeros(alone.sum(), np.int32))], schema=PAIRS)
+                now = [c[~alone] for c in now]
             if hub is not None and len(now[0]):
                 on = int(np.searchsorted(now[0], hub[0], "right"))
                 if not hub[2]:
-                    found.append((np.full(on, hub[1]), now[1][:on], True))
+                    found.append((np.full(on, hub[1]), now[1][:on], None))
                 now = [c[on:] for c in now]
                 if len(now[0]):
                     hub = None
             now = [np.concatenate(x) for x in zip(held, now, strict=True)]
             if len(now[0]):
                 last = int(np.searchsorted(now[0], now[0][-1], "left"))
-                if few and len(now[0]) - last > few:
-                    hub, last = (now[0][-1], now[1][last], bool(now[3][last])), len(now[0])
                 held = [c[last:] for c in now]
+                if few and len(held[0]) > few:
+                    hub = held[0][0], held[1][0], bool(held[4][0])
+                    held, last = [c[:0] for c in held], len(now[0])
                 if last:
                     found += pairs(*(c[:last] for c in now))
-            yield from _unique(found)
+            yield from _summed(found)
         if len(held[0]):
-            yield from _unique(pairs(*held))
+            yield from _summed(pairs(*held))
     return run
 
 
-def _unique(found: list[tuple]) -> Iterator[pa.RecordBatch]:
+def _summed(found: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """Distinct pairs of a few batches of them."""
     for hub in (False, True):
-        some = [x for x in found if x[2] is hub and len(x[0])]
-        if some:
-            both = np.stack([np.concatenate([x[0] for x in some]), np.concatenate([x[1] for x in some])], axis=1)
-            both = np.unique(np.ascontiguousarray(both[both[:, 0] != both[:, 1]]).view([("a", np.int64), ("b", np.int64)]).ravel())
-            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(both["a"])), pa.array(np.ascontiguousarray(both["b"])), pa.array(np.full(len(both), hub))], schema=PAIRS)
+        some = [x for x in found if (x[2] is None) is hub and len(x[0])]
+        if not some:
+            continue
+        a, b = (np.concatenate([x[k] for x in some]) for k in (0, 1))
+        needed = np.zeros(len(a), np.int32) if hub else np.concatenate([x[2] for x in some])
+        order = np.lexsort((b, a))
+        order = order[a[order] != b[order]]
+        if len(order):
+            a, b, needed = a[order], b[order], needed[order]
+            first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
+            times = np.diff(first, append=len(a)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(a[first]), pa.array(b[first]), pa.array(np.full(len(first), hub)), pa.array(times), pa.array(np.minimum.reduceat(needed, first).astype(np.int32))], schema=PAIRS)
 
 
 def _packed(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,64 +238,68 @@ def _packed(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _verified(words: int, percent: int):
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @lru_cache(32)
+        @lru_cache(64)
         def shingles(text: bytes) -> np.ndarray:
-            return shingle_set(zstandard.decompress(text).decode("utf-8", "surrogatepass"), words)
+            return shingle_sets([zstandard.decompress(text).decode("utf-8", "surrogatepass")], words)[0]
 
         def verdicts():
             for batch in source:
                 for a, b, hub, left, right in rows(batch, 64):
                     one, other = shingles(left), shingles(right)
-                    shared = len(np.intersect1d(one, other, assume_unique=True))
+                    shared = int(np.isin(one, other, assume_unique=True).sum())
                     linked = 100 * shared >= percent * (len(one) + len(other) - shared)
-                    yield a, b, linked, len(other), differing_keys(a, one, other, percent).view(np.int64) if hub else None
+                    keys, weights = differing_keys(a, one, other, percent) if hub else (None, None)
+                    yield a, b, linked, len(other), keys.view(np.int64) if hub else None, weights
         yield from batches(VERDICTS, verdicts(), 512)
     return run
 
 
-def links(documents: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
+def links(documents: DataFrame, words: int = 5, percent: int = 75) -> tuple[DataFrame, DataFrame]:
     """Linked pairs (a, b) of documents (doc_id, text) that join every document to all it can reach.
 
-    Copies and near copies in large groups are linked through a common member, not each with each. Rows with
-    a null doc_id are left out; rows that share a doc_id count as one document with several texts.
+    Copies and near copies in large groups are linked through a common member, not each with each. Also returns the size
+    of each document's set (doc, n_shingles). Rows with a null doc_id are left out; rows that share a doc_id count as one
+    document with several texts.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc"), "text").where("doc is not null and text is not null")
     texts = docs.mapInArrow(_packed, "doc long, text binary")
-    index = docs.mapInArrow(_indexed(words, percent), "key long, doc long, size int, settled boolean")
-    found = None
+    index = docs.mapInArrow(_indexed(words, percent), "key long, doc long, size int, weight int, settled boolean")
+    found = sizes = None
     for level in range(LEVELS + 1):
         grouped = index.repartition("key").sortWithinPartitions("key", "settled", "doc")
-        few = FEW if level < LEVELS else None
-        pairs = stored(grouped.mapInArrow(_paired(percent, few), "a long, b long, hub boolean").distinct(), "pairs")
+        met = grouped.mapInArrow(_paired(percent, FEW if level < LEVELS else None), "a long, b long, hub boolean, times int, needed int")
+        met = met.groupBy("a", "b", "hub").agg(F.sum("times").alias("times"), F.min("needed").alias("needed"))
+        pairs = stored(met.where("times >= needed"), "pairs")
+        if sizes is None:
+            sizes = pairs.where("a = b").select(F.col("a").alias("doc"), F.col("times").alias("n_shingles"))
         verdicts = stored(
-            pairs.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("left")), "a")
+            pairs.where("a <> b").join(texts.select(F.col("doc").alias("a"), F.col("text").alias("left")), "a")
             .join(texts.select(F.col("doc").alias("b"), F.col("text").alias("right")), "b")
             .select("a", "b", "hub", "left", "right")
-            .mapInArrow(_verified(words, percent), "a long, b long, linked boolean, size int, keys array<long>"), "verdicts")
+            .mapInArrow(_verified(words, percent), "a long, b long, linked boolean, size int, keys array<long>, weights array<int>"), "verdicts")
         linked = verdicts.where("linked").select("a", "b")
         found = linked if found is None else found.union(linked)
         around = verdicts.where("keys is not null")
         if around.where("not linked").isEmpty():
             break
-        index = around.select(F.explode("keys").alias("key"), F.col("b").alias("doc"), "size", F.col("linked").alias("settled"))
-    return found
+        index = around.select(F.explode(F.arrays_zip("keys", "weights")).alias("of"), F.col("b").alias("doc"), "size", F.col("linked").alias("settled"))
+        index = index.select("of.keys", "doc", "size", "of.weights", "settled").toDF("key", "doc", "size", "weight", "settled")
+    return found, sizes
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
-    """For each row of ``documents`` (doc_id, text): its number of distinct shingles and its component.
+    """For each row of ``documents`` (doc_id): its number of distinct shingles and its component.
 
     ``component_id`` is the smallest doc_id that links lead to, the document's own if it has none. Texts that are null
-    or hold no word have no shingles and no links; a null doc_id has a null component. Other columns are ignored.
+    or hold no word have no shingles and no links. Rows that share a doc_id get the sum of their texts' shingles, and those
+    without one get 0 and a null component. Other columns than doc_id and text are ignored.
     """
-    def counted(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64())])
-        for batch in source:
-            yield from batches(schema, ((doc, len(shingle_set(text, words))) for doc, text in rows(batch)))
-
-    parts = stored(connected_components(links(documents, words, percent)), "components")
-    counts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(counted, "doc_id long, n_shingles long")
-    return counts.join(parts, counts.doc_id == parts.id, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    found, sizes = links(documents, words, percent)
+    parts = stored(connected_components(found), "components")
+    sizes = sizes.join(parts, sizes.doc == parts.id, "left").select("doc", F.col("n_shingles").alias("size"), "component")
+    ids = documents.select(F.col("doc_id").cast("long").alias("doc_id"))
+    return ids.join(sizes, ids.doc_id == sizes.doc, "left").select(
+        "doc_id", F.coalesce("size", F.lit(0)).cast("long").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

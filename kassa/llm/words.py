@@ -28,11 +28,14 @@ def _powers(base: int, n: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE, _BLOCK), _powers(pow(_BASE, -1, 2**64), _BLOCK)
 
 
+_HALF, _MIX = np.uint64(32), np.uint64(0xD6E8FEB86659FD93)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the information of each 64-bit value over all of its bits (a bijection)."""
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return h ^ (h >> np.uint64(32))
+    h = (h ^ (h >> _HALF)) * _MIX
+    h = (h ^ (h >> _HALF)) * _MIX
+    return h ^ (h >> _HALF)
 
 
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,9 +70,10 @@ def windows(hashes: np.ndarray, n: int) -> np.ndarray:
     count = len(hashes) - n + 1
     if count <= 0:
         return np.empty(0, np.uint64)
-    out = np.zeros(count, np.uint64)
-    for k in range(n):
-        out = out * np.uint64(0xC2B2AE3D27D4EB4F) + hashes[k : k + count]
+    out = hashes[:count].copy()
+    for k in range(1, n):
+        out *= np.uint64(0xC2B2AE3D27D4EB4F)
+        out += hashes[k : k + count]
     return mix(out)
 
 
@@ -77,11 +81,22 @@ def as_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
-def shingle_set(text: str | None, size: int = 5) -> np.ndarray:
-    """Sorted distinct hashes of a text's runs of ``size`` words, A-Z lower-cased.
+def shingle_sets(texts: list[str | None], size: int = 5) -> list[np.ndarray]:
+    """For each text the sorted distinct hashes of its runs of ``size`` words, A-Z lower-cased.
 
     A text of fewer words is one shingle; a null text or one without words has none.
     """
-    data = LOWER[as_bytes(text)]
-    hashes = span_hashes(data, *word_bounds(data))
-    return np.unique(windows(hashes, min(size, len(hashes)))) if len(hashes) else hashes
+    parts = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
+    data = LOWER[np.frombuffer(b" ".join(parts), np.uint8)]
+    starts, ends = word_bounds(data)
+    hashes = span_hashes(data, starts, ends)
+    every = windows(hashes, size)
+    edges = np.searchsorted(starts, np.cumsum([0, *(len(part) + 1 for part in parts)])).tolist()
+    out = []
+    for a, b in zip(edges, edges[1:]):
+        if b - a >= size:
+            found = np.sort(every[a : b - size + 1])
+            out.append(found[np.concatenate([[True], found[1:] != found[:-1]])])
+        else:
+            out.append(windows(hashes[a:b], b - a) if b > a else hashes[:0])
+    return out

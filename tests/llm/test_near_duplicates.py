@@ -79,14 +79,14 @@ def test_every_linked_pair_shares_a_key():
         other = np.unique(np.concatenate([one[keep], add]))
         both = len(np.intersect1d(one, other))
         if both and 100 * both >= 75 * (len(one) + len(other) - both):
-            assert len(np.intersect1d(nd.index_keys(one, 75), nd.index_keys(other, 75)))
+            assert len(np.intersect1d(nd.index_keys(one, 75)[0], nd.index_keys(other, 75)[0]))
 
 
 def test_odd_rows(spark):
     assert found(spark, []) == set()
-    assert found(spark, [(1, "a b"), (1, "a b"), (2, "a b")]) == {(1, 1, 1), (2, 1, 1)}
+    assert found(spark, [(1, "a b"), (1, "a b"), (2, "a b")]) == {(1, 2, 1), (2, 1, 1)}
     docs = spark.createDataFrame([(None, "a b", 1), (3, "a b", 2)], "doc_id long, text string, component long")
-    assert {tuple(r) for r in nd.near_duplicates(docs).collect()} == {(None, 1, None), (3, 1, 3)}
+    assert {tuple(r) for r in nd.near_duplicates(docs).collect()} == {(None, 0, None), (3, 1, 3)}
 
 
 def test_components_of_a_long_chain(spark):
