@@ -9,9 +9,9 @@ H, so some segment holds the same shingles in both documents, or the same but on
 2. Each document is indexed under the subset it has in every segment; in tolerant segments also under the subset
    less each one shingle (``index_keys``).
 3. Documents under one key are candidates. A few are paired with each other, and since two linked documents agree in
-   all segments but H, a pair that meets too seldom is dropped. In a large group all are compared with one hub only. What is
-   left to find there are links of documents that the hub does not link. Two linked documents of which one is not linked to
-   the hub must differ from the hub in a common shingle. So the group is indexed again by what sets it apart from the
+   all segments but H, a pair that meets too seldom is dropped. In a large group documents are compared with one hub only. What is
+   left to find there are links of documents outside the hub's component. Two linked documents of which one is not linked
+   to the hub must differ from the hub in a common shingle. So the group is indexed again by what sets it apart from the
    hub, which also tells copies of one passage from copies of one document.
 4. Candidates are verified on their full sets, and links are joined into components.
 
@@ -36,6 +36,7 @@ from kassa.llm.words import as_bytes, mix, shingle_sets
 
 FEW = 24  # members of a key that are paired with each other
 LEVELS = 4  # after so many hubs, the groups left are paired in full
+AGREE = 0.1  # segments, as a share of its size, in which a document agrees with any partner at least
 COMMON = 0.1  # share of a text that unrelated documents also hold, for weighing candidates
 CANDIDATE = 20.0  # index rows that cost as much as one candidate
 
@@ -55,7 +56,7 @@ def allocation(band: int, percent: int) -> tuple[int, int]:
     rows and expected false candidates. Shingles fall into segments at random, so a segment's count is Poisson.
     """
     top = 1 << band
-    needed = most_different(top + 100 * top // percent, percent) + 1
+    needed = most_different(top + 100 * top // percent, percent) + 1 + AGREE * top
     best = None
     for share in (0.0, 0.25, 0.5, 1.0):
         def weight(count: int) -> float:
@@ -72,7 +73,7 @@ def allocation(band: int, percent: int) -> tuple[int, int]:
 
 
 def _segment_keys(shingles: np.ndarray, band: int, count: int, tolerant: int, differ: int) -> tuple[np.ndarray, int]:
-    """Keys of a set in one band, and its weight: it agrees with a partner in (weight - H) / 2 segments at least."""
+    """Keys of a set in one band, and its weight: it agrees with a partner in (weight - H) segments at least."""
     apart = np.uint64(band * 0xBF58476D1CE4E5B9 % 2**64)  # keeps the keys of bands apart
     segment = ((shingles >> _HALF) * np.uint64(count)) >> _HALF
     starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]])) if len(shingles) else np.empty(0, int)
@@ -81,13 +82,13 @@ def _segment_keys(shingles: np.ndarray, band: int, count: int, tolerant: int, di
         return mixed, 0
     tags = segment[starts] * _SEGMENT + apart
     subsets = np.add.reduceat(mixed, starts) + tags
-    weight, keys = len(starts), subsets
+    covered, keys = len(starts), subsets
     if tolerant:
         lengths = np.diff(starts, append=len(shingles))
         near = (segment[starts] < tolerant) & (lengths > 1)
         each = np.repeat(near, lengths)
-        keys, weight = np.concatenate([subsets, np.repeat(subsets, lengths)[each] - mixed[each]]), weight + int(near.sum())
-    return keys, weight if weight > differ else 0
+        keys, covered = np.concatenate([subsets, np.repeat(subsets, lengths)[each] - mixed[each]]), covered + int(near.sum())
+    return keys, len(starts) if covered > differ else 0
 
 
 def _single_keys(shingles: np.ndarray, band: int, differ: int) -> np.ndarray:
@@ -159,8 +160,13 @@ def _indexed(words: int, percent: int):
 def _paired(percent: int, few: int | None):
     """Candidates of an index sorted by key, settled and doc. Holds at most a batch and the members of one small group.
 
-    Pairs come with how often they met and how often linked ones must have, unless they also met in a large group.
+    Pairs come with how often they met, and how often a document meets any partner at least (in pairs with a hub) or
+    how often these two must meet if they are linked.
     """
+    def least(size, weight):
+        sizes = size.astype(np.int64)
+        return weight - most_different(sizes + 100 * sizes // percent, percent)
+
     def pairs(key, doc, size, weight, settled) -> list[tuple]:
         starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         counts = np.diff(starts, append=len(key))
@@ -171,13 +177,13 @@ def _paired(percent: int, few: int | None):
         while len(rest):
             other = rest + step
             small, big = np.minimum(size[rest], size[other]).astype(np.int64), np.maximum(size[rest], size[other]).astype(np.int64)
-            needed = (np.maximum(weight[rest], weight[other]) - most_different(small + big, percent) + 1) // 2
+            needed = np.maximum(weight[rest], weight[other]) - most_different(small + big, percent)
             fits = 100 * small >= percent * big
-            out.append((np.minimum(doc[rest], doc[other])[fits], np.maximum(doc[rest], doc[other])[fits], needed[fits]))
+            out.append((np.minimum(doc[rest], doc[other])[fits], np.maximum(doc[rest], doc[other])[fits], needed[fits], False))
             step += 1
             rest = rest[left[rest] >= step]
         around = large & ~np.repeat(settled[starts], counts)
-        out.append((np.repeat(doc[starts], counts)[around], doc[around], None))
+        out.append((np.repeat(doc[starts], counts)[around], doc[around], least(size[around], weight[around]), True))
         return out
 
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +199,7 @@ def _paired(percent: int, few: int | None):
             if hub is not None and len(now[0]):
                 on = int(np.searchsorted(now[0], hub[0], "right"))
                 if not hub[2]:
-                    found.append((np.full(on, hub[1]), now[1][:on], None))
+                    found.append((np.full(on, hub[1]), now[1][:on], least(now[2][:on], now[3][:on]), True))
                 now = [c[on:] for c in now]
                 if len(now[0]):
                     hub = None
@@ -215,11 +221,10 @@ def _paired(percent: int, few: int | None):
 def _summed(found: list[tuple]) -> Iterator[pa.RecordBatch]:
     """Distinct pairs of a few batches of them."""
     for hub in (False, True):
-        some = [x for x in found if (x[2] is None) is hub and len(x[0])]
+        some = [x for x in found if x[3] is hub and len(x[0])]
         if not some:
             continue
-        a, b = (np.concatenate([x[k] for x in some]) for k in (0, 1))
-        needed = np.zeros(len(a), np.int32) if hub else np.concatenate([x[2] for x in some])
+        a, b, needed = (np.concatenate([x[k] for x in some]) for k in (0, 1, 2))
         order = np.lexsort((b, a))
         order = order[a[order] != b[order]]
         if len(order):
@@ -254,22 +259,34 @@ def _verified(words: int, percent: int):
     return run
 
 
-def links(documents: DataFrame, words: int = 5, percent: int = 75) -> tuple[DataFrame, DataFrame]:
-    """Linked pairs (a, b) of documents (doc_id, text) that join every document to all it can reach.
+def worth_verifying(met: DataFrame) -> DataFrame:
+    """The candidates (a, b, hub, times, needed) that may be linked, or lead to links.
+
+    A document with fewer keys in large groups than it has in common with any partner meets all its partners in small groups,
+    so it needs no hub. That goes for documents that merely quote a common passage. Pairs in small groups must have met as
+    often as linked ones do, less the times that they may have met in large groups unseen.
+    """
+    often = met.where("hub").groupBy("b").agg(F.sum("times").alias("times"), F.min("needed").alias("needed")).select("b", "times", F.expr("times >= needed").alias("central"))
+    of_a, of_b = (often.select(F.col("b").alias(end), F.col("times").alias(f"{end}_times"), F.col("central").alias(f"{end}_central")) for end in ("a", "b"))
+    unseen = F.expr("if(a_central and b_central, 0, least(coalesce(a_times, 0), coalesce(b_times, 0)))")
+    return met.join(of_a, "a", "left").join(of_b, "b", "left").where(
+        F.when(F.col("hub"), F.col("b_central")).otherwise((F.col("a") == F.col("b")) | (F.col("times") >= F.col("needed") - unseen))).select("a", "b", "hub", "times")
+
+
+def linked_components(documents: DataFrame, words: int = 5, percent: int = 75) -> tuple[DataFrame, DataFrame]:
+    """Components (id, component) of the documents (doc_id, text) that have links, and the size of each one's set.
 
-    Copies and near copies in large groups are linked through a common member, not each with each. Also returns the size
-    of each document's set (doc, n_shingles). Rows with a null doc_id are left out; rows that share a doc_id count as one
-    document with several texts.
+    Rows with a null doc_id are left out; rows that share a doc_id count as one document with several texts.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc"), "text").where("doc is not null and text is not null")
     texts = docs.mapInArrow(_packed, "doc long, text binary")
     index = docs.mapInArrow(_indexed(words, percent), "key long, doc long, size int, weight int, settled boolean")
-    found = sizes = None
+    parts = sizes = None
     for level in range(LEVELS + 1):
         grouped = index.repartition("key").sortWithinPartitions("key", "settled", "doc")
         met = grouped.mapInArrow(_paired(percent, FEW if level < LEVELS else None), "a long, b long, hub boolean, times int, needed int")
-        met = met.groupBy("a", "b", "hub").agg(F.sum("times").alias("times"), F.min("needed").alias("needed"))
-        pairs = stored(met.where("times >= needed"), "pairs")
+        met = stored(met.groupBy("a", "b", "hub").agg(F.sum("times").alias("times"), F.min("needed").alias("needed")), "met")
+        pairs = stored(worth_verifying(met), "pairs")
         if sizes is None:
             sizes = pairs.where("a = b").select(F.col("a").alias("doc"), F.col("times").alias("n_shingles"))
         verdicts = stored(
@@ -277,14 +294,18 @@ def links(documents: DataFrame, words: int = 5, percent: int = 75) -> tuple[Data
             .join(texts.select(F.col("doc").alias("b"), F.col("text").alias("right")), "b")
             .select("a", "b", "hub", "left", "right")
             .mapInArrow(_verified(words, percent), "a long, b long, linked boolean, size int, keys array<long>, weights array<int>"), "verdicts")
-        linked = verdicts.where("linked").select("a", "b")
-        found = linked if found is None else found.union(linked)
-        around = verdicts.where("keys is not null")
-        if around.where("not linked").isEmpty():
+        links = verdicts.where("linked").select("a", "b")
+        parts = stored(connected_components(links if parts is None else links.union(parts)), "components")
+        # who shares the hub's component needs no more links within its group
+        of_hub, of_doc = (parts.select(F.col("id").alias(end), F.col("component").alias(f"{end}_part")) for end in ("a", "b"))
+        around = verdicts.where("keys is not null").join(of_hub, "a", "left").join(of_doc, "b", "left")
+        around = around.withColumn("settled", F.expr("coalesce(a_part, a) = coalesce(b_part, b)"))
+        unsettled = around.where("not settled").select("a").distinct()
+        if unsettled.isEmpty():
             break
-        index = around.select(F.explode(F.arrays_zip("keys", "weights")).alias("of"), F.col("b").alias("doc"), "size", F.col("linked").alias("settled"))
+        index = around.join(unsettled, "a").select(F.explode(F.arrays_zip("keys", "weights")).alias("of"), F.col("b").alias("doc"), "size", "settled")
         index = index.select("of.keys", "doc", "size", "of.weights", "settled").toDF("key", "doc", "size", "weight", "settled")
-    return found, sizes
+    return parts, sizes
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -294,8 +315,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75) ->
     or hold no word have no shingles and no links. Rows that share a doc_id get the sum of their texts' shingles, and those
     without one get 0 and a null component. Other columns than doc_id and text are ignored.
     """
-    found, sizes = links(documents, words, percent)
-    parts = stored(connected_components(found), "components")
+    parts, sizes = linked_components(documents, words, percent)
     sizes = sizes.join(parts, sizes.doc == parts.id, "left").select("doc", F.col("n_shingles").alias("size"), "component")
     ids = documents.select(F.col("doc_id").cast("long").alias("doc_id"))
     return ids.join(sizes, ids.doc_id == sizes.doc, "left").select(
