@@ -99,6 +99,17 @@ class MonthPeriods:
         return date.between(F.lit(self.pri[0]), F.lit(self.cur[1]))
 
 
+def last_complete_week(as_of) -> dt.date:
+    """The Monday of the last week that had ended before the day ``as_of``."""
+    day = as_date(as_of)
+    return day - dt.timedelta(days=day.weekday() + 7)
+
+
+def last_complete_month(as_of) -> str:
+    """The last month (YYYY-MM) that had ended before the day ``as_of``."""
+    return f"{as_date(as_of).replace(day=1) - dt.timedelta(days=1):%Y-%m}"
+
+
 def date_range_filter(date: Column, date_from=None, date_to=None) -> Column:
     """Inclusive range; either bound may be None (open)."""
     cond = F.lit(True)

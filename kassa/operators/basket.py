@@ -95,7 +95,7 @@ def order_profiles(lines: DataFrame, dim: DataFrame, date_from, date_to, rules=N
 def weekly_profiles(lines: DataFrame, dim: DataFrame, week_start, rules=None) -> tuple:
     """Order profiles of the current and the prior week, computed in one pass keyed by week.
 
-    Meant to be persisted by the caller (the weekly report does), so both weeks are enriched once.
+    Meant to be stored by the caller (the weekly report does), so both weeks are enriched once.
     """
     rules = settings.basket_rules() if rules is None else rules
     p = WeekPeriods.of(week_start)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from kassa.functions.periods import WeekPeriods
@@ -43,12 +42,9 @@ def stockout_gaps(spark: SparkSession, root: str, week_start=WEEK, minutes: int
                                    min_revenue=min_revenue)
 
 
-def anomaly_findings_with_staff(spark: SparkSession, root: str, week_start=WEEK, persist: bool = True) -> DataFrame:
-    """Every finding of the week with its staff. The four finders and the staff matching all read
-    the 35-day window, so with ``persist`` it is read from storage once (the caller unpersists)."""
+def anomaly_findings_with_staff(spark: SparkSession, root: str, week_start=WEEK) -> DataFrame:
+    """Every finding of the week with its staff."""
     lines, rows, aliases = _inputs(spark, root, week_start)
-    if persist:
-        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     return anomalies.anomaly_findings(lines, rows, aliases, week_start)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kassa.operators import backfill, rollups
+from kassa.session import materialised
 from kassa.sources.schemas import DAILY_SALES
 from kassa.sources.sinks import append_rows
 from kassa.sources.tables import Tables
@@ -39,13 +40,13 @@ def legacy_backfill_coverage(spark: SparkSession, root: str) -> DataFrame:
 def append_legacy_backfill(spark: SparkSession, root: str, daily_table: str, coverage_path: str | None = None) -> DataFrame:
     """Append the backfill rows and their online padding to the stored daily table.
 
-    Gaps are computed from the table as it is before the append and checkpointed, so the
+    Gaps are computed from the table as it is before the append and stored, so the
     append cannot feed back into them. Returns the stored table read back.
     """
     existing = spark.read.schema(DAILY_SALES).parquet(daily_table).select(*DAILY_SALES.fieldNames())
     _, _, gaps = _parts(spark, root, existing)
     padding = backfill.online_padding(gaps, existing)
-    rows = gaps.unionByName(padding).checkpoint(eager=True)
+    rows = materialised(gaps.unionByName(padding), "backfill")
     if coverage_path is not None:
         backfill.backfill_coverage(gaps).write.parquet(coverage_path)
     append_rows(rows, daily_table)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from kassa.functions.periods import MonthPeriods
 from kassa.operators import catalog, health
 from kassa.plans.weekly import as_rows
+from kassa.session import materialised
 from kassa.settings import MonthlySignalThresholds
 from kassa.sources.hierarchy import product_dimension
 from kassa.sources.tables import Tables
@@ -60,17 +60,10 @@ def cut_candidates(spark: SparkSession, root: str, month=MONTH,
 
 
 def monthly_tables(spark: SparkSession, root: str, month=MONTH,
-                   t: MonthlySignalThresholds = MonthlySignalThresholds(), persist: bool = True) -> dict:
-    """Every table of the monthly report over one read of the two months.
-
-    With ``persist`` the two months of lines and their enrichment (name cleaning and the
-    hierarchy join, done once per line) are kept for all seven tables; the caller unpersists.
-    """
+                   t: MonthlySignalThresholds = MonthlySignalThresholds()) -> dict:
+    """Every table of the monthly report. The product table is computed once for itself and the signals."""
     lines, enriched = _inputs(spark, root, month)
-    if persist:
-        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-        enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
-    perf = health.product_performance_monthly(enriched, lines, month)
+    perf = materialised(health.product_performance_monthly(enriched, lines, month), "monthly-products")
     return {
         "month_summary": health.month_summary(enriched, lines, month),
         "category_mix_monthly": health.category_mix_monthly(enriched, month),

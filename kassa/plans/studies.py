@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.operators import anomalies, basket, planning, terminals
-from kassa.session import new_run_folder
+from kassa.session import materialised, new_run_folder
 from kassa.sources.hierarchy import product_dimension
 from kassa.sources.sinks import export_csv
 from kassa.sources.tables import Tables
@@ -81,7 +81,8 @@ def batch_backtest(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
 
 
 def batch_plan(spark: SparkSession, root: str) -> DataFrame:
-    demand = slot_demand(spark, root)
+    """The plan grid. The daily demand, a small table, is summed up from all history once."""
+    demand = materialised(slot_demand(spark, root), "slot-demand")
     wide = planning.recommendations_wide(demand)
     recs = planning.batch_recommendations(demand, wide=wide)
     return planning.batch_plan(demand, recs, planning.batch_backtest(demand, wide))
@@ -89,7 +90,7 @@ def batch_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def cooking_plan(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The planning study end to end; the plan grid is written for the planning page."""
-    demand = slot_demand(spark, root).checkpoint(eager=True)
+    demand = materialised(slot_demand(spark, root), "slot-demand")
     wide = planning.recommendations_wide(demand)
     plan = planning.batch_plan(demand, planning.batch_recommendations(demand, wide=wide),
                                planning.batch_backtest(demand, wide))

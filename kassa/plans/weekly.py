@@ -1,18 +1,17 @@
 """The weekly report: sales, baskets, product health and anomalies for one week.
 
-The report reads the 35-day window (baseline weeks plus the current week) once; every table
-is a lazy DataFrame over that one window, so a caller that persists it scans the line table
-once.
+The report reads a window of 35 days (baseline weeks plus the current week). What several of its
+tables need (daily cells, order profiles, product sums, staff) is computed once per call.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.functions.periods import WeekPeriods
 from kassa.operators import anomalies, basket, catalog, health, sales
+from kassa.session import materialised
 from kassa.sources.hierarchy import product_dimension
 from kassa.sources.tables import Tables
 
@@ -139,26 +138,21 @@ def _scorecard(lines: DataFrame, dim: DataFrame, week_start, matrix: DataFrame |
         "store", "cur", "pct_pri", "status", "cur_orders", "driver", "cur_basket", "food_pct", "gap")
 
 
-def weekly_tables(spark: SparkSession, root: str, week_start=WEEK, persist: bool = True) -> dict:
-    """Every table of the weekly report, keyed by name, over one read of the 35-day window.
+def weekly_tables(spark: SparkSession, root: str, week_start=WEEK) -> dict:
+    """Every table of the weekly report, keyed by name.
 
-    With ``persist`` the window and the shared intermediates stay cached for all tables; the
-    caller unpersists them (or clears the cache) when the report is done.
+    Aggregates that several tables share are computed once and stored for this call only.
     """
     t, lines, dim = _window(spark, root, week_start)
-    keep = (lambda df: df.persist(StorageLevel.MEMORY_AND_DISK)) if persist else (lambda df: df)
-    lines = keep(lines)
     p = WeekPeriods.of(week_start)
-    # Shared intermediates: per-day channel cells, enriched lines and order profiles are
-    # aggregates (or the two-week slice) of the window, reused by several tables.
-    daily = keep(sales.window_daily(lines, week_start))
-    enriched = keep(catalog.enrich_weekly(lines.filter(p.in_two_weeks(F.col("date"))), dim).select(
-        *catalog.WEEKLY_ENRICHED_COLUMNS))
-    profiles = tuple(keep(x) for x in basket.weekly_profiles(lines, dim, week_start))
-    mix = health.product_mix_weekly(enriched, week_start)
-    matrix = sales.store_week_matrix(lines, week_start, daily)
+    daily = materialised(sales.window_daily(lines, week_start), "daily")
+    enriched = catalog.enrich_weekly(lines.filter(p.in_two_weeks(F.col("date"))), dim).select(
+        *catalog.WEEKLY_ENRICHED_COLUMNS)
+    profiles = tuple(materialised(x, "profiles") for x in basket.weekly_profiles(lines, dim, week_start))
+    mix = materialised(health.product_mix_weekly(enriched, week_start), "product-mix")
+    matrix = materialised(sales.store_week_matrix(lines, week_start, daily), "store-matrix")
     rows, aliases = t.rota_rows, t.store_aliases
-    staff_days = keep(anomalies.week_staff(lines, rows, aliases, week_start))
+    staff_days = materialised(anomalies.week_staff(lines, rows, aliases, week_start), "staff")
     return {
         "executive_snapshot": sales.executive_snapshot(lines, week_start, daily),
         "store_week_matrix": matrix,

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators are written for: wall-clock timestamps, adaptive execution
 # (partition coalescing and skew-join splitting) and Arrow for any pandas hand-off.
@@ -58,3 +58,13 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialised(df: DataFrame, label: str) -> DataFrame:
+    """Compute a result once for several uses, as files in the shared folder.
+
+    Unlike the session's cache it belongs to one call: the next call reads the source tables anew.
+    """
+    path = f"{new_run_folder(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -44,7 +44,7 @@ def unpivot_rota(rows: DataFrame, date_format: str = DATE_FORMAT, helper_prefixe
     """One row per non-blank staff cell of a dated row: sheet, snapshot, row, position, store, shift, name."""
     data = _distinct_rows(rows).filter(F.col("row_no") >= 1).select(
         "sheet_id", "snapshot_date", "row_no",
-        F.try_to_date(F.element_at("cells", 1), date_format).alias("date"),
+        F.try_to_date(F.try_element_at("cells", F.lit(1)), date_format).alias("date"),
         F.posexplode("cells").alias("ordinal", "employee"))
     data = data.filter(F.col("date").isNotNull() & (F.col("ordinal") >= 1)
                        & F.col("employee").isNotNull() & (strip_ws(F.col("employee")) != ""))

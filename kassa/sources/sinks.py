@@ -15,19 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kassa.functions.periods import as_date, date_range_filter
+from kassa.session import materialised
+from kassa.sources.tables import path_exists
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
-def _partition_values(spark: SparkSession, path: str, column: str, cond) -> list:
-    if not _exists(spark, path):
+def _partition_values(spark: SparkSession, path: str, schema: T.StructType, column: str, cond) -> list:
+    if not path_exists(spark, path):
         return []
-    existing = spark.read.parquet(path).filter(cond).select(column).distinct()
+    existing = spark.read.schema(schema).parquet(path).filter(cond).select(column).distinct()
     return [r[0] for r in existing.collect()]
 
 
@@ -49,18 +44,21 @@ def replace_date_range(spark: SparkSession, batch: DataFrame, path: str, date_fr
     """Make the stored table's rows in [date_from, date_to] exactly the batch's in-range rows.
 
     Out-of-range batch rows are never stored in the table; with ``quarantine_path`` they are
-    written there (replaced per date, so reruns do not repeat them), otherwise they are an error.
+    written there, otherwise they are an error. The quarantine has a partition ``refreshed`` for each
+    refreshed range and a refresh replaces only its own, so reruns repeat nothing and no range loses
+    what another one put aside. The batch is computed once, however costly it is.
     """
+    batch = materialised(batch, "refresh")
     d_from, d_to = as_date(date_from), as_date(date_to)
     in_range = date_range_filter(F.col(column), d_from, d_to)
     if quarantine_path is not None:
         outside = batch.filter(~in_range | F.col(column).isNull())
-        _overwrite_partitions(outside, quarantine_path, [column])
+        outside.write.mode("overwrite").parquet(f"{quarantine_path}/refreshed={d_from}_{d_to}")
     elif batch.filter(~in_range | F.col(column).isNull()).limit(1).count() > 0:
         raise ValueError(f"batch has rows outside {d_from}..{d_to}")
     kept = batch.filter(in_range)
     _overwrite_partitions(kept, path, [column])
-    written = set(_partition_values(spark, path, column, in_range & F.lit(True)))
+    written = set(_partition_values(spark, path, batch.schema, column, in_range))
     fresh = {r[0] for r in kept.select(column).distinct().collect()}
     for stale in sorted(written - fresh):
         _clear_partition(spark, path, batch.schema, {column: stale})
@@ -70,7 +68,7 @@ def replace_snapshot(spark: SparkSession, batch: DataFrame, path: str, stamp: di
     """Replace only the rows of one snapshot stamp (e.g. year, month, half)."""
     columns = list(stamp)
     _overwrite_partitions(batch, path, columns)
-    if batch.limit(1).count() == 0 and _exists(spark, path):
+    if batch.limit(1).count() == 0 and path_exists(spark, path):
         _clear_partition(spark, path, batch.schema, stamp)
 
 
@@ -83,9 +81,13 @@ def append_rows(batch: DataFrame, path: str, partition_by=("date",)) -> None:
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """UTF-8 CSV with a header; timestamps keep microseconds. ``path`` must not exist yet."""
+    """UTF-8 CSV with a header; timestamps keep microseconds. ``path`` must not exist yet.
+
+    Texts are written as they are, outer spaces included; quotes inside them are doubled, as spreadsheets expect.
+    """
     out = df.coalesce(1) if single_file else df
-    (out.write.option("header", True).option("encoding", "UTF-8")
+    (out.write.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"').option("header", True).option("encoding", "UTF-8")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("dateFormat", "yyyy-MM-dd").csv(path))

@@ -7,8 +7,6 @@ that the plan never infers types and column pruning reaches the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -21,20 +19,23 @@ class MissingTableError(FileNotFoundError):
     """Raised when a named table does not exist."""
 
 
-def table_path(root: str, name: str) -> str:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in the file system that Spark reads it from."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     root = root.rstrip("/")
-    local = root.removeprefix("file:")
-    if "://" in root and not root.startswith("file:"):
-        return f"{root}/{name}.parquet"
-    for candidate in (f"{local}/{name}.parquet", f"{local}/{name}"):
-        if os.path.exists(candidate):
+    for candidate in (f"{root}/{name}.parquet", f"{root}/{name}"):
+        if path_exists(spark, candidate):
             return candidate
     raise MissingTableError(f"table '{name}' not found under {root}")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` of ``root`` with its declared schema (if it has one)."""
-    path = table_path(root, name)
+    path = table_path(spark, root, name)
     reader = spark.read
     schema = SCHEMAS.get(name)
     try:

@@ -72,16 +72,16 @@ def test_enrichment_keeps_row_count_with_colliding_hierarchy_keys(spark):
 
 
 def test_gap_of_exactly_an_hour_counts_and_minutes_round_or_truncate(spark):
-    rows = [line("2026-03-16 17:28:55.298497", product="Порция тапиоки", topping=True, revenue=0.0),
+    rows = [line("2026-03-16 17:05:10.250000", product="Порция тапиоки", topping=True, revenue=0.0),
             line("2026-03-16 18:00:00", product="Чай", revenue=300.0),
-            line("2026-03-16 18:57:48.919768", product="Порция тапиоки", topping=True, revenue=0.0),
-            line("2026-03-16 19:57:48.919768", product="Порция тапиоки", topping=True, revenue=0.0)]
+            line("2026-03-16 18:35:04.750000", product="Порция тапиоки", topping=True, revenue=0.0),
+            line("2026-03-16 19:35:04.750000", product="Порция тапиоки", topping=True, revenue=0.0)]
     df = lines_df(spark, rows)
     gaps = anomalies.modifier_gaps(df, "2026-03-16", "2026-03-16").orderBy("gap_start").collect()
-    assert [g.gap_minutes for g in gaps] == [89, 60]
+    assert [g.gap_minutes for g in gaps] == [90, 60]
     assert [g.revenue_during_gap for g in gaps] == [300, 0]
     plain = anomalies.sales_gaps_raw(df, "2026-03-16").orderBy("gap_start").collect()
-    assert [g.gap_min for g in plain] == [60]  # 31 and 57 minutes are below the threshold
+    assert [g.gap_min for g in plain] == [60]  # 54 and 35 minutes are below the threshold
 
 
 def test_stockout_revenue_excludes_lines_at_the_boundary_times(spark):
@@ -166,9 +166,9 @@ def test_range_replacement_is_idempotent_and_empties_vanished_dates(spark):
 
 def test_menu_signals_examples(spark):
     mix = spark.createDataFrame([
-        ("Drink", "Tea", 1, "A", "A", 2500.0, 1.0, 6000.0, None, None),
-        ("Drink", "Tea", 0, "B", "B", 8750.0, 1.0, 3500.0, None, None),
-        ("Drink", "Tea", 0, "C", "C", 1000.0, 1.0, 3000.0, None, None),
+        ("Drink", "Tea", 1, "A", "A", 1900.0, 1.0, 7100.0, None, None),
+        ("Drink", "Tea", 0, "B", "B", 9600.0, 1.0, 3200.0, None, None),
+        ("Drink", "Tea", 0, "C", "C", 1100.0, 1.0, 4300.0, None, None),
     ], "category string, subcategory string, featured int, product_en string, display string, cur double, "
        "cur_qty double, pri double, pct_pri double, pct_category double")
     got = {r.product_en: r.action for r in health.menu_signals_weekly(mix).collect()}

@@ -13,10 +13,10 @@ def _label(spark, expr, rows, cols):
     return [r[0] for r in df.select(expr).collect()]
 
 
-def test_trend_labels_of_the_report_examples(spark):
+def test_trend_labels(spark):
     # (current, prior, weekly baseline) in roubles
-    rows = [(120000.0, 100000.0, 100000.0), (120000.0, 80000.0, 140000.0), (80000.0, 90000.0, 100000.0),
-            (102000.0, 100000.0, 100000.0)]
+    rows = [(7400.0, 6100.0, 5900.0), (5300.0, 3600.0, 6400.0), (4100.0, 5000.0, 5600.0),
+            (6060.0, 6000.0, 5950.0)]
     got = _label(spark, trend_status(F.col("c"), F.col("p"), F.col("b")), rows, "c double, p double, b double")
     assert got == ["Breakout", "Rebound", "Underperforming", "Core"]
 
