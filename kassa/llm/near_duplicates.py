@@ -8,12 +8,13 @@ H, so some segment holds the same shingles in both documents, or the same but on
    decides how many segments to use and how many of them tolerate one difference.
 2. Each document is indexed under the subset it has in every segment; in tolerant segments also under the subset
    less each one shingle (``index_keys``).
-3. Documents under one key are candidates. A few are paired with each other, and since two linked documents agree in
-   all segments but H, a pair that meets too seldom is dropped. In a large group documents are compared with one hub only. What is
-   left to find there are links of documents outside the hub's component. Two linked documents of which one is not linked
-   to the hub must differ from the hub in a common shingle. So the group is indexed again by what sets it apart from the
-   hub, which also tells copies of one passage from copies of one document.
-4. Candidates are verified on their full sets, and links are joined into components.
+3. Documents under one key are candidates. Small groups are paired, and since two linked documents agree in all segments
+   but H, a pair that meets too seldom is dropped. Most documents in large groups merely quote a common passage, and agree
+   with any partner in more segments than that fills, so they need no more.
+4. For the others, mostly copies of one text, the rarest of their shingles are indexed, as many as a partner may lack. Again
+   small groups are paired. In a large one all are compared with one member, then with one that is not in the component
+   of the first, and so on: links within a component need not be found.
+5. Candidates are verified on their full sets, and links are joined into components.
 
 No link is lost, and no group is expanded into all of its pairs.
 """
@@ -27,7 +28,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kassa.llm.components import connected_components
@@ -35,7 +36,7 @@ from kassa.llm.tables import batches, rows, stored, table
 from kassa.llm.words import as_bytes, mix, shingle_sets
 
 FEW = 24  # members of a key that are paired with each other
-LEVELS = 4  # after so many hubs, the groups left are paired in full
+HUBS = 2  # after so many members compared with all others, what is left of a group is paired in full
 AGREE = 0.1  # segments, as a share of its size, in which a document agrees with any partner at least
 COMMON = 0.1  # share of a text that unrelated documents also hold, for weighing candidates
 CANDIDATE = 20.0  # index rows that cost as much as one candidate
@@ -120,28 +121,11 @@ def index_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarr
     return mix(np.concatenate(out)), np.repeat(np.array(weights, np.int32), [len(k) for k in out])
 
 
-def differing_keys(hub: int, centre: np.ndarray, shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and weights of a set by what sets it apart from its hub.
-
-    Only the shingles that the hub lacks are cut into segments, more of them, as they are fewer. If they fill too few,
-    the first differences by themselves are keys as well, those that the hub lacks before those that only it has.
-    """
-    own = shingles[~np.isin(shingles, centre, assume_unique=True)]
-    out, weights = [shingles[:0]], [0]
-    for band, differ in _bands(len(shingles), percent):
-        keys, weight = _segment_keys(own, band, -(-6 * (1 << band) // 10), 0, differ)
-        if not weight:
-            lacks = centre[~np.isin(centre, shingles, assume_unique=True)]
-            keys = np.concatenate([keys, _single_keys(np.concatenate([own, lacks]), band, differ)])
-        out.append(keys)
-        weights.append(weight)
-    return mix(np.concatenate(out) + mix(np.array([hub], np.int64).view(np.uint64))), np.repeat(np.array(weights, np.int32), [len(k) for k in out])
-
-
 # An index row with a negative weight only tells the size of a document, as does a pair of a document with itself.
-INDEX = pa.schema([("key", pa.int64()), ("doc", pa.int64()), ("size", pa.int32()), ("weight", pa.int32()), ("settled", pa.bool_())])
+INDEX = pa.schema([("key", pa.int64()), ("doc", pa.int64()), ("size", pa.int32()), ("weight", pa.int32()), ("before", pa.int32()), ("settled", pa.bool_())])
 PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("hub", pa.bool_()), ("times", pa.int32()), ("needed", pa.int32())])
-VERDICTS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("linked", pa.bool_()), ("size", pa.int32()), ("keys", pa.list_(pa.int64())), ("weights", pa.list_(pa.int32()))])
+SKETCH = ["p0", "p1", "p2", "p3"]
+LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
 def _indexed(words: int, percent: int):
@@ -153,11 +137,11 @@ def _indexed(words: int, percent: int):
                 keys, weights = zip(*(index_keys(found, percent) for found in sets), strict=True)
                 docs, sizes, counts = np.array(docs, np.int64), np.array([len(s) for s in sets], np.int32), [len(k) for k in keys]
                 every = [np.concatenate([*keys, mix(docs.view(np.uint64))]).view(np.int64), np.concatenate([np.repeat(docs, counts), docs]), np.concatenate([np.repeat(sizes, counts), sizes]), np.concatenate([*weights, np.full(len(docs), -1, np.int32)])]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, every), pa.array(np.zeros(len(every[0]), bool))], schema=INDEX)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, every), pa.array(np.zeros(len(every[0]), np.int32)), pa.array(np.zeros(len(every[0]), bool))], schema=INDEX)
     return run
 
 
-def _paired(percent: int, few: int | None):
+def _paired(percent: int, few: int | None, ranked: bool):
     """Candidates of an index sorted by key, settled and doc. Holds at most a batch and the members of one small group.
 
     Pairs come with how often they met, and how often a document meets any partner at least (in pairs with a hub) or
@@ -167,7 +151,22 @@ def _paired(percent: int, few: int | None):
         sizes = size.astype(np.int64)
         return weight - most_different(sizes + 100 * sizes // percent, percent)
 
-    def pairs(key, doc, size, weight, settled) -> list[tuple]:
+    def apart(one, other):
+        """The least number of shingles in which texts differ, by their parities; too many if one component has both."""
+        if not one:
+            return 0
+        (*left, part), (*right, of_other) = one, other
+        return sum(np.bitwise_count(np.bitwise_xor(a, b).view(np.uint64)).astype(np.int64) for a, b in zip(left, right, strict=True)) + (part == of_other) * (1 << 40)
+
+    def near(hub_size, hub_before, hub_sketch, size, before, sketch):
+        """Whether a hub and others may be linked. While large groups are only counted, all are let through."""
+        if not ranked:
+            return np.ones(len(size), bool)
+        small, big = np.minimum(hub_size, size).astype(np.int64), np.maximum(hub_size, size).astype(np.int64)
+        most = most_different(small + big, percent)
+        return (100 * small >= percent * big) & (hub_before + before <= most) & (apart(hub_sketch, sketch) <= most)
+
+    def pairs(key, doc, size, weight, before, settled, *sketch) -> list[tuple]:
         starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         counts = np.diff(starts, append=len(key))
         left = np.repeat(starts + counts, counts) - np.arange(len(key)) - 1  # members after this one
@@ -177,17 +176,20 @@ def _paired(percent: int, few: int | None):
         while len(rest):
             other = rest + step
             small, big = np.minimum(size[rest], size[other]).astype(np.int64), np.maximum(size[rest], size[other]).astype(np.int64)
-            needed = np.maximum(weight[rest], weight[other]) - most_different(small + big, percent)
-            fits = 100 * small >= percent * big
+            most = most_different(small + big, percent)
+            needed = np.maximum(weight[rest], weight[other]) - most
+            fits = (100 * small >= percent * big) & (before[rest] + before[other] <= most) & (apart([x[rest] for x in sketch], [x[other] for x in sketch]) <= most)
             out.append((np.minimum(doc[rest], doc[other])[fits], np.maximum(doc[rest], doc[other])[fits], needed[fits], False))
             step += 1
             rest = rest[left[rest] >= step]
         around = large & ~np.repeat(settled[starts], counts)
+        hubs = np.repeat(starts, counts)
+        around &= near(size[hubs], before[hubs], [x[hubs] for x in sketch], size, before, sketch)
         out.append((np.repeat(doc[starts], counts)[around], doc[around], least(size[around], weight[around]), True))
         return out
 
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.empty(0, f.type.to_pandas_dtype()) for f in INDEX]
+        held = None
         hub = None  # key and first member of a large group that runs on, and whether all of it is settled
         for batch in source:
             now = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
@@ -199,21 +201,22 @@ def _paired(percent: int, few: int | None):
             if hub is not None and len(now[0]):
                 on = int(np.searchsorted(now[0], hub[0], "right"))
                 if not hub[2]:
-                    found.append((np.full(on, hub[1]), now[1][:on], least(now[2][:on], now[3][:on]), True))
+                    to = near(*hub[3:], now[2][:on], now[4][:on], [x[:on] for x in now[6:]])
+                    found.append((np.full(to.sum(), hub[1]), now[1][:on][to], least(now[2][:on], now[3][:on])[to], True))
                 now = [c[on:] for c in now]
                 if len(now[0]):
                     hub = None
-            now = [np.concatenate(x) for x in zip(held, now, strict=True)]
+            now = [np.concatenate(x) for x in zip(held, now, strict=True)] if held else now
             if len(now[0]):
                 last = int(np.searchsorted(now[0], now[0][-1], "left"))
                 held = [c[last:] for c in now]
                 if few and len(held[0]) > few:
-                    hub = held[0][0], held[1][0], bool(held[4][0])
+                    hub = held[0][0], held[1][0], bool(held[5][0]), held[2][0], held[4][0], [x[0] for x in held[6:]]
                     held, last = [c[:0] for c in held], len(now[0])
                 if last:
                     found += pairs(*(c[:last] for c in now))
             yield from _summed(found)
-        if len(held[0]):
+        if held and len(held[0]):
             yield from _summed(pairs(*held))
     return run
 
@@ -226,7 +229,7 @@ def _summed(found: list[tuple]) -> Iterator[pa.RecordBatch]:
             continue
         a, b, needed = (np.concatenate([x[k] for x in some]) for k in (0, 1, 2))
         order = np.lexsort((b, a))
-        order = order[a[order] != b[order]]
+        order = order if hub else order[a[order] != b[order]]  # a hub is a member of its group, too
         if len(order):
             a, b, needed = a[order], b[order], needed[order]
             first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
@@ -241,36 +244,58 @@ def _packed(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from batches(schema, ((doc, pack.compress(as_bytes(text))) for doc, text in rows(batch)), 512)
 
 
+def _unpacked(text: bytes, words: int) -> np.ndarray:
+    return shingle_sets([zstandard.decompress(text).decode("utf-8", "surrogatepass")], words)[0]
+
+
 def _verified(words: int, percent: int):
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @lru_cache(64)
-        def shingles(text: bytes) -> np.ndarray:
-            return shingle_sets([zstandard.decompress(text).decode("utf-8", "surrogatepass")], words)[0]
+        shingles = lru_cache(64)(lambda text: _unpacked(text, words))
 
-        def verdicts():
+        def found():
             for batch in source:
-                for a, b, hub, left, right in rows(batch, 64):
+                for a, b, left, right in rows(batch, 64):
                     one, other = shingles(left), shingles(right)
                     shared = int(np.isin(one, other, assume_unique=True).sum())
-                    linked = 100 * shared >= percent * (len(one) + len(other) - shared)
-                    keys, weights = differing_keys(a, one, other, percent) if hub else (None, None)
-                    yield a, b, linked, len(other), keys.view(np.int64) if hub else None, weights
-        yield from batches(VERDICTS, verdicts(), 512)
+                    if 100 * shared >= percent * (len(one) + len(other) - shared):
+                        yield a, b
+        yield from batches(LINKS, found())
     return run
 
 
-def worth_verifying(met: DataFrame) -> DataFrame:
-    """The candidates (a, b, hub, times, needed) that may be linked, or lead to links.
+def links_among(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose texts (doc, text: compressed) are linked."""
+    left, right = (texts.select(F.col("doc").alias(end), F.col("text").alias(f"text_{end}")) for end in ("a", "b"))
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+    return both.mapInArrow(_verified(words, percent), "a long, b long")
+
 
-    A document with fewer keys in large groups than it has in common with any partner meets all its partners in small groups,
-    so it needs no hub. That goes for documents that merely quote a common passage. Pairs in small groups must have met as
-    often as linked ones do, less the times that they may have met in large groups unseen.
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """256 bits, each telling whether an odd number of shingles falls to it. Sets differ in at least as many shingles as bits."""
+    odd = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def rarest_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """An index (key, doc, size, before) of texts (doc, text) by their rarest shingles, ties by hash.
+
+    Linked documents share at least ``percent`` of each one's shingles, so each need only index what it can lack and one
+    more. Shingles that a single text has come first and match nothing, so they are counted but not kept. ``before`` counts the
+    text's shingles that are rarer. At the first shingle that two texts share, all of those are in one text only. Parities of the whole set go along.
     """
-    often = met.where("hub").groupBy("b").agg(F.sum("times").alias("times"), F.min("needed").alias("needed")).select("b", "times", F.expr("times >= needed").alias("central"))
-    of_a, of_b = (often.select(F.col("b").alias(end), F.col("times").alias(f"{end}_times"), F.col("central").alias(f"{end}_central")) for end in ("a", "b"))
-    unseen = F.expr("if(a_central and b_central, 0, least(coalesce(a_times, 0), coalesce(b_times, 0)))")
-    return met.join(of_a, "a", "left").join(of_b, "b", "left").where(
-        F.when(F.col("hub"), F.col("b_central")).otherwise((F.col("a") == F.col("b")) | (F.col("times") >= F.col("needed") - unseen))).select("a", "b", "hub", "times")
+    schema = pa.schema([("key", pa.int64()), ("doc", pa.int64()), ("size", pa.int32()), *((x, pa.int64()) for x in SKETCH)])
+
+    def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            for doc, text in rows(batch, 64):
+                found = _unpacked(text, words)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.full(len(found), doc)), pa.array(np.full(len(found), len(found), np.int32)), *(pa.array(np.full(len(found), x)) for x in parities(found))], schema=schema)
+
+    every = stored(texts.mapInArrow(run, "key long, doc long, size int, " + ", ".join(f"{x} long" for x in SKETCH)), "shingles")
+    common = every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    of_doc = Window.partitionBy("doc")
+    ranked = every.join(common, "key").withColumn("rank", F.row_number().over(of_doc.orderBy("n", "key"))).withColumn("common", F.count("*").over(of_doc))
+    return ranked.where(F.expr(f"rank <= common - ceil({percent} * size / 100) + 1")).select("key", "doc", "size", F.expr("cast(size - common + rank - 1 as int)").alias("before"), *SKETCH)
 
 
 def linked_components(documents: DataFrame, words: int = 5, percent: int = 75) -> tuple[DataFrame, DataFrame]:
@@ -280,34 +305,47 @@ def linked_components(documents: DataFrame, words: int = 5, percent: int = 75) -
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc"), "text").where("doc is not null and text is not null")
     texts = docs.mapInArrow(_packed, "doc long, text binary")
-    index = docs.mapInArrow(_indexed(words, percent), "key long, doc long, size int, weight int, settled boolean")
-    parts = sizes = None
-    for level in range(LEVELS + 1):
-        grouped = index.repartition("key").sortWithinPartitions("key", "settled", "doc")
-        met = grouped.mapInArrow(_paired(percent, FEW if level < LEVELS else None), "a long, b long, hub boolean, times int, needed int")
-        met = stored(met.groupBy("a", "b", "hub").agg(F.sum("times").alias("times"), F.min("needed").alias("needed")), "met")
-        pairs = stored(worth_verifying(met), "pairs")
-        if sizes is None:
-            sizes = pairs.where("a = b").select(F.col("a").alias("doc"), F.col("times").alias("n_shingles"))
-        verdicts = stored(
-            pairs.where("a <> b").join(texts.select(F.col("doc").alias("a"), F.col("text").alias("left")), "a")
-            .join(texts.select(F.col("doc").alias("b"), F.col("text").alias("right")), "b")
-            .select("a", "b", "hub", "left", "right")
-            .mapInArrow(_verified(words, percent), "a long, b long, linked boolean, size int, keys array<long>, weights array<int>"), "verdicts")
-        links = verdicts.where("linked").select("a", "b")
-        parts = stored(connected_components(links if parts is None else links.union(parts)), "components")
-        # who shares the hub's component needs no more links within its group
-        of_hub, of_doc = (parts.select(F.col("id").alias(end), F.col("component").alias(f"{end}_part")) for end in ("a", "b"))
-        around = verdicts.where("keys is not null").join(of_hub, "a", "left").join(of_doc, "b", "left")
-        around = around.withColumn("settled", F.expr("coalesce(a_part, a) = coalesce(b_part, b)"))
-        unsettled = around.where("not settled").select("a").distinct()
-        if unsettled.isEmpty():
+    index = docs.mapInArrow(_indexed(words, percent), "key long, doc long, size int, weight int, before int, settled boolean")
+    met = stored(_met(index, percent, FEW, False), "met")
+    sizes = met.where("a = b and not hub").select(F.col("a").alias("doc"), F.col("times").alias("n_shingles"))
+
+    # a document with fewer keys in large groups than it has in common with any partner meets all of them in small groups
+    large = met.where("hub").groupBy("b").agg(F.sum("times").alias("times"), F.min("needed").alias("needed"))
+    large = stored(large.select(F.col("b").alias("doc"), "times", F.expr("times >= needed").alias("central")), "large")
+    of_a, of_b = (large.toDF(end, f"{end}_times", f"{end}_central") for end in ("a", "b"))
+    # linked pairs meet as often as they must, less the times that they may have met in large groups unseen
+    unseen = F.expr("if(a_central and b_central, 0, least(coalesce(a_times, 0), coalesce(b_times, 0)))")
+    pairs = met.where("not hub and a <> b").join(of_a, "a", "left").join(of_b, "b", "left").where(F.col("times") >= F.col("needed") - unseen)
+    parts = stored(connected_components(links_among(pairs, texts, words, percent)), "components")
+
+    central = large.where("central").select("doc")
+    if central.isEmpty():
+        return parts, sizes
+    texts = stored(texts.join(central, "doc"), "texts")
+    index = stored(rarest_shingles(texts, words, percent), "index")
+    for hubs in range(HUBS + 1):
+        placed = index.join(parts.withColumnRenamed("id", "doc"), "doc", "left").withColumn("part", F.coalesce("component", "doc"))
+        # a text whose rarer shingles are too many for a link with any other in the group can go
+        least = placed.groupBy("key").agg(F.min("before").alias("least"))
+        placed = placed.join(least, "key").where(F.expr(f"before + least <= {100 - percent} * (size + 100 * size / {percent}) / {100 + percent}")).drop("least")
+        first = placed.groupBy("key").agg(F.min_by("part", "doc").alias("first"), F.count("*").alias("n")).where("n > 1")
+        placed = placed.join(first, "key").withColumn("settled", F.col("part") == F.col("first") if hubs else F.lit(False))
+        groups = placed.groupBy("key").agg(F.min(F.when(~F.col("settled"), F.col("doc"))).alias("hub"))
+        placed = stored(placed.join(groups.where("hub is not null"), "key").select("key", "doc", "size", F.lit(0).alias("weight"), "before", "settled", *SKETCH, "part", "hub", "n"), "placed")
+        if placed.isEmpty():
             break
-        index = around.join(unsettled, "a").select(F.explode(F.arrays_zip("keys", "weights")).alias("of"), F.col("b").alias("doc"), "size", "settled")
-        index = index.select("of.keys", "doc", "size", "of.weights", "settled").toDF("key", "doc", "size", "weight", "settled")
+        pairs = _met(placed.select("key", "doc", "size", "weight", "before", "settled", *SKETCH, "part"), percent, FEW if hubs < HUBS else None, True).select("a", "b").distinct()
+        parts = stored(connected_components(links_among(pairs, texts, words, percent).union(parts)), "components")
+        index = placed.where(f"n > {FEW} and doc <> hub").select("key", "doc", "size", "before", *SKETCH)
     return parts, sizes
 
 
+def _met(index: DataFrame, percent: int, few: int | None, ranked: bool) -> DataFrame:
+    grouped = index.repartition("key").sortWithinPartitions("key", "settled", "doc")
+    met = grouped.mapInArrow(_paired(percent, few, ranked), "a long, b long, hub boolean, times int, needed int")
+    return met.groupBy("a", "b", "hub").agg(F.sum("times").alias("times"), F.min("needed").alias("needed"))
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """For each row of ``documents`` (doc_id): its number of distinct shingles and its component.
 
