@@ -36,3 +36,12 @@ def online_padding(gaps: DataFrame, daily: DataFrame) -> DataFrame:
 def backfill_coverage(gaps: DataFrame) -> DataFrame:
     return gaps.groupBy("store").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("n_rows"))
+
+
+def reconcile(mapped: DataFrame, daily: DataFrame) -> DataFrame:
+    """Spreadsheet and till revenue side by side per store-day; a side without rows is null."""
+    old = mapped.groupBy("date", "store").agg(F.sum("revenue").alias("legacy"))
+    new = daily.groupBy("date", "store").agg(F.sum("revenue").alias("pos"))
+    state = F.when(F.col("pos").isNull(), "legacy only").when(F.col("legacy").isNull(), "pos only").otherwise("both")
+    return old.join(new, ["date", "store"], "full").select(
+        "date", "store", "legacy", "pos", (F.coalesce("pos", F.lit(0)) - F.coalesce("legacy", F.lit(0))).alias("diff"), state.alias("state"))

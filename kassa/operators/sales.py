@@ -257,3 +257,19 @@ def store_channel_mix(lines: DataFrame, week_start, daily: DataFrame | None = No
         "revenue", F.coalesce(F.col("revenue"), F.lit(0.0)))
     return out.select("store", "payment_type", "revenue",
                       share(F.col("revenue"), F.col("cur_total")).alias("share"))
+
+
+def store_hourly_profile(lines: DataFrame, week_start) -> DataFrame:
+    """Orders, net revenue and days with a line, per store and hour of day over one week.
+
+    Lines are summed up per receipt number first, and the week's days are kept as bits, so nothing is counted
+    distinct over raw lines.
+    """
+    p = WeekPeriods.of(week_start)
+    kept = lines.filter(p.in_cur(F.col("date")) & (F.col("transaction_type") != settings.NON_FISCAL))
+    receipts = kept.groupBy("store_name", F.hour("datetime").alias("hour"), "order_number").agg(
+        F.max(~F.col("is_return")).alias("sold"), F.sum(exact("revenue")).alias("revenue"),
+        F.bit_or(F.expr("shiftleft(1, weekday(date))")).alias("days"))
+    return receipts.groupBy("store_name", "hour").agg(
+        F.count(F.when(F.col("sold"), F.col("order_number"))).alias("orders"),
+        F.sum("revenue").cast("double").alias("revenue"), F.bit_count(F.bit_or("days")).cast("bigint").alias("days"))

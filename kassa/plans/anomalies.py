@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kassa.functions.periods import WeekPeriods
-from kassa.operators import anomalies
+from kassa.operators import anomalies, returns
+from kassa.sources.rota import unpivot_rota
 from kassa.sources.tables import Tables
 
 WEEK = "2026-03-23"
@@ -55,3 +56,9 @@ def modifier_gaps(spark: SparkSession, root: str, date_from="2026-03-16", date_t
 
 def gap_summary(spark: SparkSession, root: str, date_from="2026-03-16", date_to="2026-03-29") -> DataFrame:
     return anomalies.gap_summary(modifier_gaps(spark, root, date_from, date_to))
+
+
+def return_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds without a sale, or above it, are a sign of till fraud."""
+    t = Tables(spark, root)
+    return returns.return_audit(t.txn_lines, unpivot_rota(t.rota_rows), t.store_aliases)

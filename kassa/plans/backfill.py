@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kassa.functions.periods import date_range_filter
 from kassa.operators import backfill, rollups
 from kassa.session import materialised
 from kassa.sources.schemas import DAILY_SALES
@@ -51,3 +53,16 @@ def append_legacy_backfill(spark: SparkSession, root: str, daily_table: str, cov
         backfill.backfill_coverage(gaps).write.parquet(coverage_path)
     append_rows(rows, daily_table)
     return spark.read.schema(DAILY_SALES).parquet(daily_table).select(*DAILY_SALES.fieldNames())
+
+
+def spreadsheet_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Spreadsheet against till revenue for the dates on which both were kept.
+
+    The two dates that bound the overlap are looked up first, so that the scan of the lines is pruned to it.
+    """
+    t = Tables(spark, root)
+    first = t.txn_lines.agg(F.min("date")).first()[0]
+    last = t.legacy_sales.agg(F.max("date")).first()[0]
+    overlap = F.lit(False) if first is None or last is None else date_range_filter(F.col("date"), first, last)
+    mapped = backfill.legacy_sales_mapped(t.legacy_sales.filter(overlap), t.store_aliases)
+    return backfill.reconcile(mapped, rollups.daily_channel_sales(t.txn_lines.filter(overlap)))

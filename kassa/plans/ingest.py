@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.functions.periods import date_range_filter
-from kassa.operators import ingest, rollups
+from kassa.operators import ingest, landing, rollups
 from kassa.sources.schemas import SCHEMAS
 from kassa.sources.sinks import replace_date_range
 from kassa.sources.tables import Tables
@@ -84,3 +84,9 @@ def refresh_everything(spark: SparkSession, pages: DataFrame, terminals: DataFra
     refresh_lines(spark, pages, terminals, f"{root}/txn_lines", date_from, date_to, f"{root}/quarantine")
     refresh_products(spark, f"{root}/txn_lines", f"{root}/product_sales", date_from, date_to)
     return refresh_daily(spark, f"{root}/txn_lines", f"{root}/daily_sales", date_from, date_to)
+
+
+def refresh_point_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Which sales points a broken-off fetch left incomplete, to know before refreshing from it."""
+    t = Tables(spark, root)
+    return landing.point_pages(t.partial_pages, t.sales_points)

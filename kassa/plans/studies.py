@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.operators import anomalies, basket, planning, terminals
+from kassa.operators import anomalies, basket, pairs, planning, terminals
 from kassa.session import materialised, new_run_folder
 from kassa.sources.hierarchy import product_dimension
 from kassa.sources.sinks import export_csv
@@ -105,3 +105,8 @@ def approx_weekly_orders(spark: SparkSession, root: str, rsd: float = 0.01) -> D
 
 def approx_slot_percentiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     return planning.approx_slot_percentiles(slot_demand(spark, root), accuracy)
+
+
+def product_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Products bought together over all history, for combo offers."""
+    return pairs.product_pairs(Tables(spark, root).txn_lines)

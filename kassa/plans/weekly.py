@@ -191,3 +191,8 @@ def as_rows(tables: dict) -> DataFrame:
 def weekly_report(spark: SparkSession, root: str, week_start=WEEK) -> DataFrame:
     """The weekly report as one frame of (table, row JSON)."""
     return as_rows(weekly_tables(spark, root, week_start))
+
+
+def store_hourly_profile(spark: SparkSession, root: str, week_start=WEEK) -> DataFrame:
+    """When each store is busy, for setting shift lengths and cooking slots."""
+    return sales.store_hourly_profile(Tables(spark, root).txn_lines, week_start)

@@ -72,6 +72,12 @@ ORDER_PAGES = T.StructType([
     T.StructField("outcome", T.StructType([T.StructField("hasMore", T.BooleanType())])),
 ])
 
+SALES_POINTS = T.StructType([
+    T.StructField("point_id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("store", T.StringType()),
+])
+
 TERMINALS = T.StructType([
     T.StructField("rnm", T.StringType()),
     T.StructField("store", T.StringType()),
@@ -137,6 +143,8 @@ SCHEDULE = T.StructType([
 SCHEMAS = {
     "txn_lines": TXN_LINES,
     "order_pages": ORDER_PAGES,
+    "partial_pages": ORDER_PAGES,
+    "sales_points": SALES_POINTS,
     "terminals": TERMINALS,
     "product_map": PRODUCT_MAP,
     "rota_rows": ROTA_ROWS,

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from kassa.operators import anomalies as anomaly_ops
+from kassa.operators import returns
 from kassa.plans import anomalies, backfill, catalogue, daily, ingest, monthly, staff, studies, weekly
 from kassa.sources.tables import Tables
 from tests.conftest import DATA_DIR, assert_same_rows, duck_over
@@ -31,7 +32,16 @@ def _cash_ratio_alerts_core(spark, root):
     return anomaly_ops.cash_ratio_alerts_raw(Tables(spark, root).txn_lines, "2026-03-23")
 
 
+def _return_audit_core(spark, root):
+    return returns.refunds_with_sales(Tables(spark, root).txn_lines).drop("date")
+
+
 CASES = {
+    "return_audit_core": _return_audit_core,
+    "refresh_point_pages": ingest.refresh_point_pages,
+    "store_hourly_profile": weekly.store_hourly_profile,
+    "spreadsheet_reconciliation": backfill.spreadsheet_reconciliation,
+    "product_pairs": studies.product_pairs,
     "staff_on_duty": staff.staff_on_duty,
     "low_sales_days_core": _low_sales_days_core,
     "cash_ratio_alerts_core": _cash_ratio_alerts_core,
