@@ -64,3 +64,13 @@ def daily_product_sales(lines: DataFrame) -> DataFrame:
         F.sum(exact("qty")).cast("double").alias("qty"),
         trunc_long(exact_sum("revenue")).alias("revenue"),
     )
+
+
+def daily_channels_by_date(lines: DataFrame, channels=settings.CHANNELS) -> DataFrame:
+    """Each date with the stores that have a line on it x the channels, missing cells 0: every date as if rebuilt alone."""
+    channel = payment_channel(F.col("online"), F.col("transaction_type"))
+    stores = lines.groupBy("date", F.col("store_name").alias("store")).agg(
+        *[exact_sum(F.when(channel == c, F.col("revenue"))).alias(c) for c in channels])
+    cells = [F.struct(F.lit(c).alias("payment_type"), F.coalesce(round_even_long(F.col(c)), F.lit(0)).cast("bigint").alias("revenue"))
+             for c in channels]
+    return stores.select("date", "store", F.inline(F.array(*cells)))

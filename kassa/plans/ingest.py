@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.functions.periods import date_range_filter
+from kassa.functions.periods import as_date, date_range_filter
 from kassa.operators import ingest, landing, rollups
+from kassa.session import materialised
 from kassa.sources.schemas import SCHEMAS
-from kassa.sources.sinks import replace_date_range
+from kassa.sources.sinks import append_rows, replace_date_range, replace_dates
 from kassa.sources.tables import Tables
 
 LINES_RANGE = ("2026-03-23", "2026-04-05")
@@ -90,3 +91,39 @@ def refresh_point_pages(spark: SparkSession, root: str) -> DataFrame:
     """Which sales points a broken-off fetch left incomplete, to know before refreshing from it."""
     t = Tables(spark, root)
     return landing.point_pages(t.partial_pages, t.sales_points)
+
+
+def merge_late_lines(spark: SparkSession, lines: DataFrame, tables_root: str, date_from=LINES_RANGE[0]) -> DataFrame:
+    """Add the lines of late orders, dated before ``date_from``, that the stored line table does not hold yet.
+
+    An order is known by its store, time and number. The daily tables of the touched dates are rebuilt first, from
+    the stored and the new lines, and the lines are appended last: a run that stops before the end finds the same orders
+    missing when it is repeated, and a run after a complete one adds nothing. Returns the daily channel rows of the
+    touched dates.
+    """
+    root = tables_root.rstrip("/")
+    late = materialised(lines.filter(F.col("date") < F.lit(as_date(date_from))), "late-lines")
+    stored = _read_stored(spark, f"{root}/txn_lines", "txn_lines")
+
+    def on_dates(df: DataFrame, dates: list) -> DataFrame:
+        return df.filter(F.col("date").isin(dates)) if dates else df.limit(0)
+
+    def dates_of(df: DataFrame) -> list:  # bounded by the days that orders can be late
+        return [r.date for r in df.select("date").distinct().collect()]
+
+    held = on_dates(stored, dates_of(late)).select("store_name", "datetime", "order_number").distinct().alias("held")
+    same = [F.col(f"late.{c}").eqNullSafe(F.col(f"held.{c}")) for c in ("store_name", "datetime", "order_number")]
+    new = materialised(late.alias("late").join(held, same, "left_anti"), "new-lines")
+    touched = dates_of(new)
+    if touched:
+        both = on_dates(stored, touched).unionByName(new)
+        replace_dates(rollups.daily_channels_by_date(both), f"{root}/daily_sales")
+        replace_dates(rollups.daily_product_sales(both), f"{root}/product_sales")
+        append_rows(new, f"{root}/txn_lines")
+    return on_dates(_read_stored(spark, f"{root}/daily_sales", "daily_sales"), touched)
+
+
+def merge_late_orders(spark: SparkSession, pages: DataFrame, terminals: DataFrame, tables_root: str,
+                      date_from=LINES_RANGE[0]) -> DataFrame:
+    """The late orders of landed pages into the stored tables."""
+    return merge_late_lines(spark, ingest.order_lines(pages, terminals), tables_root, date_from)

@@ -91,3 +91,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("dateFormat", "yyyy-MM-dd").csv(path))
+
+
+def replace_dates(batch: DataFrame, path: str) -> None:
+    """Replace exactly the dates that the batch holds rows for; all others stay."""
+    _overwrite_partitions(batch, path, ["date"])
