@@ -4,8 +4,9 @@ Every run of three words is a term, weighted by how often it occurs. The bits of
 of the fingerprint. The share of bits in which two fingerprints differ estimates the angle between the documents' term
 vectors, whose cosine is their likeness.
 
-The search cuts fingerprints into blocks, more than the radius. Two fingerprints within the radius agree in at
-least the surplus of blocks, so they meet in the table that is keyed by those blocks.
+A search within a few bits cuts fingerprints into blocks, more than the radius. Two fingerprints within the radius agree in
+at least the surplus of blocks, so they meet in the table that is keyed by those blocks. Near copies of documents differ in
+far more bits, for which no such table is selective. They are found by comparing fingerprints directly, many at a time.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from kassa.llm.words import as_bytes, mix, span_hashes, windows, word_bounds
 
 BITS = 256
 RUN = 3  # words of a term
-RADIUS = 7
+RADIUS = 50  # bits that hold near copies: of texts that share 75% of their 5-word shingles, the median is 31 and the most 50
+BLOCK = 1 << 14  # fingerprints compared at a time
 _SEEDS = mix(np.arange(1, BITS // 64 + 1, dtype=np.uint64))[:, None]
 _PLACES = np.arange(BITS // 8)[:, None] * 256
 _VOTES = 2.0 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) - 1
@@ -107,11 +109,12 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
     return with_next(documents).mapInArrow(run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
 
 
-def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS, surplus: int = 1) -> DataFrame:
+def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 7, surplus: int = 1) -> DataFrame:
     """All ``fingerprints`` (fingerprint: hex) within ``radius`` bits of each of ``queries`` (fingerprint).
 
     Returns distinct (query, found, distance). Fingerprints are cut into radius + surplus blocks, and each choice of
-    ``surplus`` blocks keys a table. More surplus means more tables with fewer false candidates. Nulls find nothing.
+    ``surplus`` blocks keys a table. More surplus means more tables with fewer false candidates, but beyond some ten bits
+    there is no good choice; ``near_documents`` has no such bound. Nulls find nothing.
     """
     count = radius + surplus
     digits = BITS // 4
@@ -130,15 +133,63 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RAD
     return keyed(queries, "query").join(keyed(fingerprints, "found"), "key").select("query", "found", distance.alias("distance")).where(F.col("distance") <= radius).distinct()
 
 
+def packed(prints: DataFrame) -> DataFrame:
+    """Blocks of the rows of ``prints`` (doc_id, fingerprint: hex), as two byte strings each: ids and fingerprints."""
+    def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def block() -> pa.RecordBatch:
+            ids = np.concatenate([batch.column(0).to_numpy() for batch in held])
+            texts = "".join(text for batch in held for text in batch.column(1).to_pylist())
+            return pa.RecordBatch.from_arrays([pa.array([ids.tobytes()]), pa.array([bytes.fromhex(texts)])], names=["ids", "prints"])
+        for batch in source:
+            for at in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(at, BLOCK)
+                if size + part.num_rows > BLOCK:
+                    yield block()
+                    held, size = [], 0
+                held.append(part)
+                size += part.num_rows
+        if size:
+            yield block()
+    return prints.select(F.col("doc_id").cast("long"), "fingerprint").dropna().mapInArrow(run, "ids binary, prints binary")
+
+
+def near_documents(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """All rows of ``prints`` (doc_id, fingerprint: hex) within ``radius`` bits of each row of ``queries`` (the same columns).
+
+    Returns one row for each distinct query that finds any: doc_id, fingerprint and ``near``, an array of (distance, doc_id) in
+    that order. Every query meets every fingerprint, so none within the radius is missed, and the time grows with the
+    product of both numbers. The queries are sent to all workers, at 40 bytes each. Nulls find nothing.
+    """
+    asked = packed(queries.select("doc_id", "fingerprint").distinct()).select(F.col("ids").alias("asked_ids"), F.col("prints").alias("asked"))
+    schema = pa.schema([("doc_id", pa.int64()), ("fingerprint", pa.string()), ("some", pa.list_(pa.struct([("distance", pa.int32()), ("doc_id", pa.int64())])))])
+
+    def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def records():
+            for batch in source:
+                for ids, found, asked_ids, wanted in rows(batch, 1):
+                    ids, words = np.frombuffer(ids, np.int64), np.frombuffer(found, np.uint64).reshape(-1, BITS // 64).T.copy()
+                    for doc, one in zip(np.frombuffer(asked_ids, np.int64).tolist(), np.frombuffer(wanted, np.uint64).reshape(-1, BITS // 64), strict=True):
+                        # half of the bits rule out nearly all
+                        half = np.bitwise_count(words[0] ^ one[0]) + np.bitwise_count(words[1] ^ one[1])
+                        at = np.flatnonzero(half <= radius)
+                        distance = half[at].astype(np.int32) + np.bitwise_count(words[2:, at] ^ one[2:, None]).sum(0, dtype=np.int32)
+                        near = distance <= radius
+                        if near.any():
+                            yield doc, one.tobytes().hex(), [{"distance": d, "doc_id": i} for d, i in zip(distance[near].tolist(), ids[at[near]].tolist(), strict=True)]
+        yield from batches(schema, records(), 256)
+
+    found = packed(prints).crossJoin(F.broadcast(asked)).mapInArrow(run, "doc_id long, fingerprint string, some array<struct<distance: int, doc_id: long>>")
+    return found.groupBy("doc_id", "fingerprint").agg(F.array_sort(F.flatten(F.collect_list("some"))).alias("near"))
+
+
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of all documents and of their edited texts.
 
-    For every hundredth doc_id, ``n_near`` counts the documents, itself included, whose fingerprints lie within the
-    radius; it is null for the others.
+    For every hundredth doc_id, ``near`` lists the documents, itself included, whose fingerprints lie within the radius, with
+    their distances, and ``n_near`` counts them; both are null for the others.
     """
     prints = stored(edited_fingerprints(table(spark, root, "documents")), "fingerprints")
-    sizes = prints.groupBy(F.col("fingerprint").alias("found")).agg(F.count("*").alias("n"))
-    asked = prints.where("doc_id % 100 = 0")
-    near = within_radius(asked, prints).join(sizes, "found").groupBy("query").agg(F.sum("n").alias("n_near"))
-    counted = asked.select("doc_id", "fingerprint").join(near, F.col("fingerprint") == F.col("query")).select("doc_id", "n_near")
-    return prints.join(counted, "doc_id", "left")
+    near = near_documents(prints.where("doc_id % 100 = 0"), prints)
+    return prints.join(near.withColumn("n_near", F.size("near").cast("long")), ["doc_id", "fingerprint"], "left").select(*prints.columns, "n_near", "near")

@@ -43,3 +43,26 @@ def test_search_finds_all_within_the_radius(spark):
     for surplus in (1, 2):
         got = fp.within_radius(prints.where(prints.fingerprint.isin([f"{x:064x}" for x in made[:50]])), prints, 7, surplus)
         assert {tuple(r) for r in got.collect()} == want
+
+
+def test_near_copies_are_found_with_their_distances(spark):
+    rng = random.Random(4)
+    rows = []
+    for k in range(40):
+        words = [f"w{rng.randrange(900)}" for _ in range(300)]
+        rows.append((10 * k, " ".join(words)))
+        for copy in range(1, 4):  # a few words changed
+            for at in rng.sample(range(300), copy):
+                words[at] = "other"
+            rows.append((10 * k + copy, " ".join(words)))
+    rows.append((10, rows[0][1]))  # an id that two texts share
+    made = [(doc, fp.fingerprint(text)) for doc, text in rows]
+    prints = spark.createDataFrame([(doc, one.hex()) for doc, one in made] + [(None, "0" * 64), (5, None)], "doc_id long, fingerprint string")
+    got = {(r.doc_id, r.fingerprint): [tuple(x) for x in r.near] for r in fp.near_documents(prints.where("doc_id % 10 = 0"), prints).collect()}
+
+    def distance(a, b):
+        return (int.from_bytes(a, "big") ^ int.from_bytes(b, "big")).bit_count()
+    assert got == {(doc, a.hex()): sorted((distance(a, b), other) for other, b in made if distance(a, b) <= fp.RADIUS) for doc, a in made if doc % 10 == 0}
+    for (doc, one), near in got.items():
+        if one == fp.fingerprint(dict(rows[:160])[doc]).hex():
+            assert {doc, doc + 1, doc + 2, doc + 3} <= {other for _, other in near}
