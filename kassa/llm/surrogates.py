@@ -9,6 +9,7 @@ was replaced is kept or shuffled. Without the key nobody can undo it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -166,16 +167,20 @@ class Surrogates:
                 taken.append(one)
             elif one[2] < taken[-1][2]:
                 taken[-1] = one
-        out, end, counts, names = [], 0, Counter(), set()
-        for a, b, _, kind in taken:
+        counts = Counter(kind for *_, kind in taken)
+        spans = [(a, b, kind) for a, b, _, kind in taken]
+        names = {w for a, b, kind in spans if kind == "person" for w in re.findall(r"[^\W\d_]{3,}", text[a:b])}
+        if names:  # the same people by one name only, wherever nothing else was found
+            ends = [b for _, b, _ in spans]
+            for m in re.finditer(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(names)))})(?!\w)", text):
+                after = bisect_right(ends, m.start())
+                if after == len(ends) or m.end() <= taken[after][0]:
+                    spans.append((*m.span(), "person"))
+        out, end = [], 0
+        for a, b, kind in sorted(spans):
             out += [text[end:a], self.replace(kind, text[a:b])]
-            counts[kind] += 1
-            names |= {w for w in re.findall(r"[^\W\d_]{3,}", text[a:b])} if kind == "person" else set()
             end = b
         new = "".join([*out, text[end:]])
-        if names:  # the same people by one name only; what was replaced already is left alone
-            fresh = {self.name(n) for n in names}
-            new = re.sub(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(names - fresh)))or '(?!)'})(?!\w)", lambda m: self.name(m[0]), new)
         return new, dict(counts)
 
 
