@@ -35,9 +35,9 @@ def dictionaries(labelled: DataFrame, sample: int = SAMPLE, excerpt: int = EXCER
     """
     usable = labelled.where("lang is not null and text is not null").where(F.col("text").rlike(r"\p{L}"))
     usable = usable.select("lang", F.xxhash64("text").alias("at"), "text")
-    sizes = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
-    # a share of each language's hashes that holds the sample twice over, then the lowest of them
-    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, (2 * sample + 50) / r["count"]))])
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("rows"), F.count_distinct("at").alias("texts")).orderBy(F.desc("rows"), "lang").collect()
+    # a share of each language's hashes that holds the sample twice over, however many copies there are, then the lowest of them
+    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, (2 * sample + 50) / r["texts"]))])
     likely = usable.where((F.col("at") / 2.0**64 + 0.5) <= share[F.col("lang")]) if sizes else usable
     chosen: dict[str, dict[int, str]] = {r["lang"]: {} for r in sizes}
     for r in likely.select("lang", "at", F.substring("text", 1, excerpt).alias("text")).distinct().toLocalIterator():

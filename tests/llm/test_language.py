@@ -22,3 +22,9 @@ def test_odd_rows(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
     none = docs.limit(0)
     assert language.identified(none, language.dictionaries(none)).collect() == []
+
+
+def test_copies_do_not_thin_out_a_dictionary(spark):
+    rows = spark.range(20_600).selectExpr("'xx' as lang", "if(id < 20000, 'copied', concat('text ', id)) as text")
+    contents = language.dictionaries(rows)
+    assert len(set(contents["xx"].decode().split("\n"))) == 200
