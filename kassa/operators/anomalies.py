@@ -144,8 +144,11 @@ def marker_gaps(sales: DataFrame, is_marker: Column, store: str, minutes: int) -
 
 
 def sales_gaps_raw(lines: DataFrame, week_start, minutes: int = DEFAULTS.gap_minutes) -> DataFrame:
-    p = WeekPeriods.of(week_start)
-    sales = _trimmed_sales(lines.filter(p.in_cur(F.col("date"))))
+    return sales_gaps_in(lines, *WeekPeriods.of(week_start).cur, minutes)
+
+
+def sales_gaps_in(lines: DataFrame, date_from, date_to, minutes: int = DEFAULTS.gap_minutes) -> DataFrame:
+    sales = _trimmed_sales(lines.filter(date_range_filter(F.col("date"), date_from, date_to)))
     g = marker_gaps(sales, F.lit(True), "store", minutes)
     return g.select("store", "date", "gap_start", "gap_end",
                     F.floor(F.col("_us") / MICROS_PER_MINUTE).cast("bigint").alias("gap_min"))
@@ -154,8 +157,13 @@ def sales_gaps_raw(lines: DataFrame, week_start, minutes: int = DEFAULTS.gap_min
 def stockout_gaps_raw(lines: DataFrame, week_start, keyword: str = DEFAULTS.stockout_keyword,
                       negation: str = DEFAULTS.stockout_negation, minutes: int = DEFAULTS.gap_minutes,
                       min_revenue: float = DEFAULTS.stockout_min_revenue) -> DataFrame:
-    p = WeekPeriods.of(week_start)
-    sales = _trimmed_sales(lines.filter(p.in_cur(F.col("date"))))
+    return stockout_gaps_in(lines, *WeekPeriods.of(week_start).cur, keyword, negation, minutes, min_revenue)
+
+
+def stockout_gaps_in(lines: DataFrame, date_from, date_to, keyword: str = DEFAULTS.stockout_keyword,
+                     negation: str = DEFAULTS.stockout_negation, minutes: int = DEFAULTS.gap_minutes,
+                     min_revenue: float = DEFAULTS.stockout_min_revenue) -> DataFrame:
+    sales = _trimmed_sales(lines.filter(date_range_filter(F.col("date"), date_from, date_to)))
     name = F.col("product")
     marker = (text.contains_ignore_case(name, keyword) & ~text.contains_ignore_case(name, negation)
               & ((F.col("qty") > 0) | (F.col("transaction_type") == "Non-Fiscal")))
@@ -201,13 +209,13 @@ def gap_summary(gaps: DataFrame) -> DataFrame:
     return per_store.unionByName(overall)
 
 
-def week_staff(lines: DataFrame, rows: DataFrame, aliases: DataFrame, week_start) -> DataFrame:
+def week_staff(lines: DataFrame, schedule: DataFrame, aliases: DataFrame, week_start) -> DataFrame:
     """Staff for every trading store-day of the week (store name trimmed): a small table that
-    every finding of the week can join."""
+    every finding of the week can join. ``schedule`` holds unpivoted or stored rota rows."""
     p = WeekPeriods.of(week_start)
     days = lines.filter(p.in_cur(F.col("date"))).select(
         text.strip_ws(F.col("store_name")).alias("store_name"), "date")
-    return staff_for_days(days, unpivot_rota(rows), aliases)
+    return staff_for_days(days, schedule, aliases)
 
 
 def with_staff(findings: DataFrame, staff_days: DataFrame) -> DataFrame:
@@ -216,7 +224,7 @@ def with_staff(findings: DataFrame, staff_days: DataFrame) -> DataFrame:
 
 def _staffed(df: DataFrame, lines: DataFrame, rows: DataFrame, aliases: DataFrame, week_start) -> DataFrame:
     """Attach staff, matched once for every trading store-day of the week (a small table)."""
-    return with_staff(df, week_staff(lines, rows, aliases, week_start))
+    return with_staff(df, week_staff(lines, unpivot_rota(rows), aliases, week_start))
 
 
 def low_sales_days(lines, rows, aliases, week_start, **kw) -> DataFrame:
@@ -235,29 +243,38 @@ def stockout_gaps(lines, rows, aliases, week_start, **kw) -> DataFrame:
     return _staffed(stockout_gaps_raw(lines, week_start, **kw), lines, rows, aliases, week_start)
 
 
-def anomaly_findings(lines: DataFrame, rows: DataFrame, aliases: DataFrame, week_start,
-                     staff_days: DataFrame | None = None) -> DataFrame:
-    """All findings of the week in one list; staff is matched once for the union (or taken from
-    ``staff_days``, the result of ``week_staff``)."""
+def raw_findings(lines: DataFrame, week_start) -> tuple:
+    """Low-sales days, cash alerts, sales gaps and stock-outs of the week, without staff."""
+    return (low_sales_days_raw(lines, week_start), cash_ratio_alerts_raw(lines, week_start),
+            sales_gaps_raw(lines, week_start), stockout_gaps_raw(lines, week_start))
+
+
+def anomaly_findings(lines: DataFrame, rows: DataFrame, aliases: DataFrame, week_start) -> DataFrame:
+    """All findings of the week in one list, each with its staff."""
+    return findings_list(raw_findings(lines, week_start), week_staff(lines, unpivot_rota(rows), aliases, week_start))
+
+
+def findings_list(found: tuple, staff_days: DataFrame) -> DataFrame:
+    """The results of ``raw_findings`` in one list, with the staff of ``week_staff``."""
+    low, cash, gaps, stockouts = found
     none_ts = F.lit(None).cast("timestamp_ntz")
     none_s = F.lit(None).cast("string")
     parts = [
-        low_sales_days_raw(lines, week_start).select(
+        low.select(
             F.lit("low_sales").alias("kind"), "store", "date", none_ts.alias("gap_start"),
             F.col("revenue").cast("double").alias("measure"), none_s.alias("label")),
-        cash_ratio_alerts_raw(lines, week_start).select(
+        cash.select(
             F.lit("cash_drop").alias("kind"), "store", "date", none_ts.alias("gap_start"),
             F.col("decline").cast("double").alias("measure"), F.col("alert").alias("label")),
-        sales_gaps_raw(lines, week_start).select(
+        gaps.select(
             F.lit("sales_gap").alias("kind"), "store", "date", "gap_start",
             F.col("gap_min").cast("double").alias("measure"), none_s.alias("label")),
-        stockout_gaps_raw(lines, week_start).select(
+        stockouts.select(
             F.lit("stockout").alias("kind"), "store", "date", "gap_start",
             F.col("rev_in_gap").cast("double").alias("measure"), none_s.alias("label")),
     ]
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
-    staff_days = week_staff(lines, rows, aliases, week_start) if staff_days is None else staff_days
     return with_staff(union, staff_days).select(
         "kind", "store", "date", "gap_start", "measure", "label", "staff")

@@ -23,14 +23,18 @@ NO_STAFF = "Unscheduled"
 EMPTY_SCHEDULE = "—"
 
 
-def schedule_with_fallback(rows: DataFrame, date_from, date_to, use_snapshots: bool = True) -> DataFrame:
-    """Snapshot rows in range; if there are none at all, the latest downloads' rows in range."""
+def schedule_with_fallback(rows: DataFrame, date_from, date_to, use_snapshots: bool = True,
+                           stored: DataFrame | None = None) -> DataFrame:
+    """Snapshot rows in range; if there are none at all, the latest downloads' rows in range.
+
+    Snapshots are those of the ``stored`` schedule table, or without it every download in ``rows``.
+    """
     rng = date_range_filter(F.col("date"), date_from, date_to)
     cols = ["date", "store", "shift", "employee"]
     fallback = unpivot_rota(latest_downloads(rows)).filter(rng).select(*cols)
     if not use_snapshots:
         return fallback
-    snapshots = unpivot_rota(rows)
+    snapshots = unpivot_rota(rows) if stored is None else stored
     any_snapshot = snapshots.limit(1).select(F.lit(1).alias("_any"))
     used_fallback = fallback.join(any_snapshot, how="left_anti")
     return snapshots.filter(rng).select(*cols).unionByName(used_fallback)
@@ -62,6 +66,21 @@ def label_matches(cands: DataFrame, labels: DataFrame) -> DataFrame:
         F.min("tier").alias("tier"))
 
 
+def on_duty(days: DataFrame, schedule: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The rota rows that belong to each distinct (store_name, date) of ``days``, with trimmed ``employee`` and ``shift``."""
+    keys = days.select("store_name", "date").distinct()
+    sched = schedule.select(
+        "date", _norm(F.col("store")).alias("label"), strip_ws(F.col("shift")).alias("shift"), strip_ws(F.col("employee")).alias("employee"),
+        "ordinal", "snapshot_date", "sheet_id", "row_no")
+    labels = sched.select("label").distinct()
+    names = keys.select("store_name").distinct()
+    matches = label_matches(store_candidates(names, aliases.select("alias", "store", "kind")), labels)
+    hits = keys.join(matches, "store_name").join(sched, ["label", "date"])
+    best = Window.partitionBy("store_name", "date")
+    hits = hits.withColumn("_best", F.min("tier").over(best)).filter(F.col("tier") == F.col("_best"))
+    return hits.filter((F.col("employee") != "") & (F.lower("employee") != "nan"))
+
+
 def staff_for_days(days: DataFrame, schedule: DataFrame, aliases: DataFrame) -> DataFrame:
     """``staff`` for each distinct (store_name, date) of ``days``.
 
@@ -71,20 +90,10 @@ def staff_for_days(days: DataFrame, schedule: DataFrame, aliases: DataFrame) ->
     an empty schedule every day is '—'.
     """
     keys = days.select("store_name", "date").distinct()
-    sched = schedule.select(
-        "date", _norm(F.col("store")).alias("label"), "shift", "employee", "ordinal", "snapshot_date",
-        "sheet_id", "row_no")
-    labels = sched.select("label").distinct()
-    names = keys.select("store_name").distinct()
-    matches = label_matches(store_candidates(names, aliases.select("alias", "store", "kind")), labels)
-    hits = keys.join(matches, "store_name").join(sched, ["label", "date"])
-    best = Window.partitionBy("store_name", "date")
-    hits = hits.withColumn("_best", F.min("tier").over(best)).filter(F.col("tier") == F.col("_best"))
-    emp = strip_ws(F.col("employee"))
-    shift = strip_ws(F.col("shift"))
+    emp, shift = F.col("employee"), F.col("shift")
     entry = F.when(shift.isNull() | F.lower(shift).isin(*BLANK_SHIFTS), emp).otherwise(
         F.concat(emp, F.lit(" ("), shift, F.lit(")")))
-    hits = hits.filter((emp != "") & (F.lower(emp) != "nan")).withColumn("entry", entry)
+    hits = on_duty(days, schedule, aliases).withColumn("entry", entry)
     rank = F.struct("ordinal", "snapshot_date", "sheet_id", "row_no")
     firsts = hits.groupBy("store_name", "date", "entry").agg(F.min(rank).alias("_rank"))
     listed = firsts.groupBy("store_name", "date").agg(

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.functions.periods import WeekPeriods
-from kassa.operators import anomalies, returns
+from kassa.functions.periods import WeekPeriods, as_date
+from kassa.operators import anomalies, anomaly_history, returns
 from kassa.sources.rota import unpivot_rota
 from kassa.sources.tables import Tables
 
@@ -58,6 +60,13 @@ def gap_summary(spark: SparkSession, root: str, date_from="2026-03-16", date_to=
     return anomalies.gap_summary(modifier_gaps(spark, root, date_from, date_to))
 
 
+def staff_anomaly_history(spark: SparkSession, root: str, first_week="2025-09-29", last_week=WEEK) -> DataFrame:
+    """On whose days anomalies pile up, against the chain's rate: a lead for loss prevention, not a proof."""
+    t = Tables(spark, root)
+    lines = t.lines(as_date(first_week) - dt.timedelta(weeks=anomaly_history.BASE_WEEKS), as_date(last_week) + dt.timedelta(days=6))
+    return anomaly_history.staff_history(lines, unpivot_rota(t.rota_rows), t.store_aliases, first_week, last_week)
+
+
 def return_audit(spark: SparkSession, root: str) -> DataFrame:
     """Refunds without a sale, or above it, are a sign of till fraud."""
     t = Tables(spark, root)

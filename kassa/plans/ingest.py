@@ -93,6 +93,34 @@ def refresh_point_pages(spark: SparkSession, root: str) -> DataFrame:
     return landing.point_pages(t.partial_pages, t.sales_points)
 
 
+def refresh_complete_stores(spark: SparkSession, pages: DataFrame, points: DataFrame, terminals: DataFrame, tables_root: str,
+                            date_from=LINES_RANGE[0], date_to=LINES_RANGE[1]) -> DataFrame:
+    """Refresh from a fetch that broke off, without losing what it did not bring.
+
+    Only stores all of whose sales points landed completely have their stored lines of the range replaced. New lines of other
+    stores or dates go to ``held_back``, where each range has its own partition. The daily tables follow from the stored lines,
+    and a rerun ends in the same state. Returns the daily channel rows of the range.
+    """
+    root = tables_root.rstrip("/")
+    in_range = date_range_filter(F.col("date"), date_from, date_to)
+    landed = landing.point_pages(pages, points).filter(F.col("store").isNotNull())
+    complete = landed.groupBy(F.col("store").alias("store_name")).agg(F.min("complete").alias("ready")).filter("ready")
+    ready = materialised(complete.select("store_name", "ready"), "complete-stores")
+
+    def marked(lines: DataFrame) -> DataFrame:
+        return lines.join(ready, "store_name", "left").withColumn("ready", F.coalesce("ready", F.lit(False)))
+
+    new = materialised(marked(ingest.order_lines(pages, terminals)).withColumn("taken", in_range & F.col("ready")), "new-lines")
+    held = new.filter(~F.coalesce("taken", F.lit(False))).drop("ready", "taken")
+    held.write.mode("overwrite").parquet(f"{root}/held_back/refreshed={as_date(date_from)}_{as_date(date_to)}")
+    stored = _read_stored(spark, f"{root}/txn_lines", "txn_lines")
+    kept = marked(stored.filter(in_range)).filter(~F.col("ready"))
+    batch = kept.select(stored.columns).unionByName(new.filter("taken").select(stored.columns))
+    replace_date_range(spark, batch, f"{root}/txn_lines", date_from, date_to)
+    refresh_products(spark, f"{root}/txn_lines", f"{root}/product_sales", date_from, date_to)
+    return refresh_daily(spark, f"{root}/txn_lines", f"{root}/daily_sales", date_from, date_to)
+
+
 def merge_late_lines(spark: SparkSession, lines: DataFrame, tables_root: str, date_from=LINES_RANGE[0]) -> DataFrame:
     """Add the lines of late orders, dated before ``date_from``, that the stored line table does not hold yet.
 

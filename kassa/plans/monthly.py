@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kassa.functions.periods import MonthPeriods
 from kassa.operators import catalog, health
-from kassa.plans.weekly import as_rows
+from kassa.plans.weekly import as_fields
 from kassa.session import materialised
 from kassa.settings import MonthlySignalThresholds
 from kassa.sources.hierarchy import product_dimension
@@ -76,5 +76,5 @@ def monthly_tables(spark: SparkSession, root: str, month=MONTH,
 
 
 def monthly_report(spark: SparkSession, root: str, month=MONTH) -> DataFrame:
-    """The monthly report as one frame of (table, row JSON)."""
-    return as_rows(monthly_tables(spark, root, month))
+    """The monthly report as one frame of (section, row_key, field, number, text)."""
+    return as_fields(monthly_tables(spark, root, month))

@@ -10,7 +10,7 @@ from kassa.operators import staff
 from kassa.sources.rota import stamp_snapshot, unpivot_rota
 from kassa.sources.schemas import SCHEDULE
 from kassa.sources.sinks import replace_snapshot
-from kassa.sources.tables import Tables
+from kassa.sources.tables import Tables, path_exists
 
 
 def rota_unpivot(spark: SparkSession, root: str) -> DataFrame:
@@ -30,9 +30,28 @@ def store_rota_snapshot(spark: SparkSession, rows: DataFrame, schedule_table: st
     return stored.filter(cond)
 
 
+def store_rota_snapshots(spark: SparkSession, rows: DataFrame, schedule_table: str, as_of) -> None:
+    """Store every download up to ``as_of`` as its half-month snapshot, oldest first: the last one of each half stays."""
+    dates = rows.filter(F.col("snapshot_date") <= F.lit(as_date(as_of))).select("snapshot_date").distinct()
+    last = {(r[0].year, r[0].month, r[0].day <= 15): r[0] for r in sorted(dates.collect())}  # two a month
+    for day in last.values():
+        store_rota_snapshot(spark, rows, schedule_table, day)
+
+
+def stored_schedule(spark: SparkSession, schedule_table: str) -> DataFrame:
+    """The stored snapshots as rota rows. They keep no sheet positions, so the staff of a day is listed by name."""
+    if not path_exists(spark, schedule_table):
+        stored = spark.createDataFrame([], SCHEDULE)
+    else:
+        stored = spark.read.schema(SCHEDULE).parquet(schedule_table)
+    return stored.select("date", "store", "shift", "employee", *[F.lit(0).alias(c) for c in ("ordinal", "snapshot_date", "sheet_id", "row_no")])
+
+
 def schedule_with_fallback(spark: SparkSession, root: str, date_from="2026-03-01", date_to="2026-03-29",
-                           use_snapshots: bool = True) -> DataFrame:
-    return staff.schedule_with_fallback(Tables(spark, root).rota_rows, date_from, date_to, use_snapshots)
+                           use_snapshots: bool = True, schedule_table: str | None = None) -> DataFrame:
+    """The staff schedule of some dates, from the stored ``schedule_table`` if one is given."""
+    stored = stored_schedule(spark, schedule_table) if schedule_table else None
+    return staff.schedule_with_fallback(Tables(spark, root).rota_rows, date_from, date_to, use_snapshots, stored)
 
 
 def staff_on_duty(spark: SparkSession, root: str, date_from="2026-03-23", date_to="2026-03-29") -> DataFrame:

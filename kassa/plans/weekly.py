@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kassa.functions.periods import WeekPeriods
 from kassa.operators import anomalies, basket, catalog, health, sales
 from kassa.session import materialised
 from kassa.sources.hierarchy import product_dimension
+from kassa.sources.rota import unpivot_rota
 from kassa.sources.tables import Tables
 
 WEEK = "2026-03-23"
+REPORT_KEYS = ("kind", "metric", "store", "payment_type", "category", "subcategory", "featured", "product_en", "display", "date", "gap_start")
 
 
 def _window(spark: SparkSession, root: str, week_start) -> tuple:
@@ -144,15 +147,23 @@ def weekly_tables(spark: SparkSession, root: str, week_start=WEEK) -> dict:
     Aggregates that several tables share are computed once and stored for this call only.
     """
     t, lines, dim = _window(spark, root, week_start)
+    return report_tables(lines, dim, unpivot_rota(t.rota_rows), t.store_aliases, week_start)
+
+
+def report_tables(lines: DataFrame, dim: DataFrame, schedule: DataFrame, aliases: DataFrame, week_start,
+                  daily: DataFrame | None = None) -> dict:
+    """The report over given lines, product hierarchy and rota. Store revenue comes from the ``daily`` channel table, if given."""
     p = WeekPeriods.of(week_start)
-    daily = materialised(sales.window_daily(lines, week_start), "daily")
+    daily = sales.window_daily(lines, week_start) if daily is None else daily.filter(p.in_window(F.col("date")))
+    daily = materialised(daily, "daily")
     enriched = catalog.enrich_weekly(lines.filter(p.in_two_weeks(F.col("date"))), dim).select(
         *catalog.WEEKLY_ENRICHED_COLUMNS)
     profiles = tuple(materialised(x, "profiles") for x in basket.weekly_profiles(lines, dim, week_start))
     mix = materialised(health.product_mix_weekly(enriched, week_start), "product-mix")
     matrix = materialised(sales.store_week_matrix(lines, week_start, daily), "store-matrix")
-    rows, aliases = t.rota_rows, t.store_aliases
-    staff_days = materialised(anomalies.week_staff(lines, rows, aliases, week_start), "staff")
+    staff_days = materialised(anomalies.week_staff(lines, schedule, aliases, week_start), "staff")
+    found = tuple(materialised(x, "findings") for x in anomalies.raw_findings(lines, week_start))
+    low_sales, cash_alerts, gaps, stockouts = (anomalies.with_staff(x, staff_days) for x in found)
     return {
         "executive_snapshot": sales.executive_snapshot(lines, week_start, daily),
         "store_week_matrix": matrix,
@@ -170,27 +181,37 @@ def weekly_tables(spark: SparkSession, root: str, week_start=WEEK) -> dict:
         "product_mix_weekly": mix,
         "menu_signals_weekly": health.menu_signals_weekly(mix),
         "store_week_scorecard": _scorecard(lines, dim, week_start, matrix, profiles[0]),
-        "low_sales_days": anomalies.with_staff(anomalies.low_sales_days_raw(lines, week_start), staff_days),
+        "low_sales_days": low_sales,
         "cash_baseline": anomalies.cash_baseline(lines, week_start),
-        "cash_ratio_alerts": anomalies.with_staff(anomalies.cash_ratio_alerts_raw(lines, week_start), staff_days),
-        "sales_gaps": anomalies.with_staff(anomalies.sales_gaps_raw(lines, week_start), staff_days),
-        "stockout_gaps": anomalies.with_staff(anomalies.stockout_gaps_raw(lines, week_start), staff_days),
-        "anomaly_findings_with_staff": anomalies.anomaly_findings(lines, rows, aliases, week_start, staff_days),
+        "cash_ratio_alerts": cash_alerts,
+        "sales_gaps": gaps,
+        "stockout_gaps": stockouts,
+        "anomaly_findings_with_staff": anomalies.findings_list(found, staff_days),
     }
 
 
-def as_rows(tables: dict) -> DataFrame:
-    """All tables of a report in one frame: (table, row as JSON text)."""
+def as_fields(tables: dict) -> DataFrame:
+    """All tables of a report in one frame, a row for each field: (section, row_key, field, number, text).
+
+    ``section`` is the table and ``row_key`` joins the columns that tell its rows apart. Numbers stand in ``number``, all else in ``text``.
+    """
     out = None
     for name, df in tables.items():
-        part = df.select(F.lit(name).alias("table"), F.to_json(F.struct(*df.columns)).alias("row"))
+        keys = [c for c in REPORT_KEYS if c in df.columns]
+        fields = [F.struct(
+            F.lit(f.name).alias("field"),
+            (F.col(f.name) if isinstance(f.dataType, T.NumericType) else F.lit(None)).cast("double").alias("number"),
+            (F.lit(None) if isinstance(f.dataType, T.NumericType) else F.col(f.name)).cast("string").alias("text"),
+        ) for f in df.schema.fields if f.name not in keys]
+        key = F.concat_ws(" | ", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in keys])
+        part = df.select(F.lit(name).alias("section"), key.alias("row_key"), F.inline(F.array(*fields)))
         out = part if out is None else out.unionByName(part)
     return out
 
 
 def weekly_report(spark: SparkSession, root: str, week_start=WEEK) -> DataFrame:
-    """The weekly report as one frame of (table, row JSON)."""
-    return as_rows(weekly_tables(spark, root, week_start))
+    """The weekly report as one frame of (section, row_key, field, number, text)."""
+    return as_fields(weekly_tables(spark, root, week_start))
 
 
 def store_hourly_profile(spark: SparkSession, root: str, week_start=WEEK) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import glob
+import os
 import shutil
 
 from kassa.functions.periods import last_complete_month, last_complete_week
@@ -17,7 +18,9 @@ from tests.helpers import line, lines_df
 
 def test_reports_see_a_replaced_table(spark, sf_dir, tmp_path):
     root = str(tmp_path / "tables")
-    shutil.copytree(sf_dir, root)
+    os.mkdir(root)
+    for path in glob.glob(f"{sf_dir}/*.parquet"):
+        shutil.copyfile(path, f"{root}/{os.path.basename(path)}")
     assert anomalies.anomaly_findings_with_staff(spark, root).count() > 0
     assert weekly.weekly_tables(spark, root)["store_week_matrix"].count() > 0
     (tmp_path / "tables" / "txn_lines.parquet").unlink()
