@@ -10,6 +10,7 @@ other, whole documents at a time.
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from kassa.llm.tables import batches, rows, stored, table
 
 BINS = 4096  # steps in which a pattern's seeded order is summed up before it is sorted
-MOST_PATTERNS = 20_000  # patterns that the driver solves at once
 
 
 def cheapest_flow(supply: list[int], members: list[list[int]], quotas: list[int], laps: int) -> list[dict[int, int]]:
@@ -72,25 +72,40 @@ def cheapest_flow(supply: list[int], members: list[list[int]], quotas: list[int]
             edges[e ^ 1][1] += words
 
 
-def mixed(documents: DataFrame, quotas: dict[str | None, float], laps: int = 2, seed: int = 0) -> DataFrame:
+def routed(supply: list[int], members: list[list[int]], quotas: list[int], laps: int) -> list[dict[int, int]]:
+    """As ``cheapest_flow``, which only gets the patterns that share a source with another or have several.
+
+    All others have one way to go, so a corpus of a million separate sources costs no more than a look at each.
+    """
+    users = Counter(s for sources in members for s in sources)
+    out = [{s: min(quotas[s], laps * words) for s in sources} for words, sources in zip(supply, members, strict=True)]
+    tied = [p for p, sources in enumerate(members) if len(sources) > 1 or any(users[s] > 1 for s in sources)]
+    names = sorted({s for p in tied for s in members[p]})
+    place = {s: k for k, s in enumerate(names)}
+    for p, flow in zip(tied, cheapest_flow([supply[p] for p in tied], [[place[s] for s in members[p]] for p in tied], [quotas[s] for s in names], laps), strict=True):
+        out[p] = {names[k]: words for k, words in flow.items()}
+    return out
+
+
+def mixed(documents: DataFrame, quotas: dict[str | None, float], laps: int = 2, seed: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
     """Take documents (doc_id, size, sources: array of names) so that each source's words come near its quota.
 
     Returns doc_id, size, sources, ``takers`` (the source that each repetition of the document counts for) and ``taken``,
     the words taken. No document is taken more than ``laps`` times. The same rows and seed give the same mix in any order
     of rows or partitions, but for equal ids and sizes, which may change places. Null and empty ``sources`` take no part
     unless a quota is named for null, which stands for a null inside the array. Sizes of null or zero are never taken.
+    Columns named in ``keep`` stay on their rows. The driver holds a few numbers for each pattern of sources.
     """
-    docs = documents.select("doc_id", "size", "sources", F.array_sort(F.array_distinct(F.coalesce("sources", F.array().cast("array<string>")))).alias("pattern"),
+    docs = documents.select("doc_id", "size", "sources", *keep, F.array_sort(F.array_distinct(F.coalesce("sources", F.array().cast("array<string>")))).alias("pattern"),
                             F.coalesce("size", F.lit(0)).cast("long").alias("words"), F.xxhash64("doc_id", F.lit(seed)).alias("order"))
     docs = docs.withColumn("bin", F.floor((F.col("order") / 2.0**64 + 0.5) * BINS).cast("int"))
     sums = stored(docs.groupBy("pattern", "bin").agg(F.sum("words").alias("words")), "bins")
-    totals = sums.groupBy("pattern").agg(F.sum("words").alias("words")).limit(MOST_PATTERNS + 1).collect()
-    if len(totals) > MOST_PATTERNS:
-        raise ValueError(f"more than {MOST_PATTERNS} patterns of sources; merge some sources first")
+    totals = sums.groupBy("pattern").agg(F.sum("words").alias("words")).collect()
     totals.sort(key=lambda r: [(s is None, s or "") for s in r["pattern"]])
     names = list(quotas)
-    members = [[k for k, name in enumerate(names) if name in r["pattern"]] for r in totals]
-    flows = cheapest_flow([r["words"] for r in totals], members, [round(quotas[n]) for n in names], laps)
+    place = {name: k for k, name in enumerate(names)}
+    members = [sorted(place[name] for name in r["pattern"] if name in place) for r in totals]
+    flows = routed([r["words"] for r in totals], members, [round(quotas[n]) for n in names], laps)
     plan = []
     for r, flow in zip(totals, flows, strict=True):
         at = 0
@@ -109,7 +124,7 @@ def mixed(documents: DataFrame, quotas: dict[str | None, float], laps: int = 2,
     takers = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(laps - 1)), lambda lap: F.transform(
         F.filter("flows", lambda f: (f["low"] <= middle + lap * F.col("total")) & (middle + lap * F.col("total") < f["high"])), lambda f: f["taker"])))
     takers = F.when(F.col("words") > 0, F.coalesce(takers, F.array().cast("array<string>"))).otherwise(F.array().cast("array<string>"))
-    return placed.select("doc_id", "size", "sources", takers.alias("takers")).withColumn("taken", F.coalesce(F.size("takers") * F.col("size"), F.lit(0)).cast("long"))
+    return placed.select("doc_id", "size", "sources", *keep, takers.alias("takers")).withColumn("taken", F.coalesce(F.size("takers") * F.col("size"), F.lit(0)).cast("long"))
 
 
 def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> dict[str | None, float]:
@@ -132,29 +147,31 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...] = (5,
     return {s: out[s] for s in names}
 
 
-def sized(documents: DataFrame) -> DataFrame:
-    """doc_id, source and ``size`` in words of every row of ``documents`` (doc_id, text, source)."""
-    schema = pa.schema([("doc_id", pa.int64()), ("source", pa.string()), ("size", pa.int64())])
+def sized(documents: DataFrame, row: str | None = None) -> DataFrame:
+    """doc_id, source, ``size`` in words and ``row`` (a column of whole numbers, or null) of every row of ``documents`` (doc_id, text, source)."""
+    schema = pa.schema([("doc_id", pa.int64()), ("source", pa.string()), ("size", pa.int64()), ("row", pa.int64())])
 
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            yield from batches(schema, ((doc, name, len((text or "").encode("utf-8", "surrogatepass").split())) for doc, name, text in rows(batch)))
-    return documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text").mapInArrow(run, "doc_id long, source string, size long")
+            yield from batches(schema, ((doc, name, len((text or "").encode("utf-8", "surrogatepass").split()), number) for doc, name, text, number in rows(batch)))
+    return documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text", (F.col(row) if row else F.lit(None)).cast("long").alias("row")).mapInArrow(
+        run, "doc_id long, source string, size long, row long")
 
 
-def source_mix(documents: DataFrame, seed: int = 0) -> DataFrame:
+def source_mix(documents: DataFrame, seed: int = 0, row: str | None = None) -> DataFrame:
     """Mix ``documents`` (doc_id, text, source) to the default targets of their sources.
 
     Returns every row's doc_id, ``size``, ``source_size`` and ``target`` (its source's words and the words wanted of it) and
-    ``taken``. A null source is one like any other; a null text has no words. The sources are assumed few enough to list.
+    ``taken``. A null source is one like any other; a null text has no words. The driver lists the sources. With ``row``, a column
+    of whole numbers, each row keeps its number as ``row``, which tells apart rows that share an id.
     """
-    docs = stored(sized(documents), "sizes")
+    docs = stored(sized(documents, row), "sizes")
     sizes = {r["source"]: r["size"] for r in docs.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = source_targets(sizes)
     known = docs.sparkSession.createDataFrame([(s, sizes[s], float(t)) for s, t in targets.items()], "source string, source_size long, target double")
-    taken = mixed(docs.select("doc_id", "size", F.array("source").alias("sources")), targets, seed=seed)
+    taken = mixed(docs.select("doc_id", "size", F.array("source").alias("sources"), "row"), targets, seed=seed, keep=("row",))
     return taken.withColumn("source", F.col("sources")[0]).join(known.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).select(
-        "doc_id", "size", "source_size", "target", "taken", "source")
+        "doc_id", "size", "source_size", "target", "taken", "source", *(["row"] if row else []))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

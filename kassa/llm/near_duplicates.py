@@ -11,9 +11,10 @@ H, so some segment holds the same shingles in both documents, or the same but on
 3. Documents under one key are candidates. Small groups are paired, and since two linked documents agree in all segments
    but H, a pair that meets too seldom is dropped. Most documents in large groups merely quote a common passage, and agree
    with any partner in more segments than that fills, so they need no more.
-4. For the others, mostly copies of one text, the rarest of their shingles are indexed, as many as a partner may lack. Again
-   small groups are paired. In a large one all are compared with one member, then with one that is not in the component
-   of the first, and so on: links within a component need not be found.
+4. For the others, mostly copies of one text, the rarest of their shingles are indexed, as many as a partner may lack. All of
+   a group are compared with its most central member, the one with the fewest shingles of its own, then with the most central of those that
+   are not in its component yet. That joins nearly all copies. Links within a component need not be found, so what is left are pairs across
+   components, and of those only the ones that sizes, ranks and parities do not rule out.
 5. Candidates are verified on their full sets, and links are joined into components.
 
 No link is lost, and no group is expanded into all of its pairs.
@@ -36,7 +37,8 @@ from kassa.llm.tables import batches, rows, stored, table
 from kassa.llm.words import as_bytes, mix, shingle_sets
 
 FEW = 24  # members of a key that are paired with each other
-HUBS = 2  # after so many members compared with all others, what is left of a group is paired in full
+HUBS = 2  # members of a large group that all others are compared with
+HELD_SETS = 128  # sets that a task compares with others at a time
 AGREE = 0.1  # segments, as a share of its size, in which a document agrees with any partner at least
 COMMON = 0.1  # share of a text that unrelated documents also hold, for weighing candidates
 CANDIDATE = 20.0  # index rows that cost as much as one candidate
@@ -270,6 +272,41 @@ def links_among(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return both.mapInArrow(_verified(words, percent), "a long, b long")
 
 
+def _met_in_cells(words: int, percent: int):
+    """Rows (cell, doc, text, partners) sorted by cell, those without partners first: their sets are held, the others stream past."""
+    def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found():
+            now, held = None, {}
+            for batch in source:
+                for cell, doc, text, partners in rows(batch, 64):
+                    if cell != now:
+                        now, held = cell, {}
+                    shingles = _unpacked(text, words)
+                    if partners is None:
+                        held[doc] = shingles
+                        continue
+                    for other in partners:
+                        shared = int(np.isin(shingles, held[other], assume_unique=True).sum())
+                        if 100 * shared >= percent * (len(shingles) + len(held[other]) - shared):
+                            yield other, doc
+        yield from batches(LINKS, found())
+    return run
+
+
+def links_in_cells(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """As ``links_among``, for pairs (a, b, of) in which the same few documents a of a group ``of`` meet many b.
+
+    A cell holds ``HELD_SETS`` documents a at most, about, and each b comes to it once, not once for each pair.
+    """
+    sizes = pairs.groupBy("of").agg(F.approx_count_distinct("a").alias("as"), F.approx_count_distinct("b").alias("bs"))
+    shares = [F.pmod(F.xxhash64(end), F.ceil(F.col(f"{end}s") / most)) for end, most in (("a", HELD_SETS), ("b", 16 * HELD_SETS))]
+    placed = pairs.join(sizes, "of").select("a", "b", F.xxhash64("of", *shares).alias("cell"))
+    held = placed.select("cell", F.col("a").alias("doc")).distinct().withColumn("partners", F.lit(None).cast("array<bigint>"))
+    passing = placed.groupBy("cell", F.col("b").alias("doc")).agg(F.collect_set("a").alias("partners"))
+    both = held.union(passing).join(texts, "doc").select("cell", "doc", "text", "partners")
+    return both.repartition("cell").sortWithinPartitions("cell", F.col("partners").isNotNull()).mapInArrow(_met_in_cells(words, percent), "a long, b long")
+
+
 def parities(shingles: np.ndarray) -> np.ndarray:
     """256 bits, each telling whether an odd number of shingles falls to it. Sets differ in at least as many shingles as bits."""
     odd = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1
@@ -277,13 +314,13 @@ def parities(shingles: np.ndarray) -> np.ndarray:
 
 
 def rarest_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """An index (key, doc, size, before) of texts (doc, text) by their rarest shingles, ties by hash.
+    """An index (key, doc, size, before, alone) of texts (doc, text) by their rarest shingles, ties by hash.
 
     Linked documents share at least ``percent`` of each one's shingles, so each need only index what it can lack and one
     more. Shingles that a single text has come first and match nothing, so they are counted but not kept. ``before`` counts the
-    text's shingles that are rarer. At the first shingle that two texts share, all of those are in one text only. Parities of the whole set go along.
+    text's shingles that are rarer, ``alone`` those that no other text has. At the first shingle that two texts share, all of those are in one text only. Parities of the whole set go along.
     """
-    schema = pa.schema([("key", pa.int64()), ("doc", pa.int64()), ("size", pa.int32()), *((x, pa.int64()) for x in SKETCH)])
+    schema = pa.schema([("key", pa.int64()), ("doc", pa.int64()), ("size", pa.int32()), *((x, pa.int64()) for x in SKETCH)])  # of a text's every shingle
 
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
@@ -295,7 +332,7 @@ def rarest_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
     common = every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     of_doc = Window.partitionBy("doc")
     ranked = every.join(common, "key").withColumn("rank", F.row_number().over(of_doc.orderBy("n", "key"))).withColumn("common", F.count("*").over(of_doc))
-    return ranked.where(F.expr(f"rank <= common - ceil({percent} * size / 100) + 1")).select("key", "doc", "size", F.expr("cast(size - common + rank - 1 as int)").alias("before"), *SKETCH)
+    return ranked.where(F.expr(f"rank <= common - ceil({percent} * size / 100) + 1")).select("key", "doc", "size", F.expr("cast(size - common + rank - 1 as int)").alias("before"), F.expr("cast(size - common as int)").alias("alone"), *SKETCH)
 
 
 def linked_components(documents: DataFrame, words: int = 5, percent: int = 75) -> tuple[DataFrame, DataFrame]:
@@ -323,23 +360,43 @@ def linked_components(documents: DataFrame, words: int = 5, percent: int = 75) -
         return parts, sizes
     texts = stored(texts.join(central, "doc"), "texts")
     index = stored(rarest_shingles(texts, words, percent), "index")
-    for hubs in range(HUBS + 1):
-        placed = index.join(parts.withColumnRenamed("id", "doc"), "doc", "left").withColumn("part", F.coalesce("component", "doc"))
-        # a text whose rarer shingles are too many for a link with any other in the group can go
-        least = placed.groupBy("key").agg(F.min("before").alias("least"))
-        placed = placed.join(least, "key").where(F.expr(f"before + least <= {100 - percent} * (size + 100 * size / {percent}) / {100 + percent}")).drop("least")
-        first = placed.groupBy("key").agg(F.min_by("part", "doc").alias("first"), F.count("*").alias("n")).where("n > 1")
-        placed = placed.join(first, "key").withColumn("settled", F.col("part") == F.col("first") if hubs else F.lit(False))
-        groups = placed.groupBy("key").agg(F.min(F.when(~F.col("settled"), F.col("doc"))).alias("hub"))
-        placed = stored(placed.join(groups.where("hub is not null"), "key").select("key", "doc", "size", F.lit(0).alias("weight"), "before", "settled", *SKETCH, "part", "hub", "n"), "placed")
-        if placed.isEmpty():
-            break
-        pairs = _met(placed.select("key", "doc", "size", "weight", "before", "settled", *SKETCH, "part"), percent, FEW if hubs < HUBS else None, True).select("a", "b").distinct()
-        parts = stored(connected_components(links_among(pairs, texts, words, percent).union(parts)), "components")
-        index = placed.where(f"n > {FEW} and doc <> hub").select("key", "doc", "size", "before", *SKETCH)
+    for hub in range(HUBS + 1):
+        placed = index.join(parts.withColumnRenamed("id", "doc"), "doc", "left").withColumn("part", F.coalesce("component", "doc")).drop("component")
+        pairs = stored(_across(_open(placed, percent), hub if hub < HUBS else None, percent), "pairs")
+        parts = stored(connected_components(links_in_cells(pairs, texts, words, percent).union(parts)), "components")
     return parts, sizes
 
 
+def _open(placed: DataFrame, percent: int) -> DataFrame:
+    """The groups with several components, without texts whose rarer shingles are too many for a link with any other in the group."""
+    groups = placed.groupBy("key").agg(F.min("before").alias("least"), (F.min("part") < F.max("part")).alias("open")).where("open")
+    return stored(placed.join(groups, "key").where(f"before + least <= {100 - percent} * (size + 100 * size / {percent}) / {100 + percent}").drop("least", "open"), "placed")
+
+
+def _across(placed: DataFrame, hub: int | None, percent: int) -> DataFrame:
+    """Pairs (a, b) of a group that may be linked and lie in different components: with one member a, or all of them.
+
+    Hub 0 is the most central member, hub 1 the most central outside of its component. Without a hub, b is in the older
+    component, mostly the large one. ``of`` tells which pairs have their members in common.
+    """
+    member = F.struct("doc", "size", "before", "part", *SKETCH).alias("other")
+    central = F.struct("alone", "doc")
+    if hub is None:
+        others = placed.select("key", member)
+    else:
+        others = placed.groupBy("key").agg(F.min_by(member, central).alias("other"))
+        if hub:
+            first = others.select("key", F.col("other.part").alias("first"))
+            others = placed.join(first, "key").where("part <> first").groupBy("key").agg(F.min_by(member, central).alias("other"))
+    most = f"{100 - percent} * (size + other.size) div {100 + percent}"
+    apart = " + ".join(f"bit_count({x} ^ other.{x})" for x in SKETCH)
+    may_be = F.expr(f"part <> other.part and 100 * least(size, other.size) >= {percent} * greatest(size, other.size) and before + other.before <= {most} and {apart} <= {most}")
+    ordered = F.expr("part < other.part") if hub is None else F.lit(True)
+    left, right = placed.alias("one"), others.alias("two")
+    both = left.join(right, (F.col("one.key") == F.col("two.key")) & may_be & ordered)
+    return both.select(F.col("other.doc").alias("a"), F.col("doc").alias("b"), F.col("part" if hub is None else "other.part").alias("of")).distinct()
+
+
 def _met(index: DataFrame, percent: int, few: int | None, ranked: bool) -> DataFrame:
     grouped = index.repartition("key").sortWithinPartitions("key", "settled", "doc")
     met = grouped.mapInArrow(_paired(percent, few, ranked), "a long, b long, hub boolean, times int, needed int")

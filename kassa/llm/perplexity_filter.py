@@ -5,24 +5,27 @@ A modified Kneser-Ney model over bytes tells how well the corpus predicts a docu
 judged against the other documents of the same language.
 
 Spark counts the n-grams of every document that is not full of symbols, so that debris stays unexpected however
-common it is. Bytes keep their number small whatever the size of the corpus: natural text
-uses some hundred thousand of them. The model is held in sorted arrays of packed n-grams, small enough for every worker.
+common it is, and smooths the counts level by level. Every counted n-gram stays in the model. Bytes keep their number small:
+natural text uses some hundred thousand of them. The model lies in the shared folder as sorted arrays of packed n-grams. Workers read it there; it never passes through the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import parquet
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm.tables import batches, rows, stored, table
+from kassa.llm.tables import batches, new_path, rows, stored, table
 from kassa.llm.words import GAP, WHITESPACE, as_bytes, span_hashes, windows, word_bounds
 
 ORDER = 5  # bytes of an n-gram; up to 7 fit a packed one
-MOST_NGRAMS = 1 << 22  # n-grams that a model holds at most; beyond it the rarest go, as in any pruned model
+HELD = 1 << 21  # distinct n-grams that a task counts before it passes them on
 WIDTH = 8.0  # half width of a language's band, in distances between its median and its quartiles
 LEAST_SPREAD = 0.02  # such a distance is at least this, in log-perplexity, however alike the documents are
 SYMBOL_SHARE = 0.1  # symbols per word, beyond which the model does not learn from a text
@@ -59,7 +62,7 @@ def _counted(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if size > 1 << 20:
                     keys, counts = merged()
                     held, size = [], 0
-                    if len(keys) > MOST_NGRAMS // 2:
+                    if len(keys) > HELD:
                         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], schema=schema)
                         keys, counts = keys[:0], counts[:0]
     keys, counts = merged()
@@ -68,29 +71,14 @@ def _counted(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class KneserNey:
-    """Interpolated modified Kneser-Ney estimates of byte n-grams, looked up in sorted arrays."""
-
-    def __init__(self, ngrams: np.ndarray, counts: np.ndarray, order: int = ORDER):
-        by = np.argsort(ngrams)
-        tables = [(ngrams[by], counts[by])]
-        for k in range(order - 1, 0, -1):  # a shorter n-gram counts the different bytes that precede it
-            tables.append(np.unique(tables[-1][0] & ((1 << 8 * k) - 1), return_counts=True))
-        self.levels: list[tuple[np.ndarray, ...]] = []
-        for k, (keys, n) in enumerate(reversed(tables), 1):
-            starts = np.flatnonzero(np.diff(keys >> 8, prepend=-1))
-            total = np.add.reduceat(n, starts)
-            discount = self.discounts(n)[np.minimum(n, 3)]
-            rest = np.add.reduceat(discount, starts) / total
-            shorter = np.exp(self.levels[-1][1][np.searchsorted(self.levels[-1][0], keys & ((1 << 8 * (k - 1)) - 1))]) if k > 1 else 1 / 256
-            group = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
-            self.levels.append((keys, np.log((n - discount) / total[group] + rest[group] * shorter), keys[starts] >> 8, np.log(rest)))
-
-    @staticmethod
-    def discounts(n: np.ndarray) -> np.ndarray:
-        """What is taken from n-grams seen once, twice and more often, by how many were seen one to four times."""
-        n1, n2, n3, n4 = (max(1, int((n == k).sum())) for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.2, 0.3], [0, 0.9, 1.8, 2.7])
+    """Interpolated modified Kneser-Ney estimates of byte n-grams, looked up in sorted arrays.
+
+    A level, from single bytes up, has its n-grams and their log-probabilities, then its contexts and the logarithms of what
+    they leave to the next lower level.
+    """
+
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]):
+        self.levels = levels
 
     def log_probabilities(self, ngrams: np.ndarray) -> np.ndarray:
         """Natural log-probability of the last byte of each n-gram after the bytes before it."""
@@ -110,15 +98,55 @@ class KneserNey:
         return out
 
 
-def train(texts: DataFrame, most: int = MOST_NGRAMS) -> KneserNey | None:
-    """A model of the column ``text`` over all rows, or None if there is nothing to learn from."""
+def discounts(seen: dict[int, int]) -> list[float]:
+    """What is taken from n-grams counted once, twice and more often, by how many were counted one to four times."""
+    n1, n2, n3, n4 = (max(1, seen.get(k, 0)) for k in (1, 2, 3, 4))
+    y = n1 / (n1 + 2 * n2)
+    return np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0.1, 0.2, 0.3], [0.9, 1.8, 2.7]).tolist()
+
+
+def train(texts: DataFrame, order: int = ORDER) -> str | None:
+    """Write a model of the column ``text`` over all rows. Returns its path, or None if there is nothing to learn from."""
+    def last(k: int, key: str = "key"):
+        return F.col(key).bitwiseAND((1 << 8 * k) - 1)
+
     counts = stored(texts.select("text").mapInArrow(_counted, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n")), "ngrams")
-    sizes = {r.size: r.n for r in counts.groupBy(F.floor(F.log2("n")).alias("size")).agg(F.count("*").alias("n")).collect()}
-    least = 0
-    while sum(n for size, n in sizes.items() if size >= least) > most:
-        least += 1
-    held = counts.where(F.col("n") >= 2**least).toPandas()
-    return KneserNey(held.ngram.to_numpy(), held.n.to_numpy()) if len(held) else None
+    # a shorter n-gram counts the different bytes that precede it
+    shorter = counts.select(F.explode(F.array(*[F.struct(F.lit(k).alias("level"), last(k + 1, "ngram").alias("longer")) for k in range(1, order)])).alias("x")).select("x.*").distinct()
+    below = F.expr("longer & (shiftleft(1L, 8 * level) - 1)")
+    every = stored(counts.select(F.lit(order).alias("level"), F.col("ngram").alias("key"), "n").union(
+        shorter.groupBy("level", below.alias("key")).agg(F.count("*").alias("n"))), "levels")
+    seen: dict[int, dict[int, int]] = {}
+    for row in every.where("n <= 4").groupBy("level", "n").count().collect():
+        seen.setdefault(row["level"], {})[row["n"]] = row["count"]
+    if every.isEmpty():
+        return None
+
+    lower, parts = None, []
+    for k in range(1, order + 1):
+        taken = F.element_at(F.array(*map(F.lit, discounts(seen.get(k, {})))), F.least("n", F.lit(3)).cast("int"))
+        level = every.where(F.col("level") == k).select("key", "n", taken.alias("taken"), F.shiftright("key", 8).alias("context"), last(k - 1).alias("rest_key"))
+        contexts = level.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("rest"))
+        level = level.join(contexts, "context")
+        level = level.withColumn("shorter", F.lit(1 / 256)) if lower is None else level.join(lower, "rest_key")
+        lower = stored(level.select("key", ((F.col("n") - F.col("taken")) / F.col("total") + F.col("rest") * F.col("shorter")).alias("p")), "level")
+        parts += [lower.select(F.lit(2 * k).alias("part"), "key", F.log("p").alias("value")),
+                  contexts.select(F.lit(2 * k + 1), "context", F.log("rest"))]
+        lower = lower.select(F.col("key").alias("rest_key"), F.col("p").alias("shorter"))
+    path = new_path(texts.sparkSession, "model")
+    reduce(DataFrame.union, parts).repartitionByRange("part", "key").sortWithinPartitions("part", "key").write.parquet(path)
+    return path
+
+
+@lru_cache(1)
+def read_model(path: str) -> KneserNey:
+    """A model from the shared folder, which may be any file system that pyarrow reads. Its files are sorted as a whole."""
+    system, folder = FileSystem.from_uri(path)
+    held = parquet.read_table(folder, filesystem=system)
+    part, key, value = (held.column(name).to_numpy() for name in ("part", "key", "value"))
+    edges = np.searchsorted(part, np.arange(2, part[-1] + 2))
+    arrays = [(key[low:high], value[low:high]) for low, high in zip(edges, edges[1:])]
+    return KneserNey([(*ngrams, *contexts) for ngrams, contexts in zip(arrays[::2], arrays[1::2], strict=True)])
 
 
 def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
@@ -144,19 +172,20 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
     return len(starts), chars, int(SYMBOLS[data].sum()), repeated, int(again.sum())
 
 
-def scored(documents: DataFrame, model: KneserNey | None) -> DataFrame:
-    """For each row its counts and ``log_perplexity`` per byte under the model, null for an empty text."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def scored(documents: DataFrame, path: str | None) -> DataFrame:
+    """For each row its counts and ``log_perplexity`` per byte under the model at ``path``, null for an empty text."""
     names = ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"]
     kinds = [pa.int64(), pa.string(), *[pa.int64()] * 5, pa.float64()]
 
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = read_model(path) if path else None
+
         def records():
             for batch in source:
                 for doc, lang, text in rows(batch):
-                    if text and shared.value:
+                    if text and model:
                         ngrams, n = np.unique(packed_ngrams(as_bytes(text)), return_counts=True)
-                        yield doc, lang, *text_counts(text), float(-(shared.value.log_probabilities(ngrams) @ n) / n.sum())
+                        yield doc, lang, *text_counts(text), float(-(model.log_probabilities(ngrams) @ n) / n.sum())
                     else:
                         yield doc, lang, *text_counts(text), None
         yield from batches(pa.schema(list(zip(names, kinds, strict=True))), records())

@@ -27,7 +27,7 @@ from kassa.llm.alignment import packed, unpacked
 from kassa.llm.tables import rows, stored, table
 from kassa.llm.words import LOWER, span_hashes
 
-SHARD = 1 << 24  # bytes of text after which a shard is closed
+SHARD = 1 << 23  # bytes of text after which a shard is closed
 HELD = 1 << 21  # entries of filters that a task holds before it merges them
 ODD = 0x9E3779B97F4A7C15
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))  # between pieces
@@ -168,6 +168,19 @@ def _numbered(parts: int, least: int, bits: int):
     return run
 
 
+def broken(words: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """Ids of words with a single 0 wherever a phrase cannot go on: at the end of a piece, or at words without an id."""
+    out = np.stack([words, np.where(follows > 0, -1, 0)], 1).ravel()
+    out = out[out >= 0]
+    return out[(out > 0) | (np.concatenate([[0], out[:-1]]) > 0)]
+
+
+def pairs_among(words: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions where a pair of words starts, and the pairs as permuted keys."""
+    at = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
+    return at, permuted(words[at] << bits | words[at + 1], 2 * bits)
+
+
 def _longer(parts: int, word_bits: int, pair_bits: int):
     """Rows (lang, shard, part, data) sorted so, a shard's sequence (part -1) before the ids that it got back, to longer n-grams.
 
@@ -176,20 +189,17 @@ def _longer(parts: int, word_bits: int, pair_bits: int):
     bits = (pair_bits or word_bits) + word_bits
 
     def counted(lang, shard, sequence, ids):
-        ids = np.concatenate([[0], *ids])
+        ids = np.concatenate(ids) if ids else np.empty(0, np.int64)
         if pair_bits:
-            words, order = sequence
-            pairs = ids[order]
+            words, pairs = sequence[0], np.zeros(len(sequence[0]) + 1, np.int64)
+            at, keys = pairs_among(words, word_bits)
+            pairs[at] = ids[np.unique(keys, return_inverse=True)[1]]
             at = np.flatnonzero((pairs[:-1] > 0) & (pairs[1:] > 0))
-            keys = pairs[at] << word_bits | words[at + 2]
+            keys, out = permuted(pairs[at] << word_bits | words[at + 2], bits), []
         else:
-            words = ids[sequence[0] + 1]
-            at = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0) & (sequence[1][:-1] > 0))
-            keys = words[at] << word_bits | words[at + 1]
-        keys, inverse, counts = np.unique(permuted(keys, bits), return_inverse=True, return_counts=True)
-        order = np.zeros(len(words), np.int64)
-        order[at] = inverse + 1
-        out = [] if pair_bits else [(lang, shard, -1, packed(words, order), None, None)]
+            words = broken(ids[sequence[0]], sequence[1])
+            keys, out = pairs_among(words, word_bits)[1], [(lang, shard, -1, packed(words), None, None)]
+        keys, counts = np.unique(keys, return_counts=True)
         edges = parts_of(keys, bits, parts)
         out += [(lang, shard, part, quotient_filter(keys[low:high], counts[low:high], bits), None, None) for part, (low, high) in enumerate(zip(edges, edges[1:])) if low < high]
         if out:
@@ -220,7 +230,7 @@ def frequent_ngrams(documents: DataFrame, least: int) -> tuple[DataFrame, DataFr
 
     def numbered(shards: DataFrame, bits: int, returned: bool) -> tuple[DataFrame, int]:
         passes = F.explode(F.array(F.lit(False), F.lit(True)) if returned else F.array(F.lit(False)))
-        filters = shards.where("part >= 0").select("lang", "shard", "part", "data", "words", passes.alias("again"))
+        filters = shards.where("part >= 0").select("lang", "shard", "part", "data", "words", passes.alias("again")).withColumn("words", F.expr("if(again, words, null)"))
         found = stored(filters.repartition("lang", "part").sortWithinPartitions("lang", "part", "again").mapInArrow(_numbered(parts, least, bits), NUMBERED_SQL), "numbered")
         return found, int(found.agg(F.max("id")).first()[0] or 1).bit_length()
 

@@ -25,6 +25,17 @@ def test_flow_is_the_cheapest():
         assert (-sum(used), cost(used)) == min(options)
 
 
+def test_separate_sources_need_no_flow():
+    rng = random.Random(3)
+    members = [[0], [1], [2, 3], [3], [4], []]
+    for _ in range(20):
+        supply, quotas = [rng.randrange(9) for _ in members], [rng.randrange(20) for _ in range(5)]
+        one, other = mixing.routed(supply, members, quotas, 2), mixing.cheapest_flow(supply, members, quotas, 2)
+        assert [sum(f.values()) for f in one] == [sum(f.values()) for f in other]
+    many = 50_000
+    assert mixing.routed([10] * many, [[k] for k in range(many)], [15] * many, 2) == [{k: 15} for k in range(many)]
+
+
 def test_targets():
     assert mixing.source_targets({"a": 100, "b": 100, None: 100}) == {"a": 200, "b": 500 / 3, None: 250 / 3}
     assert mixing.source_targets({}) == {} and mixing.source_targets({"a": 0}) == {"a": 0}

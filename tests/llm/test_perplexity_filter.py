@@ -25,12 +25,40 @@ def test_counts_match_brute_force():
         assert pf.text_counts(text) == brute(text)
 
 
-def test_probabilities_of_every_next_byte_sum_to_one():
-    data = np.frombuffer(("the cat sat on the mat. the dog ate. " * 9 + "a rare end").encode(), np.uint8)
-    model = pf.KneserNey(*np.unique(pf.packed_ngrams(data), return_counts=True))
+def plain_kneser_ney(texts, order):
+    """The same estimates from dictionaries: a function from an n-gram of bytes to its probability."""
+    levels = {order: Counter(data[i:i + order] for data in (b"\n" * (order - 1) + t.encode() for t in texts) for i in range(len(data) - order + 1))}
+    for k in range(order - 1, 0, -1):
+        levels[k] = Counter(longer[1:] for longer in levels[k + 1])
+    taken = {}
+    for k, counts in levels.items():
+        n1, n2, n3, n4 = (max(1, sum(n == c for n in counts.values())) for c in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        taken[k] = [min(max(d, low), 9 * low) for d, low in ((1 - 2 * y * n2 / n1, .1), (2 - 3 * y * n3 / n2, .2), (3 - 4 * y * n4 / n3, .3))]
+
+    def probability(ngram):
+        k = len(ngram)
+        if not k:
+            return 1 / 256
+        after = {g: n for g, n in levels[k].items() if g[:-1] == ngram[:-1]}
+        if not after:
+            return probability(ngram[1:])
+        total, n = sum(after.values()), after.get(ngram, 0)
+        left = sum(taken[k][min(m, 3) - 1] for m in after.values())
+        return (n and n - taken[k][min(n, 3) - 1]) / total + left / total * probability(ngram[1:])
+    return probability
+
+
+def test_model_matches_plain_dictionaries(spark, monkeypatch):
+    monkeypatch.setattr(pf, "HELD", 50)
+    texts = ["the cat sat on the mat. the dog ate. " * 9 + "a rare end", "é 漢 the end", "the cat", "# $ % & symbols are not learned from"]
+    path = pf.train(spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string").repartition(3))
+    model, plain = pf.read_model(path), plain_kneser_ney(texts[:3], pf.ORDER)
     for context in (b"the ", b"at s", b"zzzz", b"e ca"):
         ngrams = (int.from_bytes(context, "big") << 8) + np.arange(256)
-        assert abs(np.exp(model.log_probabilities(ngrams)).sum() - 1) < 1e-6
+        found = np.exp(model.log_probabilities(ngrams))
+        assert abs(found.sum() - 1) < 1e-9
+        assert np.allclose(found, [plain(context + bytes([b])) for b in range(256)], rtol=1e-9)
 
 
 def test_junk_is_rejected_and_prose_kept(spark):
