@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, folder of tables) and returns a DataFrame. ``run`` writes the result of each stage to the
 cluster's shared folder and starts the next from there. All stages but the last return the columns of ``documents``.
-Rows with a null doc_id pass the filters that need an id to tell rows apart.
+Rows with a null doc_id pass the filters that need an id to tell rows apart; rows that share an id count by themselves in the mix.
 """
 
 from __future__ import annotations
@@ -40,8 +40,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Mix the sources to their target weights: a document that is taken twice comes twice, one not taken goes."""
-    taken = stored(source_mix(docs).where("taken > 0").select(F.col("doc_id").alias("of"), F.expr("cast(taken / size as int)").alias("times")), "mix")
-    return docs.join(taken, docs.doc_id == taken.of).withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    whole = stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "rows")
+    taken = source_mix(whole.select("document.doc_id", "document.text", "document.source", "row"), row="row").where("taken > 0")
+    laps = F.explode(F.sequence(F.lit(1), F.expr("cast(taken / size as int)")))
+    return whole.join(taken.select("row", laps), "row").select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
