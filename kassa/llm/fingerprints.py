@@ -26,6 +26,7 @@ from kassa.llm.words import as_bytes, mix, span_hashes, windows, word_bounds
 BITS = 256
 RUN = 3  # words of a term
 RADIUS = 50  # bits that hold near copies: of texts that share 75% of their 5-word shingles, the median is 31 and the most 50
+SAMPLED = 50  # ids looked at for each range of them
 BLOCK = 1 << 14  # fingerprints compared at a time
 _SEEDS = mix(np.arange(1, BITS // 64 + 1, dtype=np.uint64))[:, None]
 _PLACES = np.arange(BITS // 8)[:, None] * 256
@@ -57,14 +58,16 @@ def likeness(one: bytes, other: bytes) -> float:
 def with_next(documents: DataFrame) -> DataFrame:
     """Rows (range, tail, doc_id, text) sorted so that the next document by doc_id always follows in the same partition.
 
-    The ids are cut into ranges at some of their quantiles, which are ids themselves. The document that starts a range is
+    The ids are cut into ranges at some of a sample's ids. The document that starts a range is
     also sent to the end of the range before it (``tail``), and the first of all to the end of the last one.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = docs.approxQuantile("doc_id", [k / ranges for k in range(ranges)], 0.1 / ranges)
-    least = docs.agg(F.min("doc_id")).first()[0]
-    starts = np.unique(np.array([least, *map(int, found)] if least is not None else [0], np.int64))
+    n, least = docs.agg(F.count("*"), F.min("doc_id")).first()
+    share = min(1.0, SAMPLED * ranges / max(1, n))
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("doc_id").distinct()
+    sample = np.sort(np.array([r.doc_id for r in sample.collect()], np.int64))
+    starts = np.unique(np.concatenate([np.array([least or 0], np.int64), sample[:: max(1, -(-len(sample) // ranges))]]))
     schema = pa.schema([("range", pa.int32()), ("tail", pa.bool_()), ("doc_id", pa.int64()), ("text", pa.string())])
 
     def placed(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -96,8 +96,14 @@ PLACE = {c: (a, k) for a in ALPHABETS for k, c in enumerate(a)}
 #: How access keys of well-known services start.
 KEY_STARTS = ["AKIA", "ASIA", "ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-", "AIza"]
 
-_NAME = r"[^\W\d_a-zа-я][^\W\d_]+(?:-[^\W\d_a-zа-я][^\W\d_]+)?"
-_FULL = rf"{_NAME}(?: [^\W\d_a-zа-я]\.){{0,2}} {_NAME}"  # with initials between
+#: Words that make a place, a paper or an institution of the name before them, and those that do so to the name after them.
+NAMED_AFTER = """Street Road Avenue Lane Drive Square Boulevard Bridge Park Station Airport University College School Hospital Church
+Museum Foundation Institute Library Chronicle Times Post Herald Tribune County City Island Bay River Lake Mountain Valley Award Prize""".split()
+PLACE_STARTS = ("San ", "Santa ", "São ", "Saint ", "St. ", "Sankt ", "Port ", "Fort ", "Mount ", "Lake ", "Rue ", "Calle ")
+
+CAPITAL = f"[{''.join(c for c in map(chr, range(0x530)) if c.isupper())}]"  # Latin, Greek and Cyrillic
+_NAME = rf"{CAPITAL}[^\W\d_]+(?:-{CAPITAL}[^\W\d_]+)?"
+_FULL = rf"{_NAME}(?: {CAPITAL}\.){{0,2}} {_NAME}"  # with initials between
 PATTERNS = [(kind, re.compile(pattern)) for kind, pattern in [
     ("secret", r"(?i:(?<![^\W_])(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?)([\w+/.-]{8,}[\w+/])"),
     ("key", rf"(?:{'|'.join(map(re.escape, KEY_STARTS))})([A-Za-z\d_-]{{12,}})"),
@@ -114,12 +120,13 @@ PATTERNS = [(kind, re.compile(pattern)) for kind, pattern in [
     ("account", r"(?<![\w.+-])(\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7})(?!\d)"),
     ("person", rf"(?<!\w)(?:(?:{TITLES})\.? )({_FULL}|{_NAME})"),
     ("person", rf"(?:{'|'.join(OPENINGS)})({_FULL})"),
+    ("person", rf"(?<!\w)({_NAME} {_NAME} {CAPITAL}[а-яё]+(?:вич|вна|чна))(?!\w)"),  # surname, given name and patronymic
     ("person", rf"(?<!\w)(?=({_FULL}))"),  # if it starts with a given name
 ]]
 #: Strings of which a text must hold at least one before a pattern is worth trying.
 TITLE_WORDS = [f"{title}{end}" for title in TITLES.split("|") for end in (" ", ". ")]
 DIGITS = [*"0123456789"]
-NEEDED = [["=", ":"], KEY_STARTS, ["@"], DIGITS, [":"], DIGITS, DIGITS, DIGITS, DIGITS, DIGITS, TITLE_WORDS, OPENINGS, [" "]]
+NEEDED = [["=", ":"], KEY_STARTS, ["@"], DIGITS, [":"], DIGITS, DIGITS, DIGITS, DIGITS, DIGITS, TITLE_WORDS, OPENINGS, ["вич", "вна", "чна"], [" "]]
 
 
 def luhn(digits: str) -> int:
@@ -202,6 +209,8 @@ class Surrogates:
         if kind == "phone" and value.lstrip("(")[0] == "0":
             return 8 <= sum(c.isdigit() for c in value) <= 13
         if kind == "person" and not found[0]:
+            if value.rsplit(" ", 1)[-1].capitalize() in NAMED_AFTER or text[max(0, found.start() - 6) : found.start()].endswith(PLACE_STARTS):
+                return False
             return re.split("[ -]", value, maxsplit=1)[0].capitalize() in GIVEN_AT
         return True
 

@@ -24,6 +24,12 @@ def test_edits_and_neighbours(spark):
     assert min(r.near_edited for r in long) > 0.5 > 0.4 > max(r.near_next for r in long)
 
 
+def test_large_ids_lose_nothing(spark):
+    rows = [((1 << 60) + 3 * i, f"text {i}") for i in range(400)]
+    got = fp.edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {(r.doc_id, r.fingerprint) for r in got} == {(i, fp.fingerprint(t).hex()) for i, t in rows} and len(got) == 400
+
+
 def test_one_and_no_document(spark):
     assert fp.edited_fingerprints(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     (only,) = fp.edited_fingerprints(spark.createDataFrame([(5, "a b c d")], "doc_id long, text string")).collect()
