@@ -34,8 +34,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Put surrogates in the place of personal data and secrets; n_chars follows the new text."""
-    new = with_surrogates(docs, spark.conf.get("kassa.surrogates.key", "not a secret")).drop("replaced")
-    return new.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    new = with_surrogates(docs.select("text", others), spark.conf.get("kassa.surrogates.key", "not a secret"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return new.select(*[changed.get(c, F.col(f"others.`{c}`")) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
