@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from kassa.functions.periods import WeekPeriods, as_date
-from kassa.operators import anomalies, anomaly_history, returns
+from kassa.operators import anomalies, anomaly_history, returns, trading_hours
 from kassa.sources.rota import unpivot_rota
 from kassa.sources.tables import Tables
 
@@ -71,3 +71,9 @@ def return_audit(spark: SparkSession, root: str) -> DataFrame:
     """Refunds without a sale, or above it, are a sign of till fraud."""
     t = Tables(spark, root)
     return returns.return_audit(t.txn_lines, unpivot_rota(t.rota_rows), t.store_aliases)
+
+
+def trading_hours_check(spark: SparkSession, root: str, week_start=WEEK, minutes: int = 60) -> DataFrame:
+    """Store-days of the week that opened late, closed early or stayed closed."""
+    t = Tables(spark, root)
+    return trading_hours.trading_hours_check(t.txn_lines, unpivot_rota(t.rota_rows), t.store_aliases, week_start, minutes)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kassa.functions.periods import as_date, date_range_filter
 from kassa.operators import ingest, landing, rollups
 from kassa.session import materialised
+from kassa.settings import UNKNOWN_PREFIX
 from kassa.sources.schemas import SCHEMAS
 from kassa.sources.sinks import append_rows, replace_date_range, replace_dates
 from kassa.sources.tables import Tables
@@ -155,3 +156,28 @@ def merge_late_orders(spark: SparkSession, pages: DataFrame, terminals: DataFram
                       date_from=LINES_RANGE[0]) -> DataFrame:
     """The late orders of landed pages into the stored tables."""
     return merge_late_lines(spark, ingest.order_lines(pages, terminals), tables_root, date_from)
+
+
+def relabel_unknown_stores(spark: SparkSession, terminals: DataFrame, tables_root: str) -> DataFrame:
+    """Give stored lines of unknown terminals the store names that ``terminals`` has by now.
+
+    The daily tables of the touched dates are rebuilt first, from the corrected lines, and the lines are replaced last: a run
+    that stops before the end finds the same lines when it is repeated, and a run after a complete one changes
+    nothing. Returns the daily channel rows of the touched dates.
+    """
+    root = tables_root.rstrip("/")
+    stored = _read_stored(spark, f"{root}/txn_lines", "txn_lines")
+    names = terminals.groupBy("rnm").agg(F.min("store").alias("_store"))
+    unknown = F.col("store_name").startswith(UNKNOWN_PREFIX)
+    renamed = stored.filter(unknown).join(names, "rnm").filter(F.col("_store") != F.col("store_name"))
+    dates = [r.date for r in renamed.select("date").distinct().collect()]  # bounded by the days stored
+    daily = _read_stored(spark, f"{root}/daily_sales", "daily_sales")
+    if not dates:
+        return daily.limit(0)
+    named = stored.filter(F.col("date").isin(dates)).join(names, "rnm", "left")
+    store = F.when(unknown, F.coalesce("_store", "store_name")).otherwise(F.col("store_name"))
+    lines = materialised(named.withColumn("store_name", store).select(stored.columns), "relabelled-lines")
+    replace_dates(rollups.daily_channels_by_date(lines), f"{root}/daily_sales")
+    replace_dates(rollups.daily_product_sales(lines), f"{root}/product_sales")
+    replace_dates(lines, f"{root}/txn_lines")
+    return _read_stored(spark, f"{root}/daily_sales", "daily_sales").filter(F.col("date").isin(dates))

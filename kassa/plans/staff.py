@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.functions.periods import as_date
+from kassa.operators import rota_history as history
 from kassa.operators import staff
 from kassa.sources.rota import stamp_snapshot, unpivot_rota
 from kassa.sources.schemas import SCHEDULE
@@ -57,3 +58,8 @@ def schedule_with_fallback(spark: SparkSession, root: str, date_from="2026-03-01
 def staff_on_duty(spark: SparkSession, root: str, date_from="2026-03-23", date_to="2026-03-29") -> DataFrame:
     t = Tables(spark, root)
     return staff.staff_on_duty(t.lines(date_from, date_to), t.rota_rows, t.store_aliases, date_from, date_to)
+
+
+def rota_history(spark: SparkSession, root: str) -> DataFrame:
+    """Who was known to work each shift from which rota download on, for pay disputes and staffing."""
+    return history.rota_history(Tables(spark, root).rota_rows)

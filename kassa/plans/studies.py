@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.operators import anomalies, basket, pairs, planning, terminals
+from kassa.functions.periods import date_range_filter
+from kassa.operators import anomalies, basket, basket_summaries, forecast, pairs, planning, terminals
 from kassa.session import materialised, new_run_folder
 from kassa.sources.hierarchy import product_dimension
-from kassa.sources.sinks import export_csv
+from kassa.sources.sinks import export_csv, replace_date_range, replace_dates
 from kassa.sources.tables import Tables
 
 
@@ -110,3 +111,26 @@ def approx_slot_percentiles(spark: SparkSession, root: str, accuracy: int = 1000
 def product_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Products bought together over all history, for combo offers."""
     return pairs.product_pairs(Tables(spark, root).txn_lines)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Ingredient demand of the coming week, next to a test on the last four weeks."""
+    return forecast.demand_forecast(materialised(slot_demand(spark, root), "slot-demand"))
+
+
+def refresh_basket_summaries(spark: SparkSession, lines: DataFrame, table: str, date_from, date_to) -> None:
+    """Renew the stored summaries of some dates from the lines of those dates."""
+    batch = basket_summaries.basket_summaries(lines.filter(date_range_filter(F.col("date"), date_from, date_to)))
+    replace_date_range(spark, batch, table, date_from, date_to)
+
+
+def stored_trailing_basket(spark: SparkSession, table: str, days: int = 28) -> DataFrame:
+    """Average baskets from the stored summaries alone."""
+    return basket_summaries.trailing_basket(spark.read.schema(basket_summaries.SUMMARIES).parquet(table), days)
+
+
+def trailing_basket(spark: SparkSession, root: str, table: str | None = None, days: int = 28) -> DataFrame:
+    """Store a summary of every store and day in ``table`` (by default a fresh folder), then answer from those."""
+    table = table or f"{new_run_folder(spark, 'baskets')}/summaries"
+    replace_dates(basket_summaries.basket_summaries(Tables(spark, root).txn_lines), table)
+    return stored_trailing_basket(spark, table, days)

@@ -54,6 +54,13 @@ def unpivot_rota(rows: DataFrame, date_format: str = DATE_FORMAT, helper_prefixe
         "sheet_id", "snapshot_date", "row_no", "ordinal", "date", "store", "shift", "employee")
 
 
+def covered_dates(rows: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
+    """The dates for which each download has a row, with or without staff."""
+    date = F.try_to_date(F.try_element_at("cells", F.lit(1)), date_format)
+    return rows.filter(F.col("row_no") >= 1).select("sheet_id", "snapshot_date", date.alias("date")).filter(
+        F.col("date").isNotNull()).distinct()
+
+
 def latest_downloads(rows: DataFrame) -> DataFrame:
     """Only the rows of each sheet's latest snapshot."""
     latest = rows.groupBy("sheet_id").agg(F.max("snapshot_date").alias("snapshot_date"))

@@ -96,3 +96,11 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 def replace_dates(batch: DataFrame, path: str) -> None:
     """Replace exactly the dates that the batch holds rows for; all others stay."""
     _overwrite_partitions(batch, path, ["date"])
+
+
+def replace_listed_dates(spark: SparkSession, batch: DataFrame, path: str, dates: list) -> None:
+    """Replace the rows of all ``dates``; those without a row in the batch end up empty, and other dates stay."""
+    _overwrite_partitions(batch, path, ["date"])
+    kept = {r[0] for r in batch.select("date").distinct().collect()}
+    for stale in sorted(set(dates) - kept):
+        _clear_partition(spark, path, batch.schema, {"date": stale})

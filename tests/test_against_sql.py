@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from kassa.operators import anomalies as anomaly_ops
-from kassa.operators import returns
+from kassa.operators import returns, stockouts, trading_hours
 from kassa.plans import anomalies, backfill, catalogue, daily, ingest, monthly, staff, studies, weekly
 from kassa.sources.tables import Tables
 from tests.conftest import DATA_DIR, assert_same_rows, duck_over
@@ -36,7 +36,20 @@ def _return_audit_core(spark, root):
     return returns.refunds_with_sales(Tables(spark, root).txn_lines).drop("date")
 
 
+def _stockout_alerts(spark, root):
+    return stockouts.stockout_alerts(stockouts.sale_times(Tables(spark, root).txn_lines))
+
+
+def _trading_hours_core(spark, root):
+    return trading_hours.trading_hours_raw(Tables(spark, root).txn_lines, "2026-03-23")
+
+
 CASES = {
+    "live_stockout_alerts": _stockout_alerts,
+    "trading_hours_core": _trading_hours_core,
+    "price_list_check": catalogue.price_list_check,
+    "mapping_suggestions": catalogue.mapping_suggestions,
+    "rota_history": staff.rota_history,
     "return_audit_core": _return_audit_core,
     "refresh_point_pages": ingest.refresh_point_pages,
     "store_hourly_profile": weekly.store_hourly_profile,
