@@ -1,12 +1,12 @@
 """SimHash fingerprints of documents, and a search for all fingerprints within a Hamming radius.
 
-Every run of three words is a term, weighted by how often it occurs. The bits of its hash vote for or against each bit
+Every run of two words is a term, weighted by how often it occurs. The bits of its hash vote for or against each bit
 of the fingerprint. The share of bits in which two fingerprints differ estimates the angle between the documents' term
 vectors, whose cosine is their likeness.
 
-A search within a few bits cuts fingerprints into blocks, more than the radius. Two fingerprints within the radius agree in
-at least the surplus of blocks, so they meet in the table that is keyed by those blocks. Near copies of documents differ in
-far more bits, for which no such table is selective. They are found by comparing fingerprints directly, many at a time.
+Fingerprints are cut into blocks, and each block keys a table. Two fingerprints within the radius are so close in at least
+one block that changing a few of its bits makes it equal. Every fingerprint is stored under its own blocks, and the
+queries, which are far fewer, are looked up with all those changes as well. So the search finds all within the radius.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,17 +25,17 @@ from kassa.llm.tables import batches, rows, stored, table
 from kassa.llm.words import as_bytes, mix, span_hashes, windows, word_bounds
 
 BITS = 256
-RUN = 3  # words of a term
-RADIUS = 50  # bits that hold near copies: of texts that share 75% of their 5-word shingles, the median is 31 and the most 50
+RUN = 2  # words of a term
+RADIUS = 38  # bits that hold near copies: texts that share 75% of their 5-word shingles are 27 apart in the median, unrelated ones over 100
+CHANGED = 2  # bits of a block that queries are looked up with changed
 SAMPLED = 50  # ids looked at for each range of them
-BLOCK = 1 << 14  # fingerprints compared at a time
 _SEEDS = mix(np.arange(1, BITS // 64 + 1, dtype=np.uint64))[:, None]
 _PLACES = np.arange(BITS // 8)[:, None] * 256
 _VOTES = 2.0 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) - 1
 
 
 def fingerprint(text: str | None) -> bytes:
-    """The fingerprint of a text. One of fewer than three words is a single term; one without words gives zero bits."""
+    """The fingerprint of a text. One of fewer words is a single term; one without words gives zero bits."""
     data = as_bytes(text)
     hashes = span_hashes(data, *word_bounds(data))
     if not len(hashes):
@@ -58,7 +59,7 @@ def likeness(one: bytes, other: bytes) -> float:
 def with_next(documents: DataFrame) -> DataFrame:
     """Rows (range, tail, doc_id, text) sorted so that the next document by doc_id always follows in the same partition.
 
-    The ids are cut into ranges at some of a sample's ids. The document that starts a range is
+    Texts travel compressed. The ids are cut into ranges at some of a sample's ids. The document that starts a range is
     also sent to the end of the range before it (``tail``), and the first of all to the end of the last one.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
@@ -68,11 +69,14 @@ def with_next(documents: DataFrame) -> DataFrame:
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("doc_id").distinct()
     sample = np.sort(np.array([r.doc_id for r in sample.collect()], np.int64))
     starts = np.unique(np.concatenate([np.array([least or 0], np.int64), sample[:: max(1, -(-len(sample) // ranges))]]))
-    schema = pa.schema([("range", pa.int32()), ("tail", pa.bool_()), ("doc_id", pa.int64()), ("text", pa.string())])
+    schema = pa.schema([("range", pa.int32()), ("tail", pa.bool_()), ("doc_id", pa.int64()), ("text", pa.binary())])
 
     def placed(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(1)
         for batch in source:
             ids = batch.column(0).to_numpy()
+            packed = [packer.compress((text or "").encode("utf-8", "surrogatepass")) for (text,) in rows(batch.select([1]))]
+            batch = pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["doc_id", "text"])
             place = np.searchsorted(starts, ids, "right") - 1
             first = np.flatnonzero(starts[place] == ids)
             for at, where, tail in ((None, place, False), (first, (place[first] - 1) % len(starts), True)):
@@ -80,7 +84,7 @@ def with_next(documents: DataFrame) -> DataFrame:
                 if part.num_rows:
                     yield pa.RecordBatch.from_arrays([pa.array(where.astype(np.int32)), pa.array(np.full(len(where), tail)), *part.columns], schema=schema)
 
-    return docs.mapInArrow(placed, "range int, tail boolean, doc_id long, text string").repartition(ranges, "range").sortWithinPartitions("range", "tail", "doc_id", "text")
+    return docs.mapInArrow(placed, "range int, tail boolean, doc_id long, text binary").repartition(ranges, "range").sortWithinPartitions("range", "tail", "doc_id", "text")
 
 
 def edited_fingerprints(documents: DataFrame) -> DataFrame:
@@ -88,16 +92,18 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
 
     The edit replaces the last quarter of the code points by as many from the start of the next document (by doc_id; after
     the last comes the first). Also returns how alike the fingerprint is to that of the edited text and to the next
-    document's. A null text counts as empty. Rows without a doc_id are left out; equal ids are taken in order of text.
+    document's. A null text counts as empty. Rows without a doc_id are left out; equal ids are taken in a fixed order.
     """
     fields = [("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()), ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64())]
 
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpacker = zstandard.ZstdDecompressor()
+
         def records():
             held = None
             for batch in source:
                 for place, tail, doc, text in rows(batch):
-                    text = text or ""
+                    text = unpacker.decompress(text).decode("utf-8", "surrogatepass")
                     now = place, tail, doc, text, fingerprint(text)
                     if held and held[0] == place and not held[1]:
                         _, _, before, old, own = held
@@ -112,87 +118,71 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
     return with_next(documents).mapInArrow(run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
 
 
-def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 7, surplus: int = 1) -> DataFrame:
-    """All ``fingerprints`` (fingerprint: hex) within ``radius`` bits of each of ``queries`` (fingerprint).
+def lookup_keys(words: np.ndarray, radius: int, changed: int, vary: bool) -> np.ndarray:
+    """Table keys of fingerprints (rows of four big-endian 64-bit words), one row for each fingerprint.
 
-    Returns distinct (query, found, distance). Fingerprints are cut into radius + surplus blocks, and each choice of
-    ``surplus`` blocks keys a table. More surplus means more tables with fewer false candidates, but beyond some ten bits
-    there is no good choice; ``near_documents`` has no such bound. Nulls find nothing.
+    With more than radius / (changed + 1) blocks, some block of two fingerprints within the radius differs in at most ``changed``
+    bits. ``vary`` adds the keys of every block with up to so many bits changed. Unequal blocks may share a key.
     """
-    count = radius + surplus
-    digits = BITS // 4
-    edges = [digits * k // count for k in range(count + 1)]
+    bits = np.unpackbits(words.view(np.uint8), axis=1)
+    count = max(BITS // 64, radius // (changed + 1) + 1)
+    keys = []
+    for k in range(count):
+        part = bits[:, BITS * k // count : BITS * (k + 1) // count].astype(np.uint64)
+        places = np.uint64(1) << np.arange(part.shape[1], dtype=np.uint64)
+        masks = [sum(map(int, some)) for n in range(changed + 1 if vary else 1) for some in combinations(places, n)]
+        keys.append(mix((part @ places)[:, None] ^ np.array(masks, np.uint64)) + np.uint64(k))
+    return np.concatenate(keys, 1)
+
+
+def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS, changed: int = CHANGED) -> DataFrame:
+    """All ``fingerprints`` (fingerprint: hex) within ``radius`` bits of each of ``queries`` (fingerprint).
 
-    def keyed(df: DataFrame, name: str) -> DataFrame:
-        def block(k: int) -> Column:
-            return F.substring("fingerprint", edges[k] + 1, edges[k + 1] - edges[k])
-        keys = [F.concat_ws("-", F.lit(str(t)), *map(block, chosen)) for t, chosen in enumerate(combinations(range(count), surplus))]
-        return df.select("fingerprint").where("fingerprint is not null").distinct().select(F.col("fingerprint").alias(name), F.explode(F.array(*keys)).alias("key"))
+    Returns distinct (fingerprint, found, distance). Repeated fingerprints are searched once. Nulls find nothing.
+    """
+    names = [f"w{k}" for k in range(BITS // 64)]
 
-    def word(name: str, k: int) -> Column:
-        return F.conv(F.substring(name, 8 * k + 1, 8), 16, 10).cast("long")
+    def keyed(df: DataFrame, vary: bool, prefix: str) -> DataFrame:
+        def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in source:
+                for at in range(0, batch.num_rows, 64):
+                    part = bytes.fromhex("".join(batch.column(0).slice(at, 64).to_pylist()))
+                    words = np.frombuffer(part, ">i8").reshape(-1, len(names))
+                    keys = lookup_keys(words, radius, changed, vary)
+                    columns = np.repeat(words.astype(np.int64), keys.shape[1], 0).T
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys.ravel().view(np.int64), *columns)], names=["key", *names])
+        found = df.select("fingerprint").dropna().distinct().mapInArrow(run, "key long, " + ", ".join(f"{n} long" for n in names))
+        return found.select("key", *[F.col(n).alias(prefix + n) for n in names])
 
-    distance = sum((F.bit_count(word("query", k).bitwiseXOR(word("found", k))) for k in range(digits // 8)), F.lit(0))
-    return keyed(queries, "query").join(keyed(fingerprints, "found"), "key").select("query", "found", distance.alias("distance")).where(F.col("distance") <= radius).distinct()
+    def as_hex(prefix: str) -> Column:
+        return F.concat(*[F.lpad(F.lower(F.hex(prefix + n)), 16, "0") for n in names])
 
-
-def packed(prints: DataFrame) -> DataFrame:
-    """Blocks of the rows of ``prints`` (doc_id, fingerprint: hex), as two byte strings each: ids and fingerprints."""
-    def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def block() -> pa.RecordBatch:
-            ids = np.concatenate([batch.column(0).to_numpy() for batch in held])
-            texts = "".join(text for batch in held for text in batch.column(1).to_pylist())
-            return pa.RecordBatch.from_arrays([pa.array([ids.tobytes()]), pa.array([bytes.fromhex(texts)])], names=["ids", "prints"])
-        for batch in source:
-            for at in range(0, batch.num_rows, BLOCK):
-                part = batch.slice(at, BLOCK)
-                if size + part.num_rows > BLOCK:
-                    yield block()
-                    held, size = [], 0
-                held.append(part)
-                size += part.num_rows
-        if size:
-            yield block()
-    return prints.select(F.col("doc_id").cast("long"), "fingerprint").dropna().mapInArrow(run, "ids binary, prints binary")
+    distance = sum((F.bit_count(F.col("q" + n).bitwiseXOR(F.col("f" + n))) for n in names), F.lit(0))
+    pairs = keyed(queries, True, "q").join(keyed(fingerprints, False, "f"), "key").withColumn("distance", distance)
+    pairs = pairs.where(F.col("distance") <= radius).drop("key").distinct()
+    return pairs.select(as_hex("q").alias("fingerprint"), as_hex("f").alias("found"), "distance")
 
 
 def near_documents(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """All rows of ``prints`` (doc_id, fingerprint: hex) within ``radius`` bits of each row of ``queries`` (the same columns).
+    """The rows of ``prints`` (doc_id, fingerprint: hex) within ``radius`` bits of each fingerprint of ``queries``.
 
-    Returns one row for each distinct query that finds any: doc_id, fingerprint and ``near``, an array of (distance, doc_id) in
-    that order. Every query meets every fingerprint, so none within the radius is missed, and the time grows with the
-    product of both numbers. The queries are sent to all workers, at 40 bytes each. Nulls find nothing.
+    Returns one row for each distinct fingerprint of ``queries`` that finds any: fingerprint, ``n_near``, the number of documents found,
+    and ``near``, an array of (distance, doc_id, copies) in that order. Documents with equal fingerprints are one entry, under the
+    smallest of their ids.
     """
-    asked = packed(queries.select("doc_id", "fingerprint").distinct()).select(F.col("ids").alias("asked_ids"), F.col("prints").alias("asked"))
-    schema = pa.schema([("doc_id", pa.int64()), ("fingerprint", pa.string()), ("some", pa.list_(pa.struct([("distance", pa.int32()), ("doc_id", pa.int64())])))])
-
-    def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def records():
-            for batch in source:
-                for ids, found, asked_ids, wanted in rows(batch, 1):
-                    ids, words = np.frombuffer(ids, np.int64), np.frombuffer(found, np.uint64).reshape(-1, BITS // 64).T.copy()
-                    for doc, one in zip(np.frombuffer(asked_ids, np.int64).tolist(), np.frombuffer(wanted, np.uint64).reshape(-1, BITS // 64), strict=True):
-                        # half of the bits rule out nearly all
-                        half = np.bitwise_count(words[0] ^ one[0]) + np.bitwise_count(words[1] ^ one[1])
-                        at = np.flatnonzero(half <= radius)
-                        distance = half[at].astype(np.int32) + np.bitwise_count(words[2:, at] ^ one[2:, None]).sum(0, dtype=np.int32)
-                        near = distance <= radius
-                        if near.any():
-                            yield doc, one.tobytes().hex(), [{"distance": d, "doc_id": i} for d, i in zip(distance[near].tolist(), ids[at[near]].tolist(), strict=True)]
-        yield from batches(schema, records(), 256)
-
-    found = packed(prints).crossJoin(F.broadcast(asked)).mapInArrow(run, "doc_id long, fingerprint string, some array<struct<distance: int, doc_id: long>>")
-    return found.groupBy("doc_id", "fingerprint").agg(F.array_sort(F.flatten(F.collect_list("some"))).alias("near"))
+    groups = prints.dropna().groupBy(F.col("fingerprint").alias("found")).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    found = near_fingerprints(queries, prints.dropna(), radius).join(groups, "found")
+    return found.groupBy("fingerprint").agg(
+        F.sum("copies").alias("n_near"), F.array_sort(F.collect_list(F.struct("distance", "doc_id", "copies"))).alias("near"))
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of all documents and of their edited texts.
 
-    For every hundredth doc_id, ``near`` lists the documents, itself included, whose fingerprints lie within the radius, with
-    their distances, and ``n_near`` counts them; both are null for the others.
+    For every hundredth doc_id, ``near`` lists the documents, itself included, whose fingerprints lie within the radius, and
+    ``n_near`` counts them; both are null for the others. See ``near_documents``.
     """
     prints = stored(edited_fingerprints(table(spark, root, "documents")), "fingerprints")
-    near = near_documents(prints.where("doc_id % 100 = 0"), prints)
-    return prints.join(near.withColumn("n_near", F.size("near").cast("long")), ["doc_id", "fingerprint"], "left").select(*prints.columns, "n_near", "near")
+    asked = prints.where("doc_id % 100 = 0").select("doc_id", "fingerprint").distinct()
+    near = asked.join(near_documents(asked, prints.select("doc_id", "fingerprint")), "fingerprint")
+    return prints.join(near, ["doc_id", "fingerprint"], "left").select(*prints.columns, "n_near", "near")

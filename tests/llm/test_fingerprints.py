@@ -46,9 +46,19 @@ def test_search_finds_all_within_the_radius(spark):
             made.append(base ^ sum(1 << b for b in rng.sample(range(256), flips)))
     prints = spark.createDataFrame([(f"{x:064x}",) for x in made] + [(None,)], "fingerprint string")
     want = {(f"{a:064x}", f"{b:064x}", (a ^ b).bit_count()) for a in made[:50] for b in made if (a ^ b).bit_count() <= 7}
-    for surplus in (1, 2):
-        got = fp.within_radius(prints.where(prints.fingerprint.isin([f"{x:064x}" for x in made[:50]])), prints, 7, surplus)
-        assert {tuple(r) for r in got.collect()} == want
+    asked = prints.where(prints.fingerprint.isin([f"{x:064x}" for x in made[:50]]))
+    for changed in (0, 1, 2):
+        assert {tuple(r) for r in fp.near_fingerprints(asked, prints, 7, changed).collect()} == want
+
+
+def test_wide_radius_finds_all(spark):
+    rng = random.Random(6)
+    base = [rng.getrandbits(256) for _ in range(12)]
+    made = [one ^ sum(1 << b for b in rng.sample(range(256), flips)) for one in base for flips in range(20, 45)]
+    prints = spark.createDataFrame([(f"{x:064x}",) for x in base + made], "fingerprint string")
+    asked = prints.where(prints.fingerprint.isin([f"{x:064x}" for x in base]))
+    want = {(f"{a:064x}", f"{b:064x}", (a ^ b).bit_count()) for a in base for b in base + made if (a ^ b).bit_count() <= fp.RADIUS}
+    assert {tuple(r) for r in fp.near_fingerprints(asked, prints).collect()} == want and len(want) == 12 * 20
 
 
 def test_near_copies_are_found_with_their_distances(spark):
@@ -64,11 +74,17 @@ def test_near_copies_are_found_with_their_distances(spark):
     rows.append((10, rows[0][1]))  # an id that two texts share
     made = [(doc, fp.fingerprint(text)) for doc, text in rows]
     prints = spark.createDataFrame([(doc, one.hex()) for doc, one in made] + [(None, "0" * 64), (5, None)], "doc_id long, fingerprint string")
-    got = {(r.doc_id, r.fingerprint): [tuple(x) for x in r.near] for r in fp.near_documents(prints.where("doc_id % 10 = 0"), prints).collect()}
+    got = {r.fingerprint: r for r in fp.near_documents(prints.where("doc_id % 10 = 0"), prints).collect()}
+    ids = {}
+    for doc, one in made:
+        ids.setdefault(one, []).append(doc)
 
     def distance(a, b):
         return (int.from_bytes(a, "big") ^ int.from_bytes(b, "big")).bit_count()
-    assert got == {(doc, a.hex()): sorted((distance(a, b), other) for other, b in made if distance(a, b) <= fp.RADIUS) for doc, a in made if doc % 10 == 0}
-    for (doc, one), near in got.items():
-        if one == fp.fingerprint(dict(rows[:160])[doc]).hex():
-            assert {doc, doc + 1, doc + 2, doc + 3} <= {other for _, other in near}
+    assert set(got) == {one.hex() for doc, one in made if doc % 10 == 0}
+    for one in {one for doc, one in made if doc % 10 == 0}:
+        want = sorted((distance(one, other), min(docs), len(docs)) for other, docs in ids.items() if distance(one, other) <= fp.RADIUS)
+        assert [tuple(x) for x in got[one.hex()].near] == want and got[one.hex()].n_near == sum(n for _, _, n in want)
+    for k in range(40):
+        near = {x.doc_id for x in got[made[4 * k][1].hex()].near}
+        assert near >= {10 * k + copy for copy in range(4)}
