@@ -141,6 +141,7 @@ def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int =
     Returns distinct (fingerprint, found, distance). Repeated fingerprints are searched once. Nulls find nothing.
     """
     names = [f"w{k}" for k in range(BITS // 64)]
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def keyed(df: DataFrame, vary: bool, prefix: str) -> DataFrame:
         def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,14 +152,16 @@ def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int =
                     keys = lookup_keys(words, radius, changed, vary)
                     columns = np.repeat(words.astype(np.int64), keys.shape[1], 0).T
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys.ravel().view(np.int64), *columns)], names=["key", *names])
-        found = df.select("fingerprint").dropna().distinct().mapInArrow(run, "key long, " + ", ".join(f"{n} long" for n in names))
+        # few fingerprints become many keys, which Spark's size estimates do not know: spread them, and never broadcast the keys
+        spread = df.select("fingerprint").dropna().distinct().repartition(tasks, "fingerprint")
+        found = spread.mapInArrow(run, "key long, " + ", ".join(f"{n} long" for n in names))
         return found.select("key", *[F.col(n).alias(prefix + n) for n in names])
 
     def as_hex(prefix: str) -> Column:
         return F.concat(*[F.lpad(F.lower(F.hex(prefix + n)), 16, "0") for n in names])
 
     distance = sum((F.bit_count(F.col("q" + n).bitwiseXOR(F.col("f" + n))) for n in names), F.lit(0))
-    pairs = keyed(queries, True, "q").join(keyed(fingerprints, False, "f"), "key").withColumn("distance", distance)
+    pairs = keyed(queries, True, "q").hint("merge").join(keyed(fingerprints, False, "f"), "key").withColumn("distance", distance)
     pairs = pairs.where(F.col("distance") <= radius).drop("key").distinct()
     return pairs.select(as_hex("q").alias("fingerprint"), as_hex("f").alias("found"), "distance")
 
