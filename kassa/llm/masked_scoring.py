@@ -24,7 +24,7 @@ from kassa.llm.words import LOWER, as_bytes, span_hashes, word_bounds
 SIDE = 32  # ids are numbered SIDE * SIDE; a word's first digit is predicted, then its second
 OWN = 512  # words with an id of their own
 WINDOW, WIDTH, HIDDEN, BATCH, RATE = 2, 16, 32, 1024, 0.003
-START = 2000  # documents that the common start is learned from
+START = 2000  # texts that the common start is learned from, before every document is read
 NAMES = ["words", "w1", "b1", "w2", "b2", "firsts", "w3", "b3"]
 
 
@@ -146,15 +146,31 @@ class Network:
         return out
 
 
+def begun(documents: DataFrame, frequent: np.ndarray, start: int = START) -> Network:
+    """A network that has read ``start`` whole texts, those with the lowest hashes. Copies of a text count once.
+
+    Only texts below a limit, which leaves a few times ``start`` of them, are sent to the task that reads them.
+    """
+    texts = documents.select(F.xxhash64("text").alias("at"), "text").where("text is not null")
+    share = min(1.0, 4 * start / max(1, texts.agg(F.approx_count_distinct("at")).first()[0]))
+    low = texts.where(F.col("at") <= int(share * (2**64 - 1)) - 2**63) if share < 1 else texts
+
+    def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = Network()
+        if network.read(word_ids(text, frequent) for batch in source for (text,) in rows(batch)):
+            yield pa.RecordBatch.from_arrays([pa.array([network.packed().tobytes()])], names=["weights"])
+
+    found = low.dropDuplicates(["at"]).orderBy("at").limit(start).select("text").coalesce(1).mapInArrow(run, "weights binary").collect()
+    return Network.unpacked(np.frombuffer(found[0]["weights"], np.float32)) if found else Network()
+
+
 def train(documents: DataFrame, frequent: np.ndarray, start: int = START) -> Network:
     """A network that has read every document once.
 
     Tasks send in their weights, which are summed in two steps, so no task adds up more than a few hundred networks.
     """
     spark = documents.sparkSession
-    sample = documents.select(F.xxhash64("text").alias("at"), F.substring("text", 1, 20_000).alias("text")).where("text is not null")
-    first = Network()
-    first.read(word_ids(r["text"], frequent) for r in sample.orderBy("at").limit(start).toLocalIterator())
+    first = begun(documents, frequent, start)
     shared = spark.sparkContext.broadcast((first.packed(), frequent))
 
     def trained(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,3 +42,16 @@ def test_context_counts(spark):
 
 def test_empty_table(spark):
     assert ms.scored(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_start_reads_whole_texts_once(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(40)}" for _ in range(50)) for _ in range(30)] + ["long " * 30_000 + "end"]
+    frequent = ms.frequent_words(spark.createDataFrame([(t,) for t in texts], "text string"))
+
+    def begun(rows, start):
+        return ms.begun(spark.createDataFrame([(t,) for t in rows], "text string").repartition(5), frequent, start).packed()
+    every = begun(texts, 100)
+    assert np.array_equal(every, begun(texts * 3 + [None, ""], 100))  # copies, nulls and empty texts add nothing
+    assert not np.array_equal(every, begun([*texts[:-1], "long " * 30_000 + "other"], 100))  # the end of a long text counts
+    assert np.array_equal(begun(texts, 2), begun(texts * 2, 2))
