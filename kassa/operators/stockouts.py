@@ -26,14 +26,16 @@ def stockout_alerts(times: DataFrame, minutes: int = DEFAULTS.gap_minutes) -> Da
 
     ``times`` are rows of ``sale_times``, which may repeat a time. A wait ends with the next sale of the ingredient on the same date
     (``resumed_at``), or else with the date. Revenue counts from after the last sale to before the next one.
+    Each window passes over a store-day once, so a busy day takes no longer than its sales.
     """
     merged = times.groupBy("store", "date", "datetime").agg(F.sum("revenue").alias("revenue"), F.max("marker").alias("marker"))
-    day = Window.partitionBy("store", "date").orderBy("datetime")
-    marked = F.when(F.col("marker"), F.col("datetime"))
-    after = merged.withColumn("last_sale", F.last(marked, True).over(day)).withColumn(
-        "resumed_at", F.first(marked, True).over(day.rowsBetween(1, Window.unboundedFollowing)))
-    waits = after.filter(F.col("last_sale").isNotNull() & ~F.col("marker")).groupBy("store", "date", "last_sale", "resumed_at").agg(
-        F.max("datetime").alias("_until"), F.sum("revenue").cast("double").alias("revenue"))
+    day = Window.partitionBy("store", "date")
+    so_far = day.orderBy("datetime").rowsBetween(Window.unboundedPreceding, 0)
+    after = merged.withColumn("last_sale", F.last(F.when(F.col("marker"), F.col("datetime")), True).over(so_far))
+    waits = after.filter(F.col("last_sale").isNotNull()).groupBy("store", "date", "last_sale").agg(
+        F.max(F.when(~F.col("marker"), F.col("datetime"))).alias("_until"),
+        F.sum(F.when(~F.col("marker"), F.col("revenue"))).cast("double").alias("revenue"))
+    waits = waits.withColumn("resumed_at", F.lead("last_sale").over(day.orderBy("last_sale")))
     alert_at = F.timestamp_add("MINUTE", F.lit(minutes), F.col("last_sale"))
     return waits.withColumn("alert_at", alert_at).filter(F.col("_until") >= F.col("alert_at")).select(
         "store", "date", "last_sale", "alert_at", "resumed_at", "revenue")

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kassa.operators.stockouts import sale_times, stockout_alerts
+from kassa.session import materialised
 from kassa.sources.schemas import TXN_LINES
 from kassa.sources.sinks import replace_listed_dates
 from kassa.sources.tables import path_exists
@@ -37,7 +38,7 @@ def _renew(table: str):
         dates = [r.date for r in seen.filter(F.col("batch") == batch_id).select("date").distinct().collect()]  # days, not lines
         if dates:
             alerts = stockout_alerts(seen.filter(F.col("date").isin(dates) & (F.col("batch") <= batch_id)))
-            replace_listed_dates(spark, alerts, f"{table}/alerts", dates)
+            replace_listed_dates(spark, materialised(alerts, "alerts"), f"{table}/alerts", dates)
     return write
 
 

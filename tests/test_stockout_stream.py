@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
+from pyspark.sql import functions as F
+
+from kassa.operators.stockouts import stockout_alerts
 from kassa.streaming.stockouts import read_stockout_alerts, start_stockout_alerts
 from tests.helpers import line, lines_df
 
@@ -31,3 +36,16 @@ def test_alerts_follow_late_lines(spark, tmp_path):
 
 def test_no_sale_yet(spark, tmp_path):
     assert read_stockout_alerts(spark, str(tmp_path / "none")).collect() == []
+
+
+def test_busy_day_takes_linear_time(spark):
+    """A store-day with a sale in every second: 40,000 times, every other one of the ingredient until noon."""
+    start = F.lit("2026-03-23 06:00:00").cast("timestamp_ntz")
+    times = spark.range(40_000).select(
+        F.lit("S1").alias("store"), F.lit("2026-03-23").cast("date").alias("date"),
+        F.timestamp_add("SECOND", F.col("id").cast("int"), start).alias("datetime"),
+        F.lit(1).cast("decimal(38,6)").alias("revenue"), ((F.col("id") % 2 == 0) & (F.col("id") <= 21_600)).alias("marker"))
+    began = time.monotonic()
+    alert = stockout_alerts(times).collect()
+    assert [(f"{r.last_sale:%H:%M}", r.resumed_at, r.revenue) for r in alert] == [("12:00", None, 18_399.0)]
+    assert time.monotonic() - began < 10
