@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassa.functions.money import exact_sum_double
+from kassa.functions.money import exact_sum
 from kassa.functions.text import excluded_weekly, lookup_weekly
+from kassa.session import materialised
 
 
 def trigrams(name: Column) -> Column:
@@ -28,11 +29,13 @@ def mapping_suggestions(lines: DataFrame, dim: DataFrame, count: int = 3) -> Dat
     """The ``count`` most similar known names for each sold name that equals none.
 
     Similarity is the share of runs of three characters that two names have in common. Names meet only where they share
-    a run, so names without any in common are never compared.
+    a run, so names without any in common are never compared. Lines are summed per raw name first, and stored, so that each
+    name is cleaned once, not once a line.
     """
     known = known_names(dim)
-    sold = lines.filter(F.col("product").isNotNull() & ~excluded_weekly(F.col("product"))).groupBy(
-        lookup_weekly(F.col("product")).alias("lookup")).agg(exact_sum_double("revenue").alias("revenue"))
+    raw = materialised(lines.filter(F.col("product").isNotNull()).groupBy("product").agg(exact_sum("revenue").alias("revenue")), "sold-names")
+    sold = raw.filter(~excluded_weekly(F.col("product"))).groupBy(lookup_weekly(F.col("product")).alias("lookup")).agg(
+        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"))
     missing = sold.filter(F.col("lookup") != "").join(known, F.col("lookup") == F.col("known"), "left_anti")
 
     def runs(df: DataFrame, name: str, size: str) -> DataFrame:
