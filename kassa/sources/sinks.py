@@ -73,11 +73,14 @@ def replace_snapshot(spark: SparkSession, batch: DataFrame, path: str, stamp: di
 
 
 def append_rows(batch: DataFrame, path: str, partition_by=("date",)) -> None:
-    """Append to a stored table, laid out like it (partitioned by ``partition_by``)."""
-    writer = batch.write.mode("append")
+    """Append to a stored table, laid out like it (partitioned by ``partition_by``).
+
+    A task sorts its rows by partition before it writes them; rebalanced, its share stays small however large the batch is.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        batch.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        batch.write.mode("append").parquet(path)
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
