@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassa.functions.money import exact_sum
 
+PARTITIONS_PER_SPLIT = 8
+
 
 def suffix_names(terminals: DataFrame) -> DataFrame:
     """Known names of unconfigured terminals by the last four characters of their id."""
@@ -22,21 +24,30 @@ def _resolve(df: DataFrame, terminals: DataFrame, store: str = "store_name") ->
     return joined.withColumn(store, renamed).drop("_suffix", "_suffix_name")
 
 
+def _per_order(lines: DataFrame, splits: int, keys: list, *sums: Column) -> DataFrame:
+    """``sums`` per order number of each group of ``keys``; lines without a number are spread over several rows.
+
+    ``splits`` says in how many pieces the lines are read. Orders are dealt to partitions in step with it, so that a task
+    holds no more of them when the table grows.
+    """
+    unnumbered = F.when(F.col("order_number").isNull(), F.pmod(F.xxhash64("datetime"), F.lit(1000)))
+    order = [*keys, "order_number", "_unnumbered"]
+    return lines.withColumn("_unnumbered", unnumbered).repartition(PARTITIONS_PER_SPLIT * splits, *order).groupBy(*order).agg(*sums)
+
+
 def terminal_inventory(lines: DataFrame, terminals: DataFrame) -> DataFrame:
-    inv = lines.groupBy("rnm", "store_name").agg(
-        F.count_distinct("order_number").alias("orders"), F.count(F.lit(1)).alias("lines"))
+    orders = _per_order(lines, lines.rdd.getNumPartitions(), ["rnm", "store_name"], F.count(F.lit(1)).alias("lines"))
+    inv = orders.groupBy("rnm", "store_name").agg(F.count("order_number").alias("orders"), F.sum("lines").alias("lines"))
     return _resolve(inv, terminals).select("rnm", "store_name", "orders", "lines")
 
 
 def resolved_daily_sales(lines: DataFrame, terminals: DataFrame) -> DataFrame:
     kept = lines.filter(~F.col("is_return") & ~F.col("is_topping"))
-    # Pre-aggregate to one row per terminal order before the join; sums stay decimal.
-    per_terminal = kept.groupBy("date", "rnm", "store_name", "order_number").agg(
-        exact_sum("revenue").alias("revenue"))
-    resolved = _resolve(per_terminal, terminals)
-    return resolved.groupBy("date", F.col("store_name").alias("store")).agg(
+    orders = _per_order(_resolve(kept, terminals), lines.rdd.getNumPartitions(), ["date", "store_name"],
+                        exact_sum("revenue").alias("revenue"))
+    return orders.groupBy("date", F.col("store_name").alias("store")).agg(
         F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
-        F.count_distinct("order_number").alias("orders"))
+        F.count("order_number").alias("orders"))
 
 
 def terminal_exploration(lines: DataFrame, terminals: DataFrame) -> DataFrame:
