@@ -149,7 +149,12 @@ def sales_gaps_raw(lines: DataFrame, week_start, minutes: int = DEFAULTS.gap_min
 
 def sales_gaps_in(lines: DataFrame, date_from, date_to, minutes: int = DEFAULTS.gap_minutes) -> DataFrame:
     sales = _trimmed_sales(lines.filter(date_range_filter(F.col("date"), date_from, date_to)))
-    g = marker_gaps(sales, F.lit(True), "store", minutes)
+    width = minutes * MICROS_PER_MINUTE
+    # revenue inside such a gap is none, so the first and last sale of each bucket say all
+    buckets = _bucketed(sales, F.lit(True), "store", width).groupBy("store", "date", "_b").agg(
+        F.min("datetime").alias("gap_end"), F.max("datetime").alias("_last"))
+    g = buckets.withColumn("gap_start", F.lag("_last").over(Window.partitionBy("store", "date").orderBy("_b")))
+    g = g.withColumn("_us", micros_between(F.col("gap_start"), F.col("gap_end"))).filter(F.col("_us") >= width)
     return g.select("store", "date", "gap_start", "gap_end",
                     F.floor(F.col("_us") / MICROS_PER_MINUTE).cast("bigint").alias("gap_min"))
 
