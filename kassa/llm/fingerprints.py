@@ -118,27 +118,44 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
     return with_next(documents).mapInArrow(run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
 
 
-def lookup_keys(words: np.ndarray, radius: int, changed: int, vary: bool) -> np.ndarray:
-    """Table keys of fingerprints (rows of four big-endian 64-bit words), one row for each fingerprint.
+def blocks(radius: int, changed: int) -> list[tuple[int, int]]:
+    """Ranges of bits, so many that some block of two fingerprints within the radius differs in at most ``changed`` bits."""
+    count = max(BITS // 64, radius // (changed + 1) + 1)
+    return [(BITS * k // count, BITS * (k + 1) // count) for k in range(count)]
+
+
+def lookup_keys(words: np.ndarray, radius: int, changed: int, vary: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Table keys of fingerprints (rows of four big-endian 64-bit words), one row for each fingerprint, and each key's block.
 
-    With more than radius / (changed + 1) blocks, some block of two fingerprints within the radius differs in at most ``changed``
-    bits. ``vary`` adds the keys of every block with up to so many bits changed. Unequal blocks may share a key.
+    ``vary`` adds the keys of every block with up to ``changed`` bits changed. Within a block, unequal bits have unequal keys.
     """
     bits = np.unpackbits(words.view(np.uint8), axis=1)
-    count = max(BITS // 64, radius // (changed + 1) + 1)
-    keys = []
-    for k in range(count):
-        part = bits[:, BITS * k // count : BITS * (k + 1) // count].astype(np.uint64)
+    keys, block = [], []
+    for k, (start, end) in enumerate(blocks(radius, changed)):
+        part = bits[:, start:end].astype(np.uint64)
         places = np.uint64(1) << np.arange(part.shape[1], dtype=np.uint64)
         masks = [sum(map(int, some)) for n in range(changed + 1 if vary else 1) for some in combinations(places, n)]
         keys.append(mix((part @ places)[:, None] ^ np.array(masks, np.uint64)) + np.uint64(k))
-    return np.concatenate(keys, 1)
+        block += [k] * len(masks)
+    return np.concatenate(keys, 1), np.array(block, np.int32)
+
+
+def _differing(start: int, end: int) -> Column:
+    """In how many of the bits from start to end the fingerprints of a pair differ."""
+    counts = []
+    for k in range(start // 64, (end - 1) // 64 + 1):
+        low, high = max(start, 64 * k) - 64 * k, min(end, 64 * (k + 1)) - 64 * k
+        mask = (1 << (64 - low)) - (1 << (64 - high))
+        differ = F.col(f"qw{k}").bitwiseXOR(F.col(f"fw{k}"))
+        counts.append(F.bit_count(differ.bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask).cast("long"))))
+    return sum(counts[1:], counts[0])
 
 
 def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS, changed: int = CHANGED) -> DataFrame:
     """All ``fingerprints`` (fingerprint: hex) within ``radius`` bits of each of ``queries`` (fingerprint).
 
-    Returns distinct (fingerprint, found, distance). Repeated fingerprints are searched once. Nulls find nothing.
+    Returns distinct (fingerprint, found, distance). Repeated fingerprints are searched once. Nulls find nothing. Near copies meet
+    in most of their blocks; only the first of these makes a pair.
     """
     names = [f"w{k}" for k in range(BITS // 64)]
     tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -149,20 +166,20 @@ def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int =
                 for at in range(0, batch.num_rows, 64):
                     part = bytes.fromhex("".join(batch.column(0).slice(at, 64).to_pylist()))
                     words = np.frombuffer(part, ">i8").reshape(-1, len(names))
-                    keys = lookup_keys(words, radius, changed, vary)
+                    keys, block = lookup_keys(words, radius, changed, vary)
                     columns = np.repeat(words.astype(np.int64), keys.shape[1], 0).T
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys.ravel().view(np.int64), *columns)], names=["key", *names])
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys.ravel().view(np.int64), np.tile(block, len(words)), *columns)], names=["key", "block", *names])
         # few fingerprints become many keys, which Spark's size estimates do not know: spread them, and never broadcast the keys
-        spread = df.select("fingerprint").dropna().distinct().repartition(tasks, "fingerprint")
-        found = spread.mapInArrow(run, "key long, " + ", ".join(f"{n} long" for n in names))
-        return found.select("key", *[F.col(n).alias(prefix + n) for n in names])
+        spread = df.select("fingerprint").dropna().distinct().repartition(tasks)
+        found = spread.mapInArrow(run, "key long, block int, " + ", ".join(f"{n} long" for n in names))
+        return found.select("key", "block", *[F.col(n).alias(prefix + n) for n in names])
 
     def as_hex(prefix: str) -> Column:
         return F.concat(*[F.lpad(F.lower(F.hex(prefix + n)), 16, "0") for n in names])
 
-    distance = sum((F.bit_count(F.col("q" + n).bitwiseXOR(F.col("f" + n))) for n in names), F.lit(0))
-    pairs = keyed(queries, True, "q").hint("merge").join(keyed(fingerprints, False, "f"), "key").withColumn("distance", distance)
-    pairs = pairs.where(F.col("distance") <= radius).drop("key").distinct()
+    first = F.coalesce(*[F.when(_differing(*bits) <= changed, k) for k, bits in enumerate(blocks(radius, changed))])
+    pairs = keyed(queries, True, "q").hint("merge").join(keyed(fingerprints, False, "f"), ["key", "block"])
+    pairs = pairs.withColumn("distance", _differing(0, BITS)).where((F.col("distance") <= radius) & (F.col("block") == first))
     return pairs.select(as_hex("q").alias("fingerprint"), as_hex("f").alias("found"), "distance")
 
 

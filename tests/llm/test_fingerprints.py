@@ -88,3 +88,14 @@ def test_near_copies_are_found_with_their_distances(spark):
     for k in range(40):
         near = {x.doc_id for x in got[made[4 * k][1].hex()].near}
         assert near >= {10 * k + copy for copy in range(4)}
+
+
+def test_near_copies_are_paired_once(spark):
+    rng = random.Random(7)
+    base = rng.getrandbits(256)
+    made = {base ^ sum(1 << b for b in rng.sample(range(256), 6)) for _ in range(60)}
+    prints = spark.createDataFrame([(f"{x:064x}",) for x in made], "fingerprint string")
+    found = fp.near_fingerprints(prints, prints)
+    assert found.count() == len(made) ** 2
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "HashAggregate" not in plan[:plan.index("Join")]  # no repeated pairs to drop after the join
