@@ -10,7 +10,7 @@ from kassa.operators import rota_history as history
 from kassa.operators import staff
 from kassa.sources.rota import stamp_snapshot, unpivot_rota
 from kassa.sources.schemas import SCHEDULE
-from kassa.sources.sinks import replace_snapshot
+from kassa.sources.sinks import replace_snapshot, replace_snapshots
 from kassa.sources.tables import Tables, path_exists
 
 
@@ -32,11 +32,12 @@ def store_rota_snapshot(spark: SparkSession, rows: DataFrame, schedule_table: st
 
 
 def store_rota_snapshots(spark: SparkSession, rows: DataFrame, schedule_table: str, as_of) -> None:
-    """Store every download up to ``as_of`` as its half-month snapshot, oldest first: the last one of each half stays."""
+    """Store every download up to ``as_of`` as its half-month snapshot: the last one of each half stays. All are written at once."""
     dates = rows.filter(F.col("snapshot_date") <= F.lit(as_date(as_of))).select("snapshot_date").distinct()
-    last = {(r[0].year, r[0].month, r[0].day <= 15): r[0] for r in sorted(dates.collect())}  # two a month
-    for day in last.values():
-        store_rota_snapshot(spark, rows, schedule_table, day)
+    last = {(r[0].year, r[0].month, 1 if r[0].day <= 15 else 2): r[0] for r in sorted(dates.collect())}  # two a month
+    if last:
+        batch = stamp_snapshot(unpivot_rota(rows.filter(F.col("snapshot_date").isin(list(last.values())))))
+        replace_snapshots(spark, batch, schedule_table, ["snapshot_year", "snapshot_month", "snapshot_half"], list(last))
 
 
 def stored_schedule(spark: SparkSession, schedule_table: str) -> DataFrame:

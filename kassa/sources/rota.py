@@ -67,14 +67,17 @@ def latest_downloads(rows: DataFrame) -> DataFrame:
     return rows.join(latest, ["sheet_id", "snapshot_date"], "left_semi")
 
 
-def stamp_snapshot(unpivoted: DataFrame, as_of) -> DataFrame:
-    """Schedule rows stamped with the snapshot's year, month and half (day <= 15 is the first)."""
+def stamp_snapshot(unpivoted: DataFrame, as_of=None) -> DataFrame:
+    """Schedule rows stamped with the snapshot's year, month and half (day <= 15 is the first).
+
+    The snapshot is that of ``as_of``, or of each row's own download if no date is given.
+    """
     from kassa.functions.periods import as_date
 
-    d = as_date(as_of)
+    day = F.col("snapshot_date") if as_of is None else F.lit(as_date(as_of))
     return unpivoted.select(
         "date", "store", "shift", "employee",
-        F.lit(d.year).cast("int").alias("snapshot_year"),
-        F.lit(d.month).cast("int").alias("snapshot_month"),
-        F.lit(1 if d.day <= 15 else 2).cast("int").alias("snapshot_half"),
+        F.year(day).alias("snapshot_year"),
+        F.month(day).alias("snapshot_month"),
+        F.when(F.dayofmonth(day) <= 15, 1).otherwise(2).alias("snapshot_half"),
     )

@@ -72,6 +72,15 @@ def replace_snapshot(spark: SparkSession, batch: DataFrame, path: str, stamp: di
         _clear_partition(spark, path, batch.schema, stamp)
 
 
+def replace_snapshots(spark: SparkSession, batch: DataFrame, path: str, columns: list, stamps: list) -> None:
+    """Replace the rows of all ``stamps`` (values of ``columns``) in one write; those without a row in the batch end up empty."""
+    _overwrite_partitions(batch, path, columns)
+    kept = {tuple(r) for r in batch.select(*columns).distinct().collect()}
+    for stale in sorted(set(stamps) - kept):
+        if path_exists(spark, path):
+            _clear_partition(spark, path, batch.schema, dict(zip(columns, stale, strict=True)))
+
+
 def append_rows(batch: DataFrame, path: str, partition_by=("date",)) -> None:
     """Append to a stored table, laid out like it (partitioned by ``partition_by``).
 

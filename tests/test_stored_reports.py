@@ -11,6 +11,7 @@ import pytest
 from kassa.operators import ingest as ops
 from kassa.operators import landing, rollups
 from kassa.plans import backfill, ingest, monday, staff
+from kassa.sources import sinks
 from kassa.sources.legacy import read_legacy_csv
 from kassa.sources.schemas import DAILY_SALES, LEGACY_SALES
 from kassa.sources.sinks import export_csv
@@ -83,6 +84,17 @@ def test_monday_run_can_be_repeated(spark, tables, tmp_path):
     assert march and set(march) == set(counted(spark.read.parquet(f"{root}/schedule").where("date between '2026-03-01' and '2026-03-29'").select("date", "store", "shift", "employee")))
 
 
+def test_all_rota_downloads_are_stored_in_one_write(spark, tables, tmp_path, monkeypatch):
+    writes, write = [], sinks._overwrite_partitions
+    monkeypatch.setattr(sinks, "_overwrite_partitions", lambda *a: writes.append(a) or write(*a))
+    staff.store_rota_snapshots(spark, tables.rota_rows, f"{tmp_path}/all", "2026-04-08")
+    assert len(writes) == 1
+    for r in sorted(tables.rota_rows.where("snapshot_date <= '2026-04-08'").select("snapshot_date").distinct().collect()):
+        staff.store_rota_snapshot(spark, tables.rota_rows, f"{tmp_path}/each", r.snapshot_date)
+    one, other = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("all", "each"))
+    assert Counter(one.select(*other.columns).collect()) == Counter(other.collect())
+
+
 def test_spreadsheet_comes_back_as_exported_and_counts(spark, tmp_path):
     day = dt.date(2025, 9, 9)
     rows = [(day, ' Old "Corner"', "cash", 1500.9), (day, ' Old "Corner"', "cash", 1500.9), (day, "a, b ", None, None), (day, "Till", "non-cash", 9.0),
