@@ -1,30 +1,23 @@
-"""Exact join of documents whose word shingles overlap, by partitioning the universe of shingles.
-
-Two documents link when 100 * |A and B| >= percent * |A or B| for their sets of word shingles. Then at most H
-shingles are in only one of them, and H follows from the sizes. Hashing cuts the universe into more segments than
-H, so some segment holds the same shingles in both documents, or the same but one where a segment tolerates that:
-
-1. Documents are put in bands of size. For each band, ``allocation`` weighs index rows against false candidates and
-   decides how many segments to use and how many of them tolerate one difference.
-2. Each document is indexed under the subset it has in every segment; in tolerant segments also under the subset
-   less each one shingle (``index_keys``).
-3. Documents under one key are candidates. Small groups are paired, and since two linked documents agree in all segments
-   but H, a pair that meets too seldom is dropped. Most documents in large groups merely quote a common passage, and agree
-   with any partner in more segments than that fills, so they need no more.
-4. For the others, mostly copies of one text, the rarest of their shingles are indexed, as many as a partner may lack. All of
-   a group are compared with its most central member, the one with the fewest shingles of its own, then with the most central of those that
-   are not in its component yet. That joins nearly all copies. Links within a component need not be found, so what is left are pairs across
-   components, and of those only the ones that sizes, ranks and parities do not rule out.
-5. Candidates are verified on their full sets, and links are joined into components.
-
-No link is lost, and no group is expanded into all of its pairs.
+"""Exact join of documents whose word shingles overlap, as components of linked documents.
+
+Two documents link when 100 * |A and B| >= percent * |A or B| for their sets of word shingles. Documents with equal sets are one
+node of the graph, so exact copies cost nothing more.
+
+1. Linked sets share most of their shingles, so they also share some of those with the smallest hashes (``index_keys``). Sets
+   that share too few of them with any other set have no links. In a varied corpus that rules out most texts, at the
+   price of one shuffle of a part of all hashes.
+2. The others are indexed by their rarest shingles, as many as a partner may lack and one more (``rarest_shingles``). Sets under
+   one key are candidates.
+3. All of a group are compared with its most central member, the one with the fewest shingles of its own. That joins nearly all
+   near copies. Links within a component need not be found, so what is left are sets and larger components that meet under a
+   key. The members of a component are held a few at a time while the others stream past them.
+
+No link between components is lost, and no group is expanded into all of its pairs.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,384 +29,250 @@ from kassa.llm.components import connected_components
 from kassa.llm.tables import batches, rows, stored, table
 from kassa.llm.words import as_bytes, mix, shingle_sets
 
-FEW = 24  # members of a key that are paired with each other
-HUBS = 2  # members of a large group that all others are compared with
-HELD_SETS = 128  # sets that a task compares with others at a time
-AGREE = 0.1  # segments, as a share of its size, in which a document agrees with any partner at least
-COMMON = 0.1  # share of a text that unrelated documents also hold, for weighing candidates
-CANDIDATE = 20.0  # index rows that cost as much as one candidate
+FEW = 256  # sets of a component that a task holds at a time
+CUT = np.uint64(24)  # bits cut from hashes before they are sent to others. Hashes that then coincide only add candidates
+MEETINGS = 8  # a set shares one in so many of its shingles with a partner, counted among the smallest hashes
 
-_HALF, _SEGMENT, _SINGLE = np.uint64(32), np.uint64(0x9E3779B97F4A7C15), np.uint64(0x94D049BB133111EB)
+SKETCH = ["p0", "p1", "p2", "p3"]
+KEYS = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("least", pa.int32())])
+SHINGLES = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("size", pa.int32())])
+LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
-def most_different(sizes: int, percent: int) -> int:
+def most_different(sizes, percent: int):
     """The most shingles that two linked sets can have in only one of them, given the sum of their sizes."""
     return (100 - percent) * sizes // (100 + percent)
 
 
-@lru_cache(None)
-def allocation(band: int, percent: int) -> tuple[int, int]:
-    """Segments of a band (sets of 2**(band-1) up to 2**band shingles), and how many of them tolerate a difference.
+def index_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The smallest of a set's sorted distinct hashes, and how many of them any linked set has among its own at least.
 
-    Among the choices that let a set at the upper end expect to find every partner, it takes the cheapest in index
-    rows and expected false candidates. Shingles fall into segments at random, so a segment's count is Poisson.
-    """
-    top = 1 << band
-    needed = most_different(top + 100 * top // percent, percent) + 1 + AGREE * top
-    best = None
-    for share in (0.0, 0.25, 0.5, 1.0):
-        def weight(count: int) -> float:
-            x = top / count
-            return count * (1 - np.exp(-x)) + round(share * count) * (1 - np.exp(-x) * (1 + x))
-
-        count = bisect_left(range(4 * top), needed, lo=1, key=weight)
-        tolerant, x = round(share * count), 0.75 * top / count
-        alike = np.exp(-x * (1 - COMMON)) - np.exp(-x)
-        cost = count * (1 - np.exp(-x) + CANDIDATE * alike) + tolerant * x * (1 - np.exp(-x) + CANDIDATE * alike)
-        if best is None or cost < best[0]:
-            best = cost, count, tolerant
-    return best[1], best[2]
-
-
-def _segment_keys(shingles: np.ndarray, band: int, count: int, tolerant: int, differ: int) -> tuple[np.ndarray, int]:
-    """Keys of a set in one band, and its weight: it agrees with a partner in (weight - H) segments at least."""
-    apart = np.uint64(band * 0xBF58476D1CE4E5B9 % 2**64)  # keeps the keys of bands apart
-    segment = ((shingles >> _HALF) * np.uint64(count)) >> _HALF
-    starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]])) if len(shingles) else np.empty(0, int)
-    mixed = mix(shingles)
-    if not len(starts):
-        return mixed, 0
-    tags = segment[starts] * _SEGMENT + apart
-    subsets = np.add.reduceat(mixed, starts) + tags
-    covered, keys = len(starts), subsets
-    if tolerant:
-        lengths = np.diff(starts, append=len(shingles))
-        near = (segment[starts] < tolerant) & (lengths > 1)
-        each = np.repeat(near, lengths)
-        keys, covered = np.concatenate([subsets, np.repeat(subsets, lengths)[each] - mixed[each]]), covered + int(near.sum())
-    return keys, len(starts) if covered > differ else 0
-
-
-def _single_keys(shingles: np.ndarray, band: int, differ: int) -> np.ndarray:
-    """The first few shingles by themselves. They find the partner of a set whose shingles lie in too few segments."""
-    return mix(shingles[: differ + 1]) * _SINGLE + np.uint64(band * 0xBF58476D1CE4E5B9 % 2**64)
-
-
-def _bands(size: int, percent: int) -> list[tuple[int, int]]:
-    """Bands in which a set of some size can meet a partner, and the most shingles in which they then differ."""
-    band = size.bit_length()
-    out = [(band, most_different(size + 100 * size // percent, percent))]
-    if -(-percent * size // 100) < 1 << (band - 1):
-        out.append((band - 1, most_different(2 * size, percent)))
-    return out
-
-
-def index_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of one set, given as sorted distinct hashes, and the weight that goes with each.
-
-    Two linked sets have at least one key in common.
+    Linked sets share ``needed`` hashes or more. The first few of those come before all but the last ``needed`` less so many
+    hashes of either set, and the smaller set decides how many that are.
     """
-    out, weights = [shingles[:0]], [0]
-    for band, differ in _bands(len(shingles), percent) if len(shingles) else ():
-        keys, weight = _segment_keys(shingles, band, *allocation(band, percent), differ)
-        if not weight:
-            keys = np.concatenate([keys, _single_keys(shingles, band, differ)])
-        out.append(keys)
-        weights.append(weight)
-    return mix(np.concatenate(out)), np.repeat(np.array(weights, np.int32), [len(k) for k in out])
-
-
-# An index row with a negative weight only tells the size of a document, as does a pair of a document with itself.
-INDEX = pa.schema([("key", pa.int64()), ("doc", pa.int64()), ("size", pa.int32()), ("weight", pa.int32()), ("before", pa.int32()), ("settled", pa.bool_())])
-PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("hub", pa.bool_()), ("times", pa.int32()), ("needed", pa.int32())])
-SKETCH = ["p0", "p1", "p2", "p3"]
-LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+    def needed(size: int) -> int:
+        return -(-percent * size // 100)
 
+    def meetings(size: int) -> int:
+        return max(1, min(size // MEETINGS, needed(size)))
 
-def _indexed(words: int, percent: int):
-    def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
-            for at in range(0, batch.num_rows, 128):
-                docs, texts = zip(*rows(batch.slice(at, 128)), strict=True)
-                sets = shingle_sets(texts, words)
-                keys, weights = zip(*(index_keys(found, percent) for found in sets), strict=True)
-                docs, sizes, counts = np.array(docs, np.int64), np.array([len(s) for s in sets], np.int32), [len(k) for k in keys]
-                every = [np.concatenate([*keys, mix(docs.view(np.uint64))]).view(np.int64), np.concatenate([np.repeat(docs, counts), docs]), np.concatenate([np.repeat(sizes, counts), sizes]), np.concatenate([*weights, np.full(len(docs), -1, np.int32)])]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, every), pa.array(np.zeros(len(every[0]), np.int32)), pa.array(np.zeros(len(every[0]), bool))], schema=INDEX)
-    return run
+    size = len(shingles)
+    return shingles[: size - needed(size) + meetings(size)] if size else shingles, meetings(needed(size))
 
 
-def _paired(percent: int, few: int | None, ranked: bool):
-    """Candidates of an index sorted by key, settled and doc. Holds at most a batch and the members of one small group.
+def set_id(shingles: np.ndarray) -> int:
+    """A hash of a whole set."""
+    return int(mix(np.add.reduce(mix(shingles), keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
-    Pairs come with how often they met, and how often a document meets any partner at least (in pairs with a hub) or
-    how often these two must meet if they are linked.
-    """
-    def least(size, weight):
-        sizes = size.astype(np.int64)
-        return weight - most_different(sizes + 100 * sizes // percent, percent)
-
-    def apart(one, other):
-        """The least number of shingles in which texts differ, by their parities; too many if one component has both."""
-        if not one:
-            return 0
-        (*left, part), (*right, of_other) = one, other
-        return sum(np.bitwise_count(np.bitwise_xor(a, b).view(np.uint64)).astype(np.int64) for a, b in zip(left, right, strict=True)) + (part == of_other) * (1 << 40)
-
-    def near(hub_size, hub_before, hub_sketch, size, before, sketch):
-        """Whether a hub and others may be linked. While large groups are only counted, all are let through."""
-        if not ranked:
-            return np.ones(len(size), bool)
-        small, big = np.minimum(hub_size, size).astype(np.int64), np.maximum(hub_size, size).astype(np.int64)
-        most = most_different(small + big, percent)
-        return (100 * small >= percent * big) & (hub_before + before <= most) & (apart(hub_sketch, sketch) <= most)
-
-    def pairs(key, doc, size, weight, before, settled, *sketch) -> list[tuple]:
-        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        counts = np.diff(starts, append=len(key))
-        left = np.repeat(starts + counts, counts) - np.arange(len(key)) - 1  # members after this one
-        large = np.repeat(counts > few, counts) if few else np.zeros(len(key), bool)
-        out = []
-        step, rest = 1, np.flatnonzero(~large & ~settled & (left > 0))
-        while len(rest):
-            other = rest + step
-            small, big = np.minimum(size[rest], size[other]).astype(np.int64), np.maximum(size[rest], size[other]).astype(np.int64)
-            most = most_different(small + big, percent)
-            needed = np.maximum(weight[rest], weight[other]) - most
-            fits = (100 * small >= percent * big) & (before[rest] + before[other] <= most) & (apart([x[rest] for x in sketch], [x[other] for x in sketch]) <= most)
-            out.append((np.minimum(doc[rest], doc[other])[fits], np.maximum(doc[rest], doc[other])[fits], needed[fits], False))
-            step += 1
-            rest = rest[left[rest] >= step]
-        around = large & ~np.repeat(settled[starts], counts)
-        hubs = np.repeat(starts, counts)
-        around &= near(size[hubs], before[hubs], [x[hubs] for x in sketch], size, before, sketch)
-        out.append((np.repeat(doc[starts], counts)[around], doc[around], least(size[around], weight[around]), True))
-        return out
 
-    def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        hub = None  # key and first member of a large group that runs on, and whether all of it is settled
-        for batch in source:
-            now = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-            found = []
-            alone = now[3] < 0
-            if alone.any():
-                yield pa.RecordBatch.from_arrays([pa.array(now[1][alone]), pa.array(now[1][alone]), pa.array(np.zeros(alone.sum(), bool)), pa.array(now[2][alone]), pa.array(np.zeros(alone.sum(), np.int32))], schema=PAIRS)
-                now = [c[~alone] for c in now]
-            if hub is not None and len(now[0]):
-                on = int(np.searchsorted(now[0], hub[0], "right"))
-                if not hub[2]:
-                    to = near(*hub[3:], now[2][:on], now[4][:on], [x[:on] for x in now[6:]])
-                    found.append((np.full(to.sum(), hub[1]), now[1][:on][to], least(now[2][:on], now[3][:on])[to], True))
-                now = [c[on:] for c in now]
-                if len(now[0]):
-                    hub = None
-            now = [np.concatenate(x) for x in zip(held, now, strict=True)] if held else now
-            if len(now[0]):
-                last = int(np.searchsorted(now[0], now[0][-1], "left"))
-                held = [c[last:] for c in now]
-                if few and len(held[0]) > few:
-                    hub = held[0][0], held[1][0], bool(held[5][0]), held[2][0], held[4][0], [x[0] for x in held[6:]]
-                    held, last = [c[:0] for c in held], len(now[0])
-                if last:
-                    found += pairs(*(c[:last] for c in now))
-            yield from _summed(found)
-        if held and len(held[0]):
-            yield from _summed(pairs(*held))
-    return run
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """256 bits, each telling whether an odd number of shingles falls to it. Sets differ in at least as many shingles as bits."""
+    odd = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _summed(found: list[tuple]) -> Iterator[pa.RecordBatch]:
-    """Distinct pairs of a few batches of them."""
-    for hub in (False, True):
-        some = [x for x in found if x[3] is hub and len(x[0])]
-        if not some:
-            continue
-        a, b, needed = (np.concatenate([x[k] for x in some]) for k in (0, 1, 2))
-        order = np.lexsort((b, a))
-        order = order if hub else order[a[order] != b[order]]  # a hub is a member of its group, too
-        if len(order):
-            a, b, needed = a[order], b[order], needed[order]
-            first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
-            times = np.diff(first, append=len(a)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(a[first]), pa.array(b[first]), pa.array(np.full(len(first), hub)), pa.array(times), pa.array(np.minimum.reduceat(needed, first).astype(np.int32))], schema=PAIRS)
-
-
-def _packed(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pack = zstandard.ZstdCompressor(level=3)
-    schema = pa.schema([("doc", pa.int64()), ("text", pa.binary())])
+def _sets(source: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple]:
+    """(first column, text, set) of rows whose text has a word."""
     for batch in source:
-        yield from batches(schema, ((doc, pack.compress(as_bytes(text))) for doc, text in rows(batch)), 512)
+        for at in range(0, batch.num_rows, 128):
+            docs, texts = zip(*rows(batch.slice(at, 128)), strict=True)
+            yield from (x for x in zip(docs, texts, shingle_sets(texts, words), strict=True) if len(x[2]))
 
 
-def _unpacked(text: bytes, words: int) -> np.ndarray:
-    return shingle_sets([zstandard.decompress(text).decode("utf-8", "surrogatepass")], words)[0]
+def _described(words: int):
+    schema = pa.schema([("doc", pa.int64()), ("id", pa.int64()), ("size", pa.int64())])
+    return lambda source: batches(schema, ((doc, set_id(found), len(found)) for doc, _, found in _sets(source, words)))
 
 
-def _verified(words: int, percent: int):
-    def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(64)(lambda text: _unpacked(text, words))
+def _packed(words: int):
+    schema = pa.schema([("id", pa.int64()), ("text", pa.binary())])
 
-        def found():
-            for batch in source:
-                for a, b, left, right in rows(batch, 64):
-                    one, other = shingles(left), shingles(right)
-                    shared = int(np.isin(one, other, assume_unique=True).sum())
-                    if 100 * shared >= percent * (len(one) + len(other) - shared):
-                        yield a, b
-        yield from batches(LINKS, found())
+    def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3)
+        yield from batches(schema, ((set_id(found), pack.compress(as_bytes(text))) for _, text, found in _sets(source, words)), 512)
     return run
 
 
-def links_among(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose texts (doc, text: compressed) are linked."""
-    left, right = (texts.select(F.col("doc").alias(end), F.col("text").alias(f"text_{end}")) for end in ("a", "b"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(_verified(words, percent), "a long, b long")
+def _unpacked(text: bytes, words: int) -> np.ndarray:
+    return shingle_sets([zstandard.decompress(text).decode("utf-8", "surrogatepass")], words)[0]
 
 
-def _met_in_cells(words: int, percent: int):
-    """Rows (cell, doc, text, partners) sorted by cell, those without partners first: their sets are held, the others stream past."""
-    def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found():
-            now, held = None, {}
-            for batch in source:
-                for cell, doc, text, partners in rows(batch, 64):
-                    if cell != now:
-                        now, held = cell, {}
-                    shingles = _unpacked(text, words)
-                    if partners is None:
-                        held[doc] = shingles
-                        continue
-                    for other in partners:
-                        shared = int(np.isin(shingles, held[other], assume_unique=True).sum())
-                        if 100 * shared >= percent * (len(shingles) + len(held[other]) - shared):
-                            yield other, doc
-        yield from batches(LINKS, found())
-    return run
+def _long_batches(schema: pa.Schema, found: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Record batches of (hashes, id, number), a row for each hash, shortened."""
+    held, count = [], 0
 
+    def batch() -> pa.RecordBatch:
+        lengths = [len(keys) for keys, _, _ in held]
+        ids, numbers = (np.repeat(np.array([x[k] for x in held], kind), lengths) for k, kind in ((1, np.int64), (2, np.int32)))
+        return pa.RecordBatch.from_arrays([pa.array((np.concatenate([x[0] for x in held]) >> CUT).view(np.int64)), pa.array(ids), pa.array(numbers)], schema=schema)
+    for one in found:
+        held.append(one)
+        count += len(one[0])
+        if count >= 1 << 15:
+            yield batch()
+            held, count = [], 0
+    if held:
+        yield batch()
 
-def links_in_cells(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """As ``links_among``, for pairs (a, b, of) in which the same few documents a of a group ``of`` meet many b.
 
-    A cell holds ``HELD_SETS`` documents a at most, about, and each b comes to it once, not once for each pair.
-    """
-    sizes = pairs.groupBy("of").agg(F.approx_count_distinct("a").alias("as"), F.approx_count_distinct("b").alias("bs"))
-    shares = [F.pmod(F.xxhash64(end), F.ceil(F.col(f"{end}s") / most)) for end, most in (("a", HELD_SETS), ("b", 16 * HELD_SETS))]
-    placed = pairs.join(sizes, "of").select("a", "b", F.xxhash64("of", *shares).alias("cell"))
-    held = placed.select("cell", F.col("a").alias("doc")).distinct().withColumn("partners", F.lit(None).cast("array<bigint>"))
-    passing = placed.groupBy("cell", F.col("b").alias("doc")).agg(F.collect_set("a").alias("partners"))
-    both = held.union(passing).join(texts, "doc").select("cell", "doc", "text", "partners")
-    return both.repartition("cell").sortWithinPartitions("cell", F.col("partners").isNotNull()).mapInArrow(_met_in_cells(words, percent), "a long, b long")
+def _indexed(words: int, percent: int):
+    def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found():
+            for _, _, shingles in _sets(source, words):
+                keys, least = index_keys(shingles, percent)
+                one = set_id(shingles)
+                yield keys[:1], one, least  # told once a set, as rows of zeros take less room
+                yield keys[1:], one, 0
+        yield from _long_batches(KEYS, found())
+    return run
 
 
-def parities(shingles: np.ndarray) -> np.ndarray:
-    """256 bits, each telling whether an odd number of shingles falls to it. Sets differ in at least as many shingles as bits."""
-    odd = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def hopeful_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The sets (id) of documents (doc, text) that share enough of their smallest hashes with others to have links."""
+    keys = docs.mapInArrow(_indexed(words, percent), "key long, id long, least int")
+    of_key = Window.partitionBy("key")
+    shared = keys.withColumn("shared", F.min("id").over(of_key) < F.max("id").over(of_key)).where("shared or least > 0")
+    return shared.groupBy("id").agg(F.count_if("shared").alias("times"), F.max("least").alias("least")).where("times >= least").select("id")
 
 
 def rarest_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """An index (key, doc, size, before, alone) of texts (doc, text) by their rarest shingles, ties by hash.
+    """An index (key, id, size, before, alone) of texts (id, text) by their rarest shingles, ties by hash.
 
-    Linked documents share at least ``percent`` of each one's shingles, so each need only index what it can lack and one
+    Linked sets share at least ``percent`` of each one's shingles, so each need only index what it can lack and one
     more. Shingles that a single text has come first and match nothing, so they are counted but not kept. ``before`` counts the
-    text's shingles that are rarer, ``alone`` those that no other text has. At the first shingle that two texts share, all of those are in one text only. Parities of the whole set go along.
+    set's shingles that are rarer, ``alone`` those that no other one has. At the first shingle that two sets share, all of those are in
+    one of them only.
     """
-    schema = pa.schema([("key", pa.int64()), ("doc", pa.int64()), ("size", pa.int32()), *((x, pa.int64()) for x in SKETCH)])  # of a text's every shingle
-
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
-            for doc, text in rows(batch, 64):
-                found = _unpacked(text, words)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.full(len(found), doc)), pa.array(np.full(len(found), len(found), np.int32)), *(pa.array(np.full(len(found), x)) for x in parities(found))], schema=schema)
+        sets = ((doc, _unpacked(text, words)) for batch in source for doc, text in rows(batch, 64))
+        yield from _long_batches(SHINGLES, ((found, doc, len(found)) for doc, found in sets))
 
-    every = stored(texts.mapInArrow(run, "key long, doc long, size int, " + ", ".join(f"{x} long" for x in SKETCH)), "shingles")
-    common = every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    of_doc = Window.partitionBy("doc")
-    ranked = every.join(common, "key").withColumn("rank", F.row_number().over(of_doc.orderBy("n", "key"))).withColumn("common", F.count("*").over(of_doc))
-    return ranked.where(F.expr(f"rank <= common - ceil({percent} * size / 100) + 1")).select("key", "doc", "size", F.expr("cast(size - common + rank - 1 as int)").alias("before"), F.expr("cast(size - common as int)").alias("alone"), *SKETCH)
+    every = texts.mapInArrow(run, "key long, id long, size int")
+    common = every.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
+    of_set = Window.partitionBy("id")
+    ranked = common.withColumn("rank", F.row_number().over(of_set.orderBy("n", "key"))).withColumn("common", F.count("*").over(of_set))
+    return ranked.where(f"rank <= common - ceil({percent} * size / 100) + 1").select(
+        "key", "id", "size", F.expr("cast(size - common + rank - 1 as int)").alias("before"), F.expr("cast(size - common as int)").alias("alone"))
 
 
-def linked_components(documents: DataFrame, words: int = 5, percent: int = 75) -> tuple[DataFrame, DataFrame]:
-    """Components (id, component) of the documents (doc_id, text) that have links, and the size of each one's set.
+def _sketched(words: int):
+    schema = pa.schema([(x, pa.int64()) for x in ("id", *SKETCH)])
+    return lambda source: batches(schema, ((doc, *parities(_unpacked(text, words)).tolist()) for batch in source for doc, text in rows(batch, 64)))
 
-    Rows with a null doc_id are left out; rows that share a doc_id count as one document with several texts.
-    """
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc"), "text").where("doc is not null and text is not null")
-    texts = docs.mapInArrow(_packed, "doc long, text binary")
-    index = docs.mapInArrow(_indexed(words, percent), "key long, doc long, size int, weight int, before int, settled boolean")
-    met = stored(_met(index, percent, FEW, False), "met")
-    sizes = met.where("a = b and not hub").select(F.col("a").alias("doc"), F.col("times").alias("n_shingles"))
-
-    # a document with fewer keys in large groups than it has in common with any partner meets all of them in small groups
-    large = met.where("hub").groupBy("b").agg(F.sum("times").alias("times"), F.min("needed").alias("needed"))
-    large = stored(large.select(F.col("b").alias("doc"), "times", F.expr("times >= needed").alias("central")), "large")
-    of_a, of_b = (large.toDF(end, f"{end}_times", f"{end}_central") for end in ("a", "b"))
-    # linked pairs meet as often as they must, less the times that they may have met in large groups unseen
-    unseen = F.expr("if(a_central and b_central, 0, least(coalesce(a_times, 0), coalesce(b_times, 0)))")
-    pairs = met.where("not hub and a <> b").join(of_a, "a", "left").join(of_b, "b", "left").where(F.col("times") >= F.col("needed") - unseen)
-    parts = stored(connected_components(links_among(pairs, texts, words, percent)), "components")
-
-    central = large.where("central").select("doc")
-    if central.isEmpty():
-        return parts, sizes
-    texts = stored(texts.join(central, "doc"), "texts")
-    index = stored(rarest_shingles(texts, words, percent), "index")
-    for hub in range(HUBS + 1):
-        placed = index.join(parts.withColumnRenamed("id", "doc"), "doc", "left").withColumn("part", F.coalesce("component", "doc")).drop("component")
-        pairs = stored(_across(_open(placed, percent), hub if hub < HUBS else None, percent), "pairs")
-        parts = stored(connected_components(links_in_cells(pairs, texts, words, percent).union(parts)), "components")
-    return parts, sizes
 
-
-def _open(placed: DataFrame, percent: int) -> DataFrame:
-    """The groups with several components, without texts whose rarer shingles are too many for a link with any other in the group."""
-    groups = placed.groupBy("key").agg(F.min("before").alias("least"), (F.min("part") < F.max("part")).alias("open")).where("open")
-    return stored(placed.join(groups, "key").where(f"before + least <= {100 - percent} * (size + 100 * size / {percent}) / {100 + percent}").drop("least", "open"), "placed")
+def _met(words: int, percent: int):
+    """Links among rows (cell, id, text, held) sorted by cell, held ones first. Those are of one component, so one link to them is enough."""
+    def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found():
+            now, held, known = None, [], None
+            for batch in source:
+                for cell, doc, text, first in rows(batch, 64):
+                    if cell != now:
+                        now, held, known = cell, [], None
+                    shingles = _unpacked(text, words)
+                    if first:
+                        held.append((doc, shingles))
+                    if first or not held:
+                        continue
+                    if known is None:
+                        known = np.array([len(s) for _, s in held]), np.array([parities(s) for _, s in held]).view(np.uint64)
+                    sizes, bits = known
+                    apart = np.bitwise_count(bits ^ parities(shingles).view(np.uint64)).sum(axis=1, dtype=np.int64)
+                    fits = 100 * np.minimum(sizes, len(shingles)) >= percent * np.maximum(sizes, len(shingles))
+                    fits &= apart <= most_different(sizes + len(shingles), percent)
+                    nearest = np.flatnonzero(fits)
+                    for k in nearest[np.argsort(apart[nearest])].tolist():
+                        other, its = held[k]
+                        shared = int(np.isin(shingles, its, assume_unique=True).sum())
+                        if 100 * shared >= percent * (len(shingles) + len(its) - shared):
+                            yield other, doc
+                            break
+        yield from batches(LINKS, found())
+    return run
 
 
-def _across(placed: DataFrame, hub: int | None, percent: int) -> DataFrame:
-    """Pairs (a, b) of a group that may be linked and lie in different components: with one member a, or all of them.
+def links_to_parts(pairs: DataFrame, members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """A link (a, b), if there is one, for each pair (part, b) of a set and a group of linked ones, whose members are (part, id).
 
-    Hub 0 is the most central member, hub 1 the most central outside of its component. Without a hub, b is in the older
-    component, mostly the large one. ``of`` tells which pairs have their members in common.
+    A cell holds up to about ``FEW`` members, and at most about 16 times as many sets b stream past them.
     """
-    member = F.struct("doc", "size", "before", "part", *SKETCH).alias("other")
-    central = F.struct("alone", "doc")
-    if hub is None:
-        others = placed.select("key", member)
-    else:
-        others = placed.groupBy("key").agg(F.min_by(member, central).alias("other"))
-        if hub:
-            first = others.select("key", F.col("other.part").alias("first"))
-            others = placed.join(first, "key").where("part <> first").groupBy("key").agg(F.min_by(member, central).alias("other"))
-    most = f"{100 - percent} * (size + other.size) div {100 + percent}"
-    apart = " + ".join(f"bit_count({x} ^ other.{x})" for x in SKETCH)
-    may_be = F.expr(f"part <> other.part and 100 * least(size, other.size) >= {percent} * greatest(size, other.size) and before + other.before <= {most} and {apart} <= {most}")
-    ordered = F.expr("part < other.part") if hub is None else F.lit(True)
-    left, right = placed.alias("one"), others.alias("two")
-    both = left.join(right, (F.col("one.key") == F.col("two.key")) & may_be & ordered)
-    return both.select(F.col("other.doc").alias("a"), F.col("doc").alias("b"), F.col("part" if hub is None else "other.part").alias("of")).distinct()
-
-
-def _met(index: DataFrame, percent: int, few: int | None, ranked: bool) -> DataFrame:
-    grouped = index.repartition("key").sortWithinPartitions("key", "settled", "doc")
-    met = grouped.mapInArrow(_paired(percent, few, ranked), "a long, b long, hub boolean, times int, needed int")
-    return met.groupBy("a", "b", "hub").agg(F.sum("times").alias("times"), F.min("needed").alias("needed"))
+    wanted = pairs.groupBy("part").agg(F.count("*").alias("bs"))
+    sizes = members.join(wanted, "part").groupBy("part").agg(F.count("*").alias("as"), F.first("bs").alias("bs")).select(
+        "part", F.ceil(F.col("as") / FEW).alias("blocks"), F.ceil(F.col("bs") / (16 * FEW)).alias("turns"))
+
+    def placed(ends: DataFrame, own: str, every: str, held: bool) -> DataFrame:
+        share, other = F.pmod(F.xxhash64("id"), F.col(own)), F.explode(F.sequence(F.lit(0).cast("long"), F.col(every) - 1))
+        both = ends.join(sizes, "part").select("part", "id", share.alias(own), other.alias(every))
+        return both.select(F.xxhash64("part", "blocks", "turns").alias("cell"), "id", F.lit(held).alias("held"))
+    cells = placed(members, "blocks", "turns", True).union(placed(pairs.withColumnRenamed("b", "id"), "turns", "blocks", False))
+    both = cells.join(texts, "id").select("cell", "id", "text", "held")
+    return both.repartition("cell").sortWithinPartitions("cell", ~F.col("held")).mapInArrow(_met(words, percent), "a long, b long")
+
+
+def _alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs (part, b, size, other_size, single) without those that parities rule out. A single part is named after its only member."""
+    left, right = (sketches.select(F.col("id").alias(end), *[F.col(x).alias(f"{end}_{x}") for x in SKETCH]) for end in ("part", "b"))
+    apart = " + ".join(f"bit_count(part_{x} ^ b_{x})" for x in SKETCH)
+    both = pairs.join(left, "part").join(right, "b")
+    return both.where(f"not single or {apart} <= {100 - percent} * (size + other_size) div {100 + percent}").select("part", "b")
+
+
+def _around_centres(index: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each group's most central member and the others."""
+    centre = index.groupBy("key").agg(F.min_by(F.struct("id", "size", "before"), F.struct("alone", "id")).alias("other"))
+    may_be = f"""id <> other.id and 100 * least(size, other.size) >= {percent} * greatest(size, other.size)
+        and before + other.before <= {100 - percent} * (size + other.size) div {100 + percent}"""
+    return index.join(centre, "key").where(may_be).select(
+        F.col("other.id").alias("part"), F.col("id").alias("b"), "size", F.col("other.size").alias("other_size"), F.lit(True).alias("single")).distinct()
+
+
+def _across(index: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a set and another component that meet under a key, the component being the larger one of the two."""
+    members = parts.groupBy("component").agg(F.count("*").alias("members"))
+    known = parts.join(members, "component").select("id", F.col("component").alias("part"), "members")
+    placed = index.join(known, "id", "left").withColumn("part", F.coalesce("part", "id")).withColumn("members", F.coalesce("members", F.lit(1)))
+    groups = placed.groupBy("key", "part").agg(
+        F.min("before").alias("least"), F.min("size").alias("small"), F.max("size").alias("big"), F.first("members").alias("count")).withColumnRenamed("part", "other")
+    may_be = f"""(members < count or members = count and part < other) and 100 * big >= {percent} * size and 100 * size >= {percent} * small
+        and before + least <= {100 - percent} * (size + least(big, 100 * size div {percent})) div {100 + percent}"""
+    return placed.join(groups, "key").where(may_be).select(
+        F.col("other").alias("part"), F.col("id").alias("b"), "size", F.when(F.col("count") == 1, F.col("big")).alias("other_size"), (F.col("count") == 1).alias("single")).distinct()
+
+
+def linked_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Components (id, component) of the sets of documents (doc, text) that have links to other sets."""
+    hopeful = stored(hopeful_sets(docs, words, percent), "hopeful")
+    texts = docs.mapInArrow(_packed(words), "id long, text binary").join(hopeful, "id")
+    texts = stored(texts.groupBy("id").agg(F.first("text").alias("text")), "texts")
+    sketches = stored(texts.mapInArrow(_sketched(words), ", ".join(f"{x} long" for x in ("id", *SKETCH))), "sketches")
+    index = stored(rarest_shingles(texts, words, percent), "index")
+    alone = sketches.select(F.col("id").alias("part"), "id")
+
+    pairs = stored(_alike(_around_centres(index, percent), sketches, percent), "pairs")
+    parts = stored(connected_components(links_to_parts(pairs, alone, texts, words, percent)), "components")
+    pairs = stored(_alike(_across(index, parts, percent), sketches, percent), "pairs")
+    members = alone.join(parts, "id", "left").select(F.coalesce("component", "part").alias("part"), "id")
+    return links_to_parts(pairs, members, texts, words, percent).union(parts)
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """For each row of ``documents`` (doc_id): its number of distinct shingles and its component.
 
     ``component_id`` is the smallest doc_id that links lead to, the document's own if it has none. Texts that are null
-    or hold no word have no shingles and no links. Rows that share a doc_id get the sum of their texts' shingles, and those
-    without one get 0 and a null component. Other columns than doc_id and text are ignored.
+    or hold no word have no shingles and no links. Rows that share a doc_id count as one document with several texts: they get the
+    sum of the texts' shingles. Those without one get 0 and a null component. Other columns than doc_id and text are ignored.
     """
-    parts, sizes = linked_components(documents, words, percent)
-    sizes = sizes.join(parts, sizes.doc == parts.id, "left").select("doc", F.col("n_shingles").alias("size"), "component")
+    docs = documents.select(F.col("doc_id").cast("long").alias("doc"), "text").where("doc is not null and text is not null")
+    sets = stored(docs.mapInArrow(_described(words), "doc long, id long, size long"), "sets")
+    of_doc = stored(sets.groupBy("doc").agg(F.sum("size").alias("size"), F.min("id").alias("id"), F.max("id").alias("last")), "documents")
+    several = sets.join(of_doc.where("id < last").select("doc", F.col("id").alias("first")), "doc").select("first", "id")
+    parts = stored(connected_components(linked_sets(docs, words, percent).union(several)), "components")
+
+    placed = of_doc.join(parts, "id", "left").select("doc", "size", F.coalesce("component", "id").alias("part"))
+    first = placed.groupBy("part").agg(F.min("doc").alias("component"), F.count("*").alias("n")).where("n > 1").drop("n")
+    known = placed.join(first, "part", "left").select("doc", "size", "component")
     ids = documents.select(F.col("doc_id").cast("long").alias("doc_id"))
-    return ids.join(sizes, ids.doc_id == sizes.doc, "left").select(
+    return ids.join(known, ids.doc_id == known.doc, "left").select(
         "doc_id", F.coalesce("size", F.lit(0)).cast("long").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 

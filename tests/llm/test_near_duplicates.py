@@ -93,3 +93,21 @@ def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)]
     parts = {r.id: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert parts == {i: 0 for i in range(41)} | {100: 100, 101: 100}
+
+
+def test_near_misses_of_a_large_group_are_not_paired_with_each_of_its_members(spark, monkeypatch):
+    rng = random.Random(8)
+    base = [f"b{i}" for i in range(150)]
+    rows = [" ".join(edited(rng, base, .015)) for _ in range(150)]
+    rows += [" ".join(base[:100] + [f"m{n}-{i}" for i in range(25)]) for n in range(40)]
+    rows = list(enumerate(rows))
+    compared, stored = [], nd.stored
+
+    def counted(df, label):
+        out = stored(df, label)
+        if label == "pairs":
+            compared.append(out.count())
+        return out
+    monkeypatch.setattr(nd, "stored", counted)
+    assert found(spark, rows) == brute(rows)
+    assert max(compared) < 10 * len(rows)
