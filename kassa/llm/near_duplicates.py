@@ -31,6 +31,7 @@ from kassa.llm.words import as_bytes, mix, shingle_sets
 
 FEW = 256  # sets of a component that a task holds at a time
 CUT = np.uint64(24)  # bits cut from hashes before they are sent to others. Hashes that then coincide only add candidates
+MAPS = 2048  # most bitmaps of wanted sets that are sent to every task, 8 MB
 MEETINGS = 8  # a set shares one in so many of its shingles with a partner, counted among the smallest hashes
 
 SKETCH = ["p0", "p1", "p2", "p3"]
@@ -84,13 +85,34 @@ def _described(words: int):
     return lambda source: batches(schema, ((doc, set_id(found), len(found)) for doc, _, found in _sets(source, words)))
 
 
-def _packed(words: int):
-    schema = pa.schema([("id", pa.int64()), ("text", pa.binary())])
+def marked(ids: DataFrame) -> np.ndarray:
+    """Bitmaps that tell which sets may be among ``ids`` (id). They have 16 bits or more for an id, up to ``MAPS`` of 32768 bits."""
+    maps = min(MAPS, ids.count() // 2048 + 1)
+    made = ids.groupBy(F.expr(f"pmod(id, {maps})").alias("map")).agg(F.expr("bitmap_construct_agg(shiftright(id, 40) & 32767)").alias("bits"))
+    out = np.zeros((maps, 4096), np.uint8)
+    for at, bits in made.collect():
+        out[at] = np.frombuffer(bits, np.uint8)
+    return out
+
+
+def packed_texts(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """Compressed texts (id, text) of the documents (doc, text) whose sets are among ``ids`` (id), and of few others.
+
+    Most texts have no partner. They are left out where they are read, so they are never sent to others.
+    """
+    schema, marks = pa.schema([("id", pa.int64()), ("text", pa.binary())]), marked(ids)
 
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3)
-        yield from batches(schema, ((set_id(found), pack.compress(as_bytes(text))) for _, text, found in _sets(source, words)), 512)
-    return run
+
+        def found():
+            for _, text, shingles in _sets(source, words):
+                one = set_id(shingles)
+                bit = one >> 40 & 32767
+                if marks[one % len(marks), bit >> 3] >> (bit & 7) & 1:
+                    yield one, pack.compress(as_bytes(text))
+        yield from batches(schema, found(), 512)
+    return docs.mapInArrow(run, "id long, text binary")
 
 
 def _unpacked(text: bytes, words: int) -> np.ndarray:
@@ -242,7 +264,7 @@ def _across(index: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
 def linked_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Components (id, component) of the sets of documents (doc, text) that have links to other sets."""
     hopeful = stored(hopeful_sets(docs, words, percent), "hopeful")
-    texts = docs.mapInArrow(_packed(words), "id long, text binary").join(hopeful, "id")
+    texts = packed_texts(docs, hopeful, words).join(hopeful, "id")
     texts = stored(texts.groupBy("id").agg(F.first("text").alias("text")), "texts")
     sketches = stored(texts.mapInArrow(_sketched(words), ", ".join(f"{x} long" for x in ("id", *SKETCH))), "sketches")
     index = stored(rarest_shingles(texts, words, percent), "index")

@@ -111,3 +111,13 @@ def test_near_misses_of_a_large_group_are_not_paired_with_each_of_its_members(sp
     monkeypatch.setattr(nd, "stored", counted)
     assert found(spark, rows) == brute(rows)
     assert max(compared) < 10 * len(rows)
+
+
+@pytest.mark.parametrize("maps", [1, 2048])
+def test_only_texts_that_may_have_partners_leave_their_place(spark, monkeypatch, maps):
+    monkeypatch.setattr(nd, "MAPS", maps)
+    docs = spark.createDataFrame([(i, f"a text of its own {i} {i * 7} {i * 13}") for i in range(6000)], "doc long, text string").repartition(3)
+    ids = docs.mapInArrow(nd._described(5), "doc long, id long, size long").where("doc % 2 = 0 and doc < 5000").select("id")
+    sent = {r.id for r in nd.packed_texts(docs, ids, 5).collect()}
+    assert sent >= {r.id for r in ids.collect()}
+    assert len(sent) < 2500 * 1.2
